@@ -284,3 +284,17 @@ def run_survey_to_events(spark: SparkSession, source_dir: str) -> DataFrame:
     events = survey_to_events(TableSource(spark, source_dir).survey())
     publish_events(events, "text", path=path, mode="overwrite")
     return spark.read.schema("value string").text(path)
+
+
+# ---------------------------------------------------------------- reference SQL (DuckDB)
+
+PARTITION_HOURLY_VOLUME_SQL = """SELECT partition, date_trunc('hour', enqueued_time) AS window_start,
+  count(*) AS messages, CAST(sum(octet_length(body)) AS BIGINT) AS bytes,
+  min(seq) AS first_seq, max(seq) AS last_seq
+FROM cart_messages GROUP BY ALL"""
+
+TOP_PARTITION_KEYS_SQL = """SELECT CAST(row_number() OVER (ORDER BY count DESC, partition_key) AS INTEGER) AS rank,
+  partition_key, count, share FROM (
+  SELECT partition_key, count(*) AS count, count(*) / sum(count(*)) OVER () AS share
+  FROM cart_messages GROUP BY partition_key) WHERE partition_key IS NOT NULL
+ORDER BY count DESC, partition_key LIMIT 10"""

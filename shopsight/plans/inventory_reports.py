@@ -14,8 +14,9 @@ from pyspark.sql import functions as F
 from shopsight.functions.parsing import to_double
 from shopsight.operators.latest import latest_per_key, previous_in_order
 from shopsight.operators.quantiles import approx_quantiles
-from shopsight.plans.supply_chain import (CURATED_INVENTORY_COLUMNS, curate_inventory,
-                                          curate_orders)
+from shopsight.plans.supply_chain import (CURATED_INVENTORY_COLUMNS, CURATED_INVENTORY_SQL,
+                                          CURATED_INVENTORY_WITH_TIME_SQL, CURATED_ORDERS_SQL,
+                                          curate_inventory, curate_orders)
 from shopsight.sources.tables import TableSource
 
 CURRENT_COLUMNS = CURATED_INVENTORY_COLUMNS + ("snapshot_time",)
@@ -184,3 +185,43 @@ def run_ordered_products_without_inventory(spark, source_dir):
 def run_stock_vs_demand(spark, source_dir):
     src = TableSource(spark, source_dir)
     return stock_vs_demand(src.orders_raw(), src.inventory_raw())
+
+
+# ---------------------------------------------------------------- reference SQL (DuckDB)
+
+INVENTORY_CURRENT_SQL = f"""WITH c AS (SELECT DISTINCT * FROM ({CURATED_INVENTORY_WITH_TIME_SQL})
+                                   WHERE snapshot_time IS NOT NULL)
+SELECT c.* FROM c JOIN (SELECT inventory_id, max(snapshot_time) AS t FROM c GROUP BY 1) m
+  ON c.inventory_id = m.inventory_id AND c.snapshot_time = m.t"""
+
+_CURRENT = f"WITH cur AS ({INVENTORY_CURRENT_SQL})\n"
+
+INVENTORY_REORDER_ALERTS_SQL = _CURRENT + """SELECT inventory_id, warehouse, product, supplier, stock_level,
+  reorder_level, reorder_level - stock_level AS shortfall, snapshot_time
+FROM cur WHERE reorder_flag = 'Yes'"""
+
+SUPPLIER_SCORECARD_SQL = _CURRENT + """SELECT supplier, count(DISTINCT inventory_id) AS items, count(*) AS rows,
+  count(*) FILTER (WHERE reorder_flag = 'Yes') AS reorder_rows,
+  (count(*) FILTER (WHERE reorder_flag = 'Yes')) / count(*) AS reorder_share,
+  avg(transport_cost) AS avg_transport_cost, CAST(sum(stock_level) AS BIGINT) AS total_stock
+FROM cur GROUP BY supplier"""
+
+WAREHOUSE_STOCK_SUMMARY_SQL = _CURRENT + """SELECT warehouse, count(DISTINCT inventory_id) AS items,
+  CAST(sum(stock_level) AS BIGINT) AS total_stock,
+  count(DISTINCT inventory_id) FILTER (WHERE stock_level < 0) AS negative_items,
+  sum(transport_cost) AS total_transport_cost
+FROM cur GROUP BY warehouse"""
+
+STOCK_CHANGE_HISTORY_SQL = f"""WITH h AS (SELECT DISTINCT * FROM ({CURATED_INVENTORY_WITH_TIME_SQL})
+                                   WHERE snapshot_time IS NOT NULL)
+SELECT inventory_id, snapshot_time, stock_level, previous_stock, stock_level - previous_stock AS change
+FROM (SELECT *, lag(stock_level) OVER (PARTITION BY inventory_id ORDER BY snapshot_time NULLS FIRST,
+        stock_level NULLS FIRST, warehouse NULLS FIRST, product NULLS FIRST, reorder_level NULLS FIRST,
+        supplier NULLS FIRST, last_updated NULLS FIRST, transport_cost NULLS FIRST,
+        reorder_flag NULLS FIRST) AS previous_stock FROM h)"""
+
+ORDERED_PRODUCTS_WITHOUT_INVENTORY_SQL = f"""WITH o AS ({CURATED_ORDERS_SQL}), i AS ({CURATED_INVENTORY_SQL})
+SELECT warehouse, product, count(*) AS orders, CAST(sum(order_qty) AS BIGINT) AS quantity
+FROM o WHERE product IS NOT NULL
+  AND NOT EXISTS (SELECT 1 FROM i WHERE i.warehouse = o.warehouse AND i.product = o.product)
+GROUP BY ALL"""

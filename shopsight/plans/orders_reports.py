@@ -15,7 +15,8 @@ from pyspark.sql import functions as F
 from shopsight.functions.parsing import to_int, trim_spaces
 from shopsight.functions.timeparts import month_start
 from shopsight.operators.quantiles import approx_quantiles
-from shopsight.plans.supply_chain import ORDER_KEYS, _keys_present, curate_orders
+from shopsight.plans.supply_chain import (CURATED_ORDERS_SQL, ORDER_KEYS, _keys_present,
+                                          curate_orders)
 from shopsight.sources.tables import TableSource
 
 ORDER_STATUSES = ("PENDING", "SHIPPED", "DELIVERED", "DELAYED", "CANCELLED")
@@ -218,3 +219,63 @@ def run_demand_7day_moving(spark, source_dir):
 
 def run_distinct_products_per_warehouse_approx(spark, source_dir):
     return distinct_products_per_warehouse_approx(_curated(spark, source_dir))
+
+
+# ---------------------------------------------------------------- reference SQL (DuckDB)
+
+_CURATED = f"WITH curated AS ({CURATED_ORDERS_SQL})\n"
+
+ORDERS_DISTINCT_SQL = _CURATED + "SELECT DISTINCT * FROM curated"
+
+DELAYED_SHARE_BY_WAREHOUSE_SQL = _CURATED + """SELECT warehouse, count(*) AS orders,
+  count(*) FILTER (WHERE delivery_status = 'Delayed') AS delayed,
+  (count(*) FILTER (WHERE delivery_status = 'Delayed')) / count(*) AS delayed_share,
+  avg(delivery_time_days) AS avg_days, CAST(sum(order_qty) AS BIGINT) AS total_qty
+FROM curated GROUP BY warehouse"""
+
+DELIVERY_PERFORMANCE_BY_REGION_MONTH_SQL = _CURATED + """SELECT region,
+  CAST(date_trunc('month', order_date) AS DATE) AS month, count(*) AS orders,
+  count(*) FILTER (WHERE delivery_status = 'Delayed') AS delayed,
+  (count(*) FILTER (WHERE delivery_status = 'Delayed')) / count(*) AS delayed_share,
+  avg(delivery_time_days) AS avg_days
+FROM curated GROUP BY ALL"""
+
+ORDER_QUANTITY_ROLLUP_SQL = _CURATED + """SELECT
+  CAST(CASE GROUPING(region, warehouse, product) WHEN 0 THEN 0 WHEN 1 THEN 1 WHEN 3 THEN 2 ELSE 3 END AS INTEGER) AS level,
+  region, warehouse, product, CAST(sum(order_qty) AS BIGINT) AS quantity, count(*) AS orders
+FROM curated GROUP BY ROLLUP (region, warehouse, product)"""
+
+REGION_STATUS_PIVOT_SQL = _CURATED + """SELECT region,
+  count(*) FILTER (WHERE status = 'PENDING') AS pending,
+  count(*) FILTER (WHERE status = 'SHIPPED') AS shipped,
+  count(*) FILTER (WHERE status = 'DELIVERED') AS delivered,
+  count(*) FILTER (WHERE status = 'DELAYED') AS delayed,
+  count(*) FILTER (WHERE status = 'CANCELLED') AS cancelled,
+  count(*) FILTER (WHERE status IS NULL OR status NOT IN ('PENDING', 'SHIPPED', 'DELIVERED', 'DELAYED', 'CANCELLED')) AS other_status
+FROM curated GROUP BY region"""
+
+DAILY_QUANTITY_RUNNING_TOTAL_SQL = _CURATED + """SELECT warehouse, order_date, quantity,
+  CAST(sum(quantity) OVER (PARTITION BY warehouse ORDER BY order_date
+                           ROWS BETWEEN UNBOUNDED PRECEDING AND CURRENT ROW) AS BIGINT) AS running_quantity
+FROM (SELECT warehouse, order_date, CAST(sum(order_qty) AS BIGINT) AS quantity
+      FROM curated WHERE order_date IS NOT NULL GROUP BY ALL)"""
+
+DEMAND_7DAY_MOVING_SQL = _CURATED + """SELECT warehouse, product, order_date, quantity,
+  CAST(sum(quantity) OVER (PARTITION BY warehouse, product ORDER BY order_date
+                           RANGE BETWEEN INTERVAL 6 DAY PRECEDING AND CURRENT ROW) AS BIGINT) AS quantity_7d
+FROM (SELECT warehouse, product, order_date, CAST(sum(order_qty) AS BIGINT) AS quantity
+      FROM curated WHERE order_date IS NOT NULL AND product IS NOT NULL GROUP BY ALL)"""
+
+DATE_ANOMALY_REPORT_SQL = _CURATED + """SELECT * FROM (
+  SELECT order_id, warehouse, order_date, delivery_date, delivery_time_days, status,
+    coalesce(delivery_date < order_date, false) AS before_order,
+    coalesce(abs(datediff('day', order_date, delivery_date) - delivery_time_days) > 1, false) AS days_mismatch,
+    coalesce(status = 'DELAYED' AND delivery_status = 'On-Time', false)
+      OR (coalesce(status = 'DELIVERED', false) AND delivery_date IS NULL) AS status_conflict
+  FROM curated) WHERE before_order OR days_mismatch OR status_conflict"""
+
+ORDER_VERSIONS_SQL = _CURATED + """SELECT order_id, sum(n) AS rows, count(*) AS versions,
+  coalesce(list_sort(list_distinct(list(status) FILTER (WHERE status IS NOT NULL))), []) AS statuses
+FROM (SELECT order_id, warehouse, region, product, order_qty, order_date, delivery_date,
+             delivery_time_days, status, delivery_status, count(*) AS n FROM curated GROUP BY ALL)
+GROUP BY order_id HAVING count(*) > 1"""

@@ -19,6 +19,7 @@ from shopsight.functions.parsing import strict_utc_timestamp, to_double
 from shopsight.functions.scores import ordinal_score
 from shopsight.functions.timeparts import utc_month
 from shopsight.operators.aggregates import with_share
+from shopsight.plans import sql_text as S
 from shopsight.sources.serving import ParquetServingTable, ServingTable
 from shopsight.sources.tables import TableSource
 from shopsight.sources.workspace import run_folder
@@ -124,3 +125,31 @@ def run_helpfulness_satisfaction_correlation(spark, source_dir):
 
 def run_recommendation_effectiveness_by_month(spark, source_dir):
     return recommendation_effectiveness_by_month(TableSource(spark, source_dir).survey())
+
+
+# ---------------------------------------------------------------- reference SQL (DuckDB)
+
+_SCORED = f"""WITH s AS (
+  SELECT {S.ordinal(FREQUENCY)} AS freq_score, {S.ordinal(HELPFULNESS)} AS helpfulness_score,
+         {S.num(SATISFACTION)} AS satisfaction
+  FROM survey_responses WHERE {FREQUENCY} IS NOT NULL AND {HELPFULNESS} IS NOT NULL)
+"""
+
+RECOMMENDATION_EFFECTIVENESS_SQL = _SCORED + """SELECT CAST(freq_score AS INTEGER) AS freq_score,
+  avg(helpfulness_score) AS avg_helpfulness, avg(satisfaction) AS avg_satisfaction
+FROM s WHERE freq_score IS NOT NULL GROUP BY freq_score"""
+
+COUNT_BY_FREQUENCY_SQL = _SCORED + """SELECT CAST(freq_score AS INTEGER) AS freq_score, count(*) AS count
+FROM s GROUP BY freq_score"""
+
+RECOMMENDATION_CROSSTAB_SQL = _SCORED + """SELECT CAST(freq_score AS INTEGER) AS freq_score,
+  CAST(helpfulness_score AS INTEGER) AS helpfulness_score, count(*) AS count,
+  count(*) / sum(count(*)) OVER (PARTITION BY freq_score) AS share
+FROM s GROUP BY freq_score, helpfulness_score"""
+
+HELPFULNESS_SATISFACTION_CORRELATION_SQL = _SCORED + """, p AS (SELECT * FROM s
+  WHERE freq_score IS NOT NULL AND helpfulness_score IS NOT NULL AND satisfaction IS NOT NULL)
+SELECT CAST(freq_score AS INTEGER) AS freq_score, count(*) AS pairs,
+  CASE WHEN count(*) >= 2 AND stddev_pop(helpfulness_score) > 0 AND stddev_pop(satisfaction) > 0
+       THEN corr(helpfulness_score, satisfaction) END AS correlation
+FROM p GROUP BY ROLLUP (freq_score)"""

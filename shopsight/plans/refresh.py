@@ -109,3 +109,8 @@ def daily_batch_refresh(spark: SparkSession, raw_root: str, zone_root: str,
 def run_daily_batch_refresh(spark: SparkSession, source_dir: str) -> DataFrame:
     return daily_batch_refresh(spark, source_dir, run_folder(spark, "daily_batch_refresh"))
 
+
+
+# ---------------------------------------------------------------- reference SQL (DuckDB)
+
+ZONE_PROMOTION_SQL = "SELECT * FROM orders_raw"

@@ -194,3 +194,15 @@ def run_segment_refinement_from_given_centres(spark, source_dir, centres=DEFAULT
 
 def run_segment_cost_by_k(spark, source_dir):
     return segment_cost_by_k(TableSource(spark, source_dir).survey())
+
+
+# ---------------------------------------------------------------- reference SQL (DuckDB)
+
+CATEGORY_INDEX_LABELS_SQL = """WITH kept AS (SELECT * FROM survey_responses WHERE """ + " AND ".join(
+    f"{c} IS NOT NULL" for c in KEPT_COLUMNS) + """),
+counts AS (""" + " UNION ALL ".join(
+    f"SELECT '{c}' AS column_name, {c} AS label, count(*) AS count FROM kept GROUP BY {c}"
+    for c in SEGMENT_COLUMNS) + """)
+SELECT column_name, label, count,
+  CAST(row_number() OVER (PARTITION BY column_name ORDER BY count DESC, label) - 1 AS DOUBLE) AS label_index
+FROM counts"""

@@ -24,6 +24,7 @@ from pyspark.sql import functions as F
 from shopsight.functions.parsing import (leading_date, normalize_code, to_double, to_int,
                                          trim_spaces, utc_timestamp)
 from shopsight.functions.scores import delivery_status, reorder_flag
+from shopsight.plans import sql_text as S
 from shopsight.sources.files import write_parquet
 from shopsight.sources.serving import ParquetServingTable, ServingTable
 from shopsight.sources.tables import INVENTORY_COLUMNS, ORDERS_COLUMNS, TableSource
@@ -257,3 +258,55 @@ def run_orders_quality_report(spark: SparkSession, source_dir: str) -> DataFrame
 
 def run_inventory_quality_report(spark: SparkSession, source_dir: str) -> DataFrame:
     return inventory_quality_report(TableSource(spark, source_dir).inventory_raw())
+
+
+# ---------------------------------------------------------------- reference SQL (DuckDB)
+
+def _curated_orders_sql() -> str:
+    days = f"coalesce({S.int32('delivery_time_days')}, 0)"
+    return f"""SELECT order_id, {S.space_trim('warehouse')} AS warehouse,
+  upper({S.space_trim('region')}) AS region, {S.space_trim('product')} AS product,
+  coalesce({S.int32('order_qty')}, 0) AS order_qty,
+  {S.leading_date('order_date')} AS order_date, {S.leading_date('delivery_date')} AS delivery_date,
+  {days} AS delivery_time_days, upper({S.space_trim('status')}) AS status,
+  CASE WHEN {days} > 5 THEN 'Delayed' ELSE 'On-Time' END AS delivery_status
+FROM orders_raw
+WHERE order_id IS NOT NULL AND warehouse IS NOT NULL AND region IS NOT NULL"""
+
+
+def _curated_inventory_sql(with_snapshot_time: bool = False) -> str:
+    stock = f"coalesce({S.int32('stock_level')}, 0)"
+    level = f"coalesce({S.int32('reorder_level')}, 0)"
+    cost = S.num_special("transport_cost")
+    snapshot = f",\n  {S.date_time('last_updated')} AS snapshot_time" if with_snapshot_time else ""
+    return f"""SELECT inventory_id, {S.space_trim('warehouse')} AS warehouse,
+  {S.space_trim('product')} AS product, {stock} AS stock_level, {level} AS reorder_level,
+  upper({S.space_trim('supplier')}) AS supplier, {S.leading_date('last_updated')} AS last_updated,
+  CASE WHEN {cost} IS NULL OR isnan({cost}) THEN 0.0 ELSE {cost} END AS transport_cost,
+  CASE WHEN {stock} < {level} THEN 'Yes' ELSE 'No' END AS reorder_flag{snapshot}
+FROM inventory_raw
+WHERE inventory_id IS NOT NULL AND warehouse IS NOT NULL AND product IS NOT NULL"""
+
+
+CURATED_ORDERS_SQL = _curated_orders_sql()
+CURATED_INVENTORY_SQL = _curated_inventory_sql()
+CURATED_INVENTORY_WITH_TIME_SQL = _curated_inventory_sql(with_snapshot_time=True)
+
+ORDERS_QUARANTINE_SQL = f"""SELECT * FROM (
+  SELECT *, CASE
+    WHEN order_id IS NULL OR warehouse IS NULL OR region IS NULL THEN 'missing_key'
+    WHEN order_qty IS NOT NULL AND {S.int32('order_qty')} IS NULL THEN 'bad_qty'
+    WHEN delivery_time_days IS NOT NULL AND {S.int32('delivery_time_days')} IS NULL THEN 'bad_days'
+    WHEN order_date IS NOT NULL AND {S.leading_date('order_date')} IS NULL THEN 'bad_order_date'
+    WHEN delivery_date IS NOT NULL AND {S.leading_date('delivery_date')} IS NULL THEN 'bad_delivery_date'
+  END AS problem FROM orders_raw) WHERE problem IS NOT NULL"""
+
+_COST = S.num_special("transport_cost")
+INVENTORY_QUARANTINE_SQL = f"""SELECT * FROM (
+  SELECT *, CASE
+    WHEN inventory_id IS NULL OR warehouse IS NULL OR product IS NULL THEN 'missing_key'
+    WHEN stock_level IS NOT NULL AND {S.int32('stock_level')} IS NULL THEN 'bad_stock'
+    WHEN reorder_level IS NOT NULL AND {S.int32('reorder_level')} IS NULL THEN 'bad_reorder'
+    WHEN transport_cost IS NOT NULL AND ({_COST} IS NULL OR isnan({_COST})) THEN 'bad_cost'
+    WHEN last_updated IS NOT NULL AND {S.leading_date('last_updated')} IS NULL THEN 'bad_date'
+  END AS problem FROM inventory_raw) WHERE problem IS NOT NULL"""

@@ -164,3 +164,12 @@ def run_answer_distribution(spark, source_dir):
 
 def run_abandonment_by_purchase_frequency(spark, source_dir):
     return abandonment_by_purchase_frequency(TableSource(spark, source_dir).survey())
+
+
+# ---------------------------------------------------------------- reference SQL (DuckDB)
+
+ANSWER_DISTRIBUTION_SQL = """SELECT question, answer, count(*) AS count,
+  count(*) / sum(count(*)) OVER (PARTITION BY question) AS share
+FROM (""" + "\n  UNION ALL ".join(
+    f"SELECT '{q}' AS question, {q} AS answer FROM survey_responses" for q in CATEGORICAL_QUESTIONS) + """)
+GROUP BY question, answer"""
