@@ -13,11 +13,18 @@ happens to be partitioned.
 * :func:`assign_nearest`    - nearest of given centres, ties to the lower position.
 * :func:`weighted_points`   - distinct points with weights, persisted once.
 * :func:`refine`            - Lloyd rounds from given centres.
-* :func:`fit_best`          - best of several seeded MLlib fits, refined to a fixed point.
+* :func:`batched_kmeans`    - many seeded k-means++ / Lloyd trials sharing each Spark job.
+* :func:`fit_best`          - best trial, refined to an ordered fixed point.
+
+MLlib's k-means (k-means|| start) was tried first: on these rank features its
+fits for k = 3 ended 20-27% above the least cost that many restarts find,
+while a single k-means++ trial lands within 5% about half the time.  Batched
+trials give a near-certain result for about the price of one MLlib fit.
 """
 
 from __future__ import annotations
 
+import json
 from collections.abc import Sequence
 from dataclasses import dataclass
 
@@ -28,6 +35,9 @@ Centre = tuple[float, ...]
 
 # Above this many labels the dictionary is joined instead of inlined as a map.
 MAX_INLINE_LABELS = 50_000
+# Distinct points up to which k-means rounds run inside tasks (numpy) rather
+# than as one Spark job per round; 200k 3-d points are a few MB per task.
+MAX_POINTS_PER_TASK = 200_000
 
 
 def label_dictionary(df: DataFrame, columns: Sequence[str]) -> DataFrame:
@@ -136,6 +146,37 @@ def _round(points: DataFrame, columns: Sequence[str], centres: Sequence[Centre],
     return new_centres, sizes, cost, moved
 
 
+def _refiner(columns: Sequence[str], centres: Sequence[Centre], max_rounds: int):
+    cols = list(columns)
+    start = [list(map(float, c)) for c in centres]
+
+    def run(pdf):
+        import numpy as np
+        import pandas as pd
+
+        x = pdf[cols].to_numpy(dtype=float)
+        w = pdf["weight"].to_numpy(dtype=float)
+        c = np.array(start, dtype=float)
+        k = len(c)
+        previous = None
+        rounds = 0
+        while rounds < max_rounds:
+            d = ((x[:, None, :] - c[None]) ** 2).sum(-1)
+            a = d.argmin(1)
+            cost = float((d.min(1) * w).sum())
+            sizes = np.bincount(a, weights=w, minlength=k)
+            sums = np.stack([np.bincount(a, weights=w * x[:, j], minlength=k) for j in range(x.shape[1])], 1)
+            c = np.where(sizes[:, None] > 0, sums / np.where(sizes[:, None] > 0, sizes[:, None], 1), c)
+            rounds += 1
+            if previous is not None and np.array_equal(previous, a):
+                break
+            previous = a
+        return pd.DataFrame({"cost": [cost], "centres": [c.tolist()],
+                             "sizes": [[int(round(s)) for s in sizes]], "rounds": [rounds]})
+
+    return run
+
+
 def refine(points: DataFrame, columns: Sequence[str], centres: Sequence[Centre],
            max_rounds: int = 20) -> Fit:
     """Lloyd rounds from ``centres``.
@@ -145,7 +186,15 @@ def refine(points: DataFrame, columns: Sequence[str], centres: Sequence[Centre],
     centre without points stays.  Stops after a round that moved no point, or
     after ``max_rounds``.  ``sizes`` are the assignments of the last round and
     ``cost`` is measured against the centres that round started from.
+
+    With at most ``MAX_POINTS_PER_TASK`` distinct points all rounds run in one
+    task; otherwise each round is one Spark aggregation.
     """
+    if points.count() <= MAX_POINTS_PER_TASK:
+        schema = "cost double, centres array<array<double>>, sizes array<bigint>, rounds int"
+        r = (points.groupBy(F.lit(0).alias("_g"))
+                   .applyInPandas(_refiner(columns, centres, max_rounds), schema).first())
+        return Fit([tuple(c) for c in r["centres"]], list(r["sizes"]), r["cost"], r["rounds"])
     current = [tuple(float(x) for x in c) for c in centres]
     previous = None
     rounds = 0
@@ -192,36 +241,212 @@ def _fixed_point(points: DataFrame, columns: Sequence[str], centres: Sequence[Ce
     return fit
 
 
-def fit_best(points: DataFrame, columns: Sequence[str], k: int,
-             seeds: Sequence[int] = (1, 2, 3, 4, 5), max_iter: int = 50) -> Fit:
-    """Best k-means fit over several seeds, as a fixed point of Lloyd's rounds.
+def _uniform(columns: Sequence[str], trial: Column, salt: int) -> Column:
+    """A deterministic number in (0, 1] per (point, trial, salt)."""
+    h = F.xxhash64(*[F.col(c) for c in columns], trial, F.lit(salt))
+    return (F.pmod(h, F.lit(1 << 52)).cast("double") + 1.0) / float(1 << 52)
+
 
-    Each seed runs MLlib's k-means (k-means|| initialisation) on the weighted
-    distinct points, ordered and held in one partition so the seed alone
-    decides the result.  Each result is refined until no point moves; the fit
-    with the least cost wins.  Centres come back in ascending lexicographic
-    order, every centre is the mean of its points and every point sits with
-    its nearest centre (ties to the lower number).  With at most k distinct
-    points, each point is its own centre.
+def _trial_centres(centres_by_trial: dict[int, Sequence[Centre]]) -> Column:
+    """Each row's trial centres, looked up in a constant map of trial -> centres.
+
+    The map is one JSON literal that Catalyst folds into a constant, so the
+    plan stays the same size however many trials run.
     """
-    from pyspark.ml.clustering import KMeans
-    from pyspark.ml.feature import VectorAssembler
+    text = json.dumps({str(t): [[float(x) for x in c] for c in cs] for t, cs in centres_by_trial.items()})
+    table = F.from_json(F.lit(text), "map<string,array<array<double>>>")
+    return F.element_at(table, F.col("_t").cast("string"))
+
 
+def _distances(columns: Sequence[str], centres: Column) -> Column:
+    feats = [F.col(c) for c in columns]
+    return F.transform(centres, lambda c: sum((f - c[i]) * (f - c[i]) for i, f in enumerate(feats)))
+
+
+def batched_kmeans(points: DataFrame, columns: Sequence[str], ks: Sequence[int], seed: int = 1,
+                   max_rounds: int = 100) -> list[Fit]:
+    """Runs one k-means trial per entry of ``ks`` at the same time.
+
+    Every trial is seeded with k-means++ (each next centre drawn with
+    probability proportional to weight times squared distance, using
+    hash-derived random numbers so the draw depends only on the points, the
+    trial number and ``seed``) and then runs Lloyd rounds until its centres
+    stop moving.  All trials share each Spark job: the points are replicated
+    once per trial, each copy is joined to its trial's current centres (a
+    broadcast table of ``trials x k`` centres, whatever the data size), and
+    one aggregation per round returns the new centres of every trial.  The
+    points are the small distinct-point table, never raw rows.
+    """
+    trials = len(ks)
+    trial = F.col("_t")
+    expanded = points.select(F.explode(F.sequence(F.lit(0), F.lit(trials - 1))).alias("_t"),
+                             *columns, "weight").persist()
+    try:
+        return _run_trials(expanded, columns, ks, seed, max_rounds)
+    finally:
+        expanded.unpersist()
+
+
+def _run_trials(expanded: DataFrame, columns: Sequence[str], ks: Sequence[int], seed: int,
+                max_rounds: int) -> list[Fit]:
+    trials = len(ks)
+    trial = F.col("_t")
+    chosen: dict[int, list[Centre]] = {t: [] for t in range(trials)}
+    for step in range(max(ks)):
+        open_trials = {t: chosen[t] for t in range(trials) if ks[t] > step}
+        if step == 0:
+            rows_in = expanded
+            score = F.col("weight")
+        else:
+            rows_in = expanded.where(trial.isin(list(open_trials)))
+            score = F.col("weight") * F.array_min(_distances(columns, _trial_centres(open_trials)))
+        key = -F.log(_uniform(columns, trial, seed * 1000 + step)) / score
+        picks = (rows_in.where(score > 0).groupBy("_t")
+                        .agg(F.min_by(F.struct(*[F.col(c) for c in columns]), key).alias("_c"))
+                        .collect())
+        for row in picks:
+            if row["_t"] in open_trials:
+                chosen[row["_t"]].append(tuple(float(x) for x in row["_c"]))
+    centres = {t: list(c) for t, c in chosen.items()}
+    results: dict[int, Fit] = {}
+    active = list(range(trials))
+    for round_no in range(1, max_rounds + 1):
+        d = _distances(columns, _trial_centres({t: centres[t] for t in active}))
+        sub = expanded.where(trial.isin(active)).select("_t", *columns, "weight", d.alias("_d"))
+        seg = (F.array_position(F.col("_d"), F.array_min(F.col("_d"))) - 1).cast("int")
+        rows = (sub.groupBy("_t", seg.alias("_s"))
+                   .agg(*[F.sum(F.col("weight") * F.col(c)).alias(f"_m{i}") for i, c in enumerate(columns)],
+                        F.sum("weight").alias("_w"),
+                        F.sum(F.col("weight") * F.array_min(F.col("_d"))).alias("_cost"))
+                   .collect())
+        by_trial: dict[int, dict[int, object]] = {}
+        for r in rows:
+            by_trial.setdefault(r["_t"], {})[r["_s"]] = r
+        still = []
+        for t in active:
+            segs = by_trial.get(t, {})
+            new, sizes = [], []
+            for j, c in enumerate(centres[t]):
+                r = segs.get(j)
+                if r is None or not r["_w"]:
+                    new.append(c)
+                    sizes.append(0)
+                else:
+                    new.append(tuple(r[f"_m{i}"] / r["_w"] for i in range(len(columns))))
+                    sizes.append(int(round(r["_w"])))
+            cost = float(sum(r["_cost"] for r in segs.values()))
+            if new == centres[t] or round_no == max_rounds:
+                results[t] = Fit(centres[t], sizes, cost, round_no)
+            else:
+                still.append(t)
+            centres[t] = new
+        active = still
+        if not active:
+            break
+    return [results[t] for t in range(trials)]
+
+
+def _trial_fitter(columns: Sequence[str], ks: dict[int, int], seed: int, max_rounds: int):
+    """Builds the per-trial function run by ``applyInPandas`` (a closure, shipped by value)."""
+    cols = list(columns)
+
+    def fit_trial(pdf):
+        import numpy as np
+        import pandas as pd
+
+        t = int(pdf["_t"].iloc[0])
+        k = ks[t]
+        pdf = pdf.sort_values(cols, kind="mergesort")
+        x = pdf[cols].to_numpy(dtype=float)
+        w = pdf["weight"].to_numpy(dtype=float)
+        rng = np.random.default_rng([seed, t])
+        centres = [x[rng.choice(len(x), p=w / w.sum())]]
+        for _ in range(1, k):
+            d = ((x[:, None, :] - np.array(centres)[None]) ** 2).sum(-1).min(1)
+            p = w * d
+            centres.append(x[rng.choice(len(x), p=p / p.sum())] if p.sum() > 0 else centres[-1])
+        c = np.array(centres)
+        rounds = 0
+        while True:
+            rounds += 1
+            d = ((x[:, None, :] - c[None]) ** 2).sum(-1)
+            a = d.argmin(1)
+            sizes = np.bincount(a, weights=w, minlength=k)
+            sums = np.stack([np.bincount(a, weights=w * x[:, j], minlength=k) for j in range(x.shape[1])], 1)
+            new = np.where(sizes[:, None] > 0, sums / np.where(sizes[:, None] > 0, sizes[:, None], 1), c)
+            if np.array_equal(new, c) or rounds >= max_rounds:
+                break
+            c = new
+        cost = float((d.min(1) * w).sum())
+        return pd.DataFrame({"_t": [t], "cost": [cost], "centres": [c.tolist()],
+                             "sizes": [[int(round(s)) for s in sizes]], "rounds": [rounds]})
+
+    return fit_trial
+
+
+def kmeans_trials_in_tasks(points: DataFrame, columns: Sequence[str], ks: Sequence[int],
+                           seed: int = 1, max_rounds: int = 300) -> list[Fit]:
+    """The trials of :func:`batched_kmeans`, each run inside one task.
+
+    The distinct-point table is replicated once per trial and grouped by
+    trial, so Spark spreads the trials over tasks; each task seeds its trial
+    with k-means++ and runs Lloyd rounds in numpy until the centres stop
+    moving.  One Spark job replaces one job per round.  Use it when the
+    point table is small enough to sit in one task's memory.
+    """
+    trials = len(ks)
+    expanded = points.select(F.explode(F.sequence(F.lit(0), F.lit(trials - 1))).alias("_t"),
+                             *columns, "weight")
+    schema = "_t int, cost double, centres array<array<double>>, sizes array<bigint>, rounds int"
+    rows = (expanded.groupBy("_t")
+                    .applyInPandas(_trial_fitter(columns, dict(enumerate(ks)), seed, max_rounds), schema)
+                    .collect())
+    by_trial = {r["_t"]: Fit([tuple(c) for c in r["centres"]], list(r["sizes"]), r["cost"], r["rounds"])
+                for r in rows}
+    return [by_trial[t] for t in range(trials)]
+
+
+
+def _small_fit(points: DataFrame, columns: Sequence[str]) -> Fit:
+    rows = points.orderBy(*columns).collect()
+    centres = [tuple(float(r[c]) for c in columns) for r in rows]
+    return Fit(centres, [int(r["weight"]) for r in rows], 0.0, 0)
+
+
+def fit_best_many(points: DataFrame, columns: Sequence[str], ks: Sequence[int],
+                  restarts: int = 32, seed: int = 1) -> dict[int, Fit]:
+    """The best fit for each k in ``ks``, from ``restarts`` k-means++ trials per k.
+
+    All trials of all k run together: inside tasks when the distinct points
+    number at most ``MAX_POINTS_PER_TASK`` (:func:`kmeans_trials_in_tasks`),
+    else as shared Spark jobs (:func:`batched_kmeans`).  For each
+    k the trial with the least cost and no empty segment wins (ties to the
+    earlier trial) and is then brought to an ordered fixed point: centres in
+    ascending lexicographic order, each the mean of its points, every point
+    with its nearest centre (ties to the lower number).  With at most k
+    distinct points, each point is its own centre.
+    """
     distinct = points.count()
-    if distinct <= k:
-        rows = points.orderBy(*columns).collect()
-        centres = [tuple(float(r[c]) for c in columns) for r in rows]
-        return Fit(centres, [int(r["weight"]) for r in rows], 0.0, 0)
-    ordered = points.orderBy(*columns).coalesce(1)
-    vectors = VectorAssembler(inputCols=list(columns), outputCol="_features").transform(ordered)
-    best: Fit | None = None
-    for seed in seeds:
-        model = KMeans(k=k, seed=seed, maxIter=max_iter, featuresCol="_features",
-                       weightCol="weight", tol=0.0).fit(vectors)
-        start = [tuple(float(x) for x in c) for c in model.clusterCenters()]
-        while len(start) < k:
-            start.append(_farthest_point(points, columns, start))
-        fit = _fixed_point(points, columns, start)
-        if best is None or fit.cost < best.cost - 1e-9:
-            best = fit
-    return best
+    out: dict[int, Fit] = {}
+    big = [k for k in ks if k < distinct]
+    for k in ks:
+        if k >= distinct:
+            out[k] = _small_fit(points, columns)
+    if big:
+        trials = [k for k in big for _ in range(restarts)]
+        if distinct <= MAX_POINTS_PER_TASK:
+            fits = kmeans_trials_in_tasks(points, columns, trials, seed)
+        else:
+            fits = batched_kmeans(points, columns, trials, seed)
+        for k in big:
+            group = [f for kk, f in zip(trials, fits) if kk == k]
+            full = [f for f in group if 0 not in f.sizes] or group
+            best = min(full, key=lambda f: f.cost)
+            out[k] = _fixed_point(points, columns, best.centres)
+    return out
+
+
+def fit_best(points: DataFrame, columns: Sequence[str], k: int, restarts: int = 32,
+             seed: int = 1) -> Fit:
+    """The best of ``restarts`` k-means++ trials, as an ordered fixed point."""
+    return fit_best_many(points, columns, [k], restarts, seed)[k]

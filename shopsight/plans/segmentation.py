@@ -19,7 +19,7 @@ from pyspark.ml.functions import array_to_vector, vector_to_array
 from shopsight.functions.parsing import to_double
 from shopsight.operators.aggregates import most_common
 from shopsight.operators.kmeans import (Centre, apply_dictionary, assign_nearest, fit_best,
-                                        label_dictionary, refine, weighted_points)
+                                        fit_best_many, label_dictionary, refine, weighted_points)
 from shopsight.sources.serving import ParquetServingTable, ServingTable
 from shopsight.sources.tables import TableSource
 from shopsight.sources.workspace import run_folder
@@ -70,10 +70,10 @@ def assign_segments(indexed: DataFrame, centres: Sequence[Centre]) -> DataFrame:
     return indexed.withColumn("segment", assign_nearest(_features(), centres))
 
 
-def fit_segments(indexed: DataFrame, k: int = K, seeds: Sequence[int] = (1, 2, 3, 4, 5)):
+def fit_segments(indexed: DataFrame, k: int = K, restarts: int = 32):
     """Best k-means fit of the indexed rows; centres in ascending order."""
     points = weighted_points(indexed, INDEX_COLUMNS)
-    return fit_best(points, INDEX_COLUMNS, k, seeds)
+    return fit_best(points, INDEX_COLUMNS, k, restarts)
 
 
 def segment_customers(survey: DataFrame, k: int = K) -> tuple[DataFrame, list[Centre]]:
@@ -141,10 +141,8 @@ def segment_cost_by_k(survey: DataFrame, ks: Sequence[int] = range(2, 9)) -> Dat
     """Within-segment squared distance of the best fit for each k, to choose k."""
     spark = survey.sparkSession
     points = weighted_points(indexed_rows(survey), INDEX_COLUMNS)
-    rows = []
-    for k in ks:
-        fit = fit_best(points, INDEX_COLUMNS, k)
-        rows.append((int(k), len(fit.centres), float(fit.cost)))
+    fits = fit_best_many(points, INDEX_COLUMNS, list(ks))
+    rows = [(int(k), len(fit.centres), float(fit.cost)) for k, fit in fits.items()]
     return spark.createDataFrame(rows, "k int, segments int, cost double")
 
 
