@@ -5,14 +5,16 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import types as T
 
-# CSV options that keep a raw extract exactly as written: no trimming, empty
-# fields distinct from missing ones, every column text.
+# CSV options that keep a raw extract exactly as written: no trimming, and a
+# missing value written as the marker \N so that it stays distinct from an
+# empty string (which is written as "").  The one cost: a value that is the
+# two characters \N itself reads back as missing.
+NULL_MARKER = "\\N"
 _RAW_CSV_READ = {"header": "true", "ignoreLeadingWhiteSpace": "false",
-                 "ignoreTrailingWhiteSpace": "false", "emptyValue": "", "nullValue": None,
-                 "mode": "PERMISSIVE", "multiLine": "false"}
+                 "ignoreTrailingWhiteSpace": "false", "nullValue": NULL_MARKER,
+                 "mode": "PERMISSIVE", "multiLine": "true"}
 _RAW_CSV_WRITE = {"header": "true", "ignoreLeadingWhiteSpace": "false",
-                  "ignoreTrailingWhiteSpace": "false", "emptyValue": '""', "nullValue": None,
-                  "quoteAll": "false"}
+                  "ignoreTrailingWhiteSpace": "false", "nullValue": NULL_MARKER}
 
 
 def read_csv(spark: SparkSession, path: str, schema: T.StructType | None = None,
@@ -43,17 +45,16 @@ def promote(df: DataFrame, path: str, fmt: str = "parquet") -> None:
     """Copies a raw table unchanged into a processed-zone folder (overwrite).
 
     Parquet keeps types, NULLs and empty strings exactly.  For CSV the writer
-    is told not to trim and to quote empty strings, so an empty string stays
-    distinct from a missing value when read back.
+    is told not to trim and to mark missing values, so an empty string stays
+    distinct from a missing value when read back with :func:`read_promoted_csv`.
     """
     writer = df.write.mode("overwrite")
     if fmt == "csv":
-        writer.options(**{k: v for k, v in _RAW_CSV_WRITE.items() if v is not None}).csv(path)
+        writer.options(**_RAW_CSV_WRITE).csv(path)
     else:
         writer.format(fmt).save(path)
 
 
 def read_promoted_csv(spark: SparkSession, path: str, schema: T.StructType) -> DataFrame:
     """Reads back a CSV copy written by :func:`promote`."""
-    opts = {k: v for k, v in _RAW_CSV_READ.items() if v is not None}
-    return spark.read.options(**opts).schema(schema).csv(path)
+    return spark.read.options(**_RAW_CSV_READ).schema(schema).csv(path)
