@@ -22,7 +22,7 @@ NUMBER_PATTERN = r"^\s*[+-]?(\d+\.?\d*|\.\d+)([eE][+-]?\d+)?\s*$"
 # The IEEE special values a double column may carry as text.
 SPECIAL_DOUBLE_PATTERN = r"^\s*[+-]?(?i:nan|inf|infinity)\s*$"
 # A leading calendar date yyyy-M-d, alone or followed by a space or a 'T'.
-LEADING_DATE_PATTERN = r"^(\d{4})-(\d{1,2})-(\d{1,2})(?:[ T]|$)"
+LEADING_DATE_PATTERN = r"^(\d{4}-\d{1,2}-\d{1,2})(?:[ T]|$)"
 # yyyy-M-d with an optional ' HH:mm:ss[.fraction]' and nothing else.
 DATE_TIME_PATTERN = r"^(\d{4})-(\d{1,2})-(\d{1,2})(?: (\d{2}):(\d{2}):(\d{2})(\.\d+)?)?$"
 # yyyy-MM-dd HH:mm:ss exactly.
@@ -80,47 +80,38 @@ def leading_date(c: Column | str) -> Column:
 
     The date must stand alone or be followed by a space or ``T``; impossible
     dates such as ``2025-02-30`` and other layouts (``dd/MM/yyyy``) are NULL.
+    One regular-expression pass extracts the date; a non-match gives an empty
+    string, which the date reader turns into NULL.
     """
-    c = _col(c)
-    m = F.regexp_extract(c, LEADING_DATE_PATTERN, 0)
-    ymd = F.concat_ws("-", F.regexp_extract(c, LEADING_DATE_PATTERN, 1),
-                      F.regexp_extract(c, LEADING_DATE_PATTERN, 2),
-                      F.regexp_extract(c, LEADING_DATE_PATTERN, 3))
-    return F.when(m != "", F.try_to_date(ymd, "y-M-d"))
+    return F.try_to_date(F.regexp_extract(_col(c), LEADING_DATE_PATTERN, 1), "y-M-d")
+
+
+def _utc_instant(text: Column) -> Column:
+    """Spark's own timestamp reader on text that carries its UTC offset."""
+    return text.try_cast("timestamp")
 
 
 def utc_timestamp(c: Column | str) -> Column:
     """Reads ``yyyy-M-d[ HH:mm:ss[.fraction]]`` as a UTC instant.
 
-    A date alone means midnight.  The fraction is cut to microseconds.  The
-    result does not depend on the session time zone.
+    A date alone means midnight.  The fraction is cut to microseconds and
+    impossible dates or times are NULL.  The text is checked against the form
+    once, then read with an explicit UTC offset, so the result does not depend
+    on the session time zone.
     """
     c = _col(c)
-    p = DATE_TIME_PATTERN
-
-    def part(i: int) -> Column:
-        return F.regexp_extract(c, p, i)
-
-    fraction = F.substring(part(7), 1, 7)
-    seconds = F.concat(F.coalesce(F.nullif(part(6), F.lit("")), F.lit("00")), fraction)
-    ts = F.try_make_timestamp(
-        part(1).cast("int"), part(2).cast("int"), part(3).cast("int"),
-        F.coalesce(F.nullif(part(4), F.lit("")), F.lit("0")).cast("int"),
-        F.coalesce(F.nullif(part(5), F.lit("")), F.lit("0")).cast("int"),
-        seconds.cast("decimal(16,6)"), F.lit("UTC"))
-    return F.when(c.rlike(p), ts)
+    with_time = F.when(F.instr(c, " ") > 0, c).otherwise(F.concat(c, F.lit(" 00:00:00")))
+    return F.when(c.rlike(DATE_TIME_PATTERN), _utc_instant(F.concat(with_time, F.lit("Z"))))
 
 
 def strict_utc_timestamp(c: Column | str) -> Column:
     """Reads exactly ``yyyy-MM-dd HH:mm:ss`` as a UTC instant; else NULL."""
     c = _col(c)
-    p = STRICT_TIMESTAMP_PATTERN
+    return F.when(c.rlike(STRICT_TIMESTAMP_PATTERN), _utc_instant(F.concat(c, F.lit("Z"))))
 
-    def part(i: int) -> Column:
-        return F.regexp_extract(c, p, i).cast("int")
 
-    return F.when(c.rlike(p), F.try_make_timestamp(part(1), part(2), part(3), part(4), part(5),
-                                                   part(6).cast("decimal(16,6)"), F.lit("UTC")))
+ISO_INSTANT_PATTERN = (r"^\d{4}-\d{2}-\d{2}[T ]\d{2}:\d{2}:\d{2}(\.\d+)?"
+                       r"(Z|z|[+-]\d{2}:?\d{2})?$")
 
 
 def iso_utc_timestamp(c: Column | str) -> Column:
@@ -130,25 +121,9 @@ def iso_utc_timestamp(c: Column | str) -> Column:
     ``+hh:mm`` offset (no offset means UTC).  Unreadable text is NULL.
     """
     c = _col(c)
-    p = (r"^(\d{4})-(\d{2})-(\d{2})[T ](\d{2}):(\d{2}):(\d{2})(\.\d+)?"
-         r"(Z|z|[+-]\d{2}:?\d{2})?$")
-
-    def part(i: int) -> Column:
-        return F.regexp_extract(c, p, i)
-
-    fraction = F.substring(part(7), 1, 7)
-    local = F.try_make_timestamp(
-        part(1).cast("int"), part(2).cast("int"), part(3).cast("int"),
-        part(4).cast("int"), part(5).cast("int"),
-        F.concat(part(6), fraction).cast("decimal(16,6)"), F.lit("UTC"))
-    offset = part(8)
-    sign = F.when(F.substring(offset, 1, 1) == "-", F.lit(-1)).otherwise(F.lit(1))
-    digits = F.regexp_replace(offset, r"[^0-9]", "")
-    offset_seconds = F.when(F.length(digits) == 4,
-                            sign * (F.substring(digits, 1, 2).cast("int") * 3600
-                                    + F.substring(digits, 3, 2).cast("int") * 60)).otherwise(F.lit(0))
-    micros = F.unix_micros(local) - offset_seconds.cast("long") * 1_000_000
-    return F.when(c.rlike(p), F.timestamp_micros(micros))
+    has_offset = c.rlike(r"(Z|z|[+-]\d{2}:?\d{2})$")
+    text = F.when(has_offset, F.regexp_replace(c, "z$", "Z")).otherwise(F.concat(c, F.lit("Z")))
+    return F.when(c.rlike(ISO_INSTANT_PATTERN), _utc_instant(text))
 
 
 def digits_text(c: Column | str) -> Column:

@@ -50,12 +50,29 @@ SCHEMAS = {
 }
 
 
+def spread_small_scan(df: DataFrame) -> DataFrame:
+    """Spreads a scan that yields fewer tasks than the cluster has cores.
+
+    A table stored as one Parquet row group scans as one task, so every
+    narrow step after it would run on one core.  Such a scan is small by
+    construction, and a round-robin repartition of it costs little; a scan
+    that already has enough splits is returned unchanged, so large inputs
+    never pay an extra shuffle.  Filters and column pruning still reach the
+    scan below the repartition.
+    """
+    cores = df.sparkSession.sparkContext.defaultParallelism
+    if df.rdd.getNumPartitions() < cores:
+        return df.repartition(cores)
+    return df
+
+
 class TableSource:
     """A folder holding one Parquet table per name (``<root>/<name>.parquet``)."""
 
-    def __init__(self, spark: SparkSession, root: str):
+    def __init__(self, spark: SparkSession, root: str, spread: bool = True):
         self.spark = spark
         self.root = root
+        self.spread = spread
 
     def path(self, name: str) -> str:
         return os.path.join(self.root, f"{name}.parquet")
@@ -64,7 +81,8 @@ class TableSource:
         reader = self.spark.read
         if name in SCHEMAS:
             reader = reader.schema(SCHEMAS[name])
-        return reader.parquet(self.path(name))
+        df = reader.parquet(self.path(name))
+        return spread_small_scan(df) if self.spread else df
 
     def orders_raw(self) -> DataFrame:
         return self.read("orders_raw")

@@ -149,7 +149,7 @@ def test_stock_vs_demand(spark, folder):
 
 
 def test_curation_adds_no_shuffle_and_prunes(spark, folder):
-    plan = supply_chain.curate_orders(TableSource(spark, folder).orders_raw())
+    plan = supply_chain.curate_orders(TableSource(spark, folder, spread=False).orders_raw())
     text = plan._jdf.queryExecution().executedPlan().toString()
     assert "Exchange" not in text
     assert "PushedFilters: [IsNotNull(order_id), IsNotNull(warehouse), IsNotNull(region)]" in text
