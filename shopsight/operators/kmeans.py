@@ -107,8 +107,13 @@ def weighted_points(df: DataFrame, columns: Sequence[str], persist: bool = True)
     The result is checkpointed to the session's checkpoint folder, so each
     fitting round reads the small point table instead of the input.
     """
+    from shopsight.sources.workspace import shared_root
+
     pts = df.groupBy(*columns).agg(F.count(F.lit(1)).cast("double").alias("weight"))
-    return pts.checkpoint(eager=True) if persist else pts
+    if not persist:
+        return pts
+    shared_root(df.sparkSession)
+    return pts.checkpoint(eager=True)
 
 
 @dataclass

@@ -119,20 +119,18 @@ def region_status_pivot(curated: DataFrame) -> DataFrame:
 
 
 def top_products_by_region(curated: DataFrame, n: int = 3) -> DataFrame:
-    """The ``n`` most-ordered products (by quantity) in each region.
+    """The ``n`` most-ordered products (by total quantity) in each region.
 
-    Ties go to the product with more order rows, then the smaller name.  The
-    ranking window runs over the (region, product) aggregate.
+    Ties go to the smaller product name.  The ranking window runs over the
+    (region, product) aggregate, so a region holds one row per product.
     """
     agg = (curated.where(F.col("product").isNotNull())
                   .groupBy("region", "product")
-                  .agg(F.sum(F.col("order_qty").cast("long")).alias("quantity"),
-                       F.count(F.lit(1)).alias("orders")))
-    w = Window.partitionBy("region").orderBy(F.col("quantity").desc(), F.col("orders").desc(),
-                                             F.col("product").asc())
+                  .agg(F.sum(F.col("order_qty").cast("long")).alias("quantity")))
+    w = Window.partitionBy("region").orderBy(F.col("quantity").desc(), F.col("product").asc())
     return (agg.withColumn("rank", F.row_number().over(w).cast("int"))
                .where(F.col("rank") <= n)
-               .select("region", "rank", "product", "quantity", "orders"))
+               .select("region", "rank", "product", "quantity"))
 
 
 def daily_quantity(curated: DataFrame, keys) -> DataFrame:
@@ -274,7 +272,14 @@ DATE_ANOMALY_REPORT_SQL = _CURATED + """SELECT * FROM (
       OR (coalesce(status = 'DELIVERED', false) AND delivery_date IS NULL) AS status_conflict
   FROM curated) WHERE before_order OR days_mismatch OR status_conflict"""
 
-ORDER_VERSIONS_SQL = _CURATED + """SELECT order_id, sum(n) AS rows, count(*) AS versions,
+TOP_PRODUCTS_BY_REGION_SQL = _CURATED + """SELECT region, rank, product, quantity FROM (
+  SELECT region, product, quantity,
+         CAST(row_number() OVER (PARTITION BY region ORDER BY quantity DESC, product) AS INTEGER) AS rank
+  FROM (SELECT region, product, CAST(sum(order_qty) AS BIGINT) AS quantity
+        FROM curated WHERE product IS NOT NULL GROUP BY region, product))
+WHERE rank <= 3"""
+
+ORDER_VERSIONS_SQL = _CURATED +"""SELECT order_id, sum(n) AS rows, count(*) AS versions,
   coalesce(list_sort(list_distinct(list(status) FILTER (WHERE status IS NOT NULL))), []) AS statuses
 FROM (SELECT order_id, warehouse, region, product, order_qty, order_date, delivery_date,
              delivery_time_days, status, delivery_status, count(*) AS n FROM curated GROUP BY ALL)

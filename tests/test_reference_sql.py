@@ -27,6 +27,8 @@ PAIRS = {
                             orders_reports.REGION_STATUS_PIVOT_SQL),
     "daily_quantity_running_total": (orders_reports.run_daily_quantity_running_total,
                                      orders_reports.DAILY_QUANTITY_RUNNING_TOTAL_SQL),
+    "top_products_by_region": (orders_reports.run_top_products_by_region,
+                               orders_reports.TOP_PRODUCTS_BY_REGION_SQL),
     "demand_7day_moving": (orders_reports.run_demand_7day_moving,
                            orders_reports.DEMAND_7DAY_MOVING_SQL),
     "date_anomaly_report": (orders_reports.run_date_anomaly_report,

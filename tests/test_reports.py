@@ -82,18 +82,17 @@ def test_distinct_products_approx(spark, folder):
 
 
 def test_top_products_by_region(spark, folder):
-    agg = defaultdict(lambda: [0, 0])
+    agg = Counter()
     for r in _curated_orders(folder):
         if r[3] is not None:
-            agg[(r[2], r[3])][0] += r[4]
-            agg[(r[2], r[3])][1] += 1
+            agg[(r[2], r[3])] += r[4]
     by_region = defaultdict(list)
-    for (region, product), (q, n) in agg.items():
-        by_region[region].append((product, q, n))
+    for (region, product), q in agg.items():
+        by_region[region].append((product, q))
     want = []
     for region, items in by_region.items():
-        items.sort(key=lambda x: (-x[1], -x[2], x[0].encode("utf-8")))
-        want += [(region, i + 1, p, q, n) for i, (p, q, n) in enumerate(items[:3])]
+        items.sort(key=lambda x: (-x[1], x[0].encode("utf-8")))
+        want += [(region, i + 1, p, q) for i, (p, q) in enumerate(items[:3])]
     assert_same_bag(orders_reports.run_top_products_by_region(spark, folder), want)
 
 
