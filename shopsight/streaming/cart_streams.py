@@ -106,7 +106,7 @@ def run_cart_events_landing(spark: SparkSession, source_dir: str) -> DataFrame:
 
 # ---------------------------------------------------------------- de-duplicated counts
 
-def deduplicated_reasons(messages: DataFrame) -> DataFrame:
+def deduplicated_reasons(messages: DataFrame, horizon: str | None = None) -> DataFrame:
     """Messages with producer resends removed, as a stream or a batch.
 
     Messages whose payload has a readable send time are de-duplicated on a
@@ -114,17 +114,30 @@ def deduplicated_reasons(messages: DataFrame) -> DataFrame:
     kept in the checkpointed state store); the first arrival counts, which in
     broker order is the lowest offset.  Messages without a send time all
     count.
+
+    Without ``horizon`` the digests are kept for good, which is exact but
+    lets the state grow with the number of distinct timed bodies.  With a
+    ``horizon`` such as ``"2 days"`` a digest is dropped once the watermark on
+    the send time passes it by that much, bounding the state; a resend
+    arriving later than the horizon (or a message older than the watermark)
+    is then no longer recognised.
     """
     parsed = with_payload(messages).select(
         F.unhex(F.sha2(F.col("body"), 256)).alias("_digest"), "abandonment_reason", "sent_at")
-    timed = parsed.where(F.col("sent_at").isNotNull()).dropDuplicates(["_digest"])
+    timed = parsed.where(F.col("sent_at").isNotNull())
+    if horizon:
+        timed = timed.withWatermark("sent_at", horizon).dropDuplicatesWithinWatermark(["_digest"])
+    else:
+        timed = timed.dropDuplicates(["_digest"])
     untimed = parsed.where(F.col("sent_at").isNull())
     return timed.unionByName(untimed).select("abandonment_reason")
 
 
 def start_cart_abandonment_dedup(messages: DataFrame, serving: Sequence[ServingTable],
-                                 checkpoint: str, available_now: bool = False) -> StreamingQuery:
-    result = deduplicated_reasons(messages).groupBy("abandonment_reason").count()
+                                 checkpoint: str, available_now: bool = False,
+                                 horizon: str | None = None) -> StreamingQuery:
+    """Keeps the serving tables equal to the resend-free reason counts."""
+    result = deduplicated_reasons(messages, horizon).groupBy("abandonment_reason").count()
     return start_snapshot_query(result, serving, checkpoint, available_now=available_now)
 
 

@@ -56,24 +56,53 @@ def run_orders_stream_curate(spark: SparkSession, source_dir: str) -> DataFrame:
 
 # ---------------------------------------------------------------- inventory upserts
 
-def _committed_versions(spark: SparkSession, root: str) -> list[int]:
-    """Version numbers under ``root`` whose write completed (``_SUCCESS`` present)."""
+STATE_BUCKETS = 64
+
+
+def _fs(spark: SparkSession, path: str):
     jvm = spark.sparkContext._jvm
-    path = jvm.org.apache.hadoop.fs.Path(root)
-    fs = path.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
-    if not fs.exists(path):
-        return []
+    hpath = jvm.org.apache.hadoop.fs.Path(path)
+    return hpath, hpath.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
+
+
+def _bucket_sources(spark: SparkSession, root: str, below: int | None = None) -> dict[int, str]:
+    """Bucket -> folder of its newest committed version (before ``below`` when given).
+
+    A version ``v=<n>`` is committed once its ``_SUCCESS`` marker exists; it
+    holds only the buckets batch ``n`` touched.
+    """
+    jvm = spark.sparkContext._jvm
+    hroot, fs = _fs(spark, root)
+    if not fs.exists(hroot):
+        return {}
     versions = []
-    for status in fs.listStatus(path):
+    for status in fs.listStatus(hroot):
         name = status.getPath().getName()
         if name.startswith("v=") and fs.exists(jvm.org.apache.hadoop.fs.Path(status.getPath(), "_SUCCESS")):
-            versions.append(int(name[2:]))
-    return sorted(versions)
+            n = int(name[2:])
+            if below is None or n < below:
+                versions.append((n, status.getPath()))
+    sources: dict[int, str] = {}
+    for n, vpath in sorted(versions):
+        for status in fs.listStatus(vpath):
+            name = status.getPath().getName()
+            if status.isDirectory() and name.startswith("bucket="):
+                sources[int(name[len("bucket="):])] = status.getPath().toString()
+    return sources
+
+
+def _with_bucket(df: DataFrame, buckets: int) -> DataFrame:
+    return df.withColumn("bucket", F.pmod(F.xxhash64("inventory_id"), F.lit(buckets)).cast("int"))
 
 
-def current_version_path(spark: SparkSession, root: str) -> str | None:
-    versions = _committed_versions(spark, root)
-    return os.path.join(root, f"v={versions[-1]}") if versions else None
+def read_current_inventory(spark: SparkSession, state_root: str) -> DataFrame:
+    """The current-state table kept by :func:`upsert_writer`."""
+    paths = sorted(_bucket_sources(spark, state_root).values())
+    schema = curate_inventory(spark.createDataFrame([], INVENTORY_RAW_SCHEMA),
+                              with_snapshot_time=True).schema
+    if not paths:
+        return spark.createDataFrame([], schema)
+    return spark.read.schema(schema).parquet(*paths).select(*CURRENT_COLUMNS)
 
 
 def merge_snapshots(current: DataFrame | None, batch: DataFrame) -> DataFrame:
@@ -87,29 +116,43 @@ def merge_snapshots(current: DataFrame | None, batch: DataFrame) -> DataFrame:
     return latest_per_key(candidates, "inventory_id", "snapshot_time")
 
 
-def upsert_writer(state_root: str):
-    """``foreachBatch`` callback merging each micro-batch into a versioned state table.
+def upsert_writer(state_root: str, buckets: int = STATE_BUCKETS):
+    """``foreachBatch`` callback merging each micro-batch into a bucketed, versioned state table.
 
-    Batch ``n`` reads the newest committed version before ``n`` and writes
-    ``v=n``; a replayed batch rewrites the same version from the same input,
-    so a restart neither loses nor double-applies a batch.  Readers use the
-    newest version with a ``_SUCCESS`` marker, which never changes once
-    written.
+    Items are hashed into ``buckets``.  Batch ``n`` merges its snapshots with
+    the current rows of only the buckets it touches and writes those buckets
+    to ``v=n/bucket=<b>``; untouched buckets are neither read nor rewritten,
+    so a batch costs in proportion to its own size and the state of its
+    buckets (choose ``buckets`` so a bucket's state is small).  A replayed
+    batch rewrites the same version from the same earlier versions, so a
+    restart neither loses nor double-applies a batch, and readers only see
+    versions whose ``_SUCCESS`` marker exists.
     """
     def write(batch_raw: DataFrame, batch_id: int) -> None:
         spark = batch_raw.sparkSession
-        earlier = [v for v in _committed_versions(spark, state_root) if v < batch_id]
-        current = (spark.read.parquet(os.path.join(state_root, f"v={earlier[-1]}"))
-                   if earlier else None)
-        batch = curate_inventory(batch_raw, with_snapshot_time=True).select(*CURRENT_COLUMNS)
-        merged = merge_snapshots(current, batch)
-        merged.write.mode("overwrite").parquet(os.path.join(state_root, f"v={batch_id}"))
+        batch = _with_bucket(curate_inventory(batch_raw, with_snapshot_time=True)
+                             .select(*CURRENT_COLUMNS), buckets).persist()
+        try:
+            touched = {r[0] for r in batch.select("bucket").distinct().collect()}
+            if not touched:
+                return
+            sources = _bucket_sources(spark, state_root, below=batch_id)
+            paths = [p for b, p in sources.items() if b in touched]
+            current = (spark.read.schema(batch.drop("bucket").schema).parquet(*paths)
+                       if paths else None)
+            merged = merge_snapshots(current, batch.drop("bucket"))
+            (_with_bucket(merged, buckets).write.mode("overwrite").partitionBy("bucket")
+             .parquet(os.path.join(state_root, f"v={batch_id}")))
+        finally:
+            batch.unpersist()
     return write
 
 
 def start_inventory_stream_upsert(raw_stream: DataFrame, state_root: str, checkpoint: str,
-                                  available_now: bool = False) -> StreamingQuery:
-    writer = (raw_stream.writeStream.foreachBatch(upsert_writer(state_root))
+                                  available_now: bool = False,
+                                  buckets: int = STATE_BUCKETS) -> StreamingQuery:
+    """Upserts each micro-batch of raw snapshots into the current-state table."""
+    writer = (raw_stream.writeStream.foreachBatch(upsert_writer(state_root, buckets))
               .option("checkpointLocation", checkpoint))
     if available_now:
         writer = writer.trigger(availableNow=True)
@@ -123,8 +166,4 @@ def run_inventory_stream_upsert(spark: SparkSession, source_dir: str) -> DataFra
                           INVENTORY_RAW_SCHEMA, files_per_batch=1)
     run_to_end([start_inventory_stream_upsert(raw, state, os.path.join(root, "checkpoints", "upsert"),
                                               available_now=True)])
-    path = current_version_path(spark, state)
-    if path is None:
-        return spark.createDataFrame([], curate_inventory(
-            spark.createDataFrame([], INVENTORY_RAW_SCHEMA), with_snapshot_time=True).schema)
-    return spark.read.parquet(path).select(*[F.col(c) for c in CURRENT_COLUMNS])
+    return read_current_inventory(spark, state)

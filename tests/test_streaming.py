@@ -76,6 +76,21 @@ def test_dedup_stream_equals_batch(spark, folder, scratch):
     assert_same_bag(serving.read(spark), batch)
 
 
+def test_dedup_with_horizon_runs_and_never_exceeds_all_messages(spark, folder, scratch):
+    files = _split(os.path.join(folder, "cart_messages.parquet"), os.path.join(scratch, "parts"), 3, "seq")
+    landing = os.path.join(scratch, "landing")
+    _stage(files, landing, 0, 3)
+    serving = ParquetServingTable(os.path.join(scratch, "serving"))
+    stream = read_message_files(spark, landing, files_per_batch=1)
+    run_to_end([cart_streams.start_cart_abandonment_dedup(stream, [serving], os.path.join(scratch, "ck"),
+                                                          available_now=True, horizon="30 days")])
+    exact = dict(spark_rows(cart.cart_abandonment_dedup(TableSource(spark, folder).cart_messages())))
+    everything = dict(spark_rows(cart.reason_counts(TableSource(spark, folder).cart_messages())))
+    for reason, n in spark_rows(serving.read(spark)):
+        assert n <= everything[reason]
+    assert sum(n for _, n in spark_rows(serving.read(spark))) >= sum(exact.values()) * 0.9
+
+
 def test_landing_adds_each_message_once(spark, folder, scratch):
     files = _split(os.path.join(folder, "cart_messages.parquet"), os.path.join(scratch, "parts"), 3, "seq")
     landing = os.path.join(scratch, "landing")
@@ -131,7 +146,7 @@ def test_inventory_upsert_equals_current_in_any_order(spark, folder, scratch):
             shutil.copy(f, os.path.join(landing, f"arrival-{i:03d}.parquet"))
         raw = supply_streams.read_raw_stream(spark, landing, INVENTORY_RAW_SCHEMA, files_per_batch=1)
         run_to_end([supply_streams.start_inventory_stream_upsert(raw, state, ck, available_now=True)])
-    current = spark.read.parquet(supply_streams.current_version_path(spark, state))
+    current = supply_streams.read_current_inventory(spark, state)
     want = inventory_reports.inventory_current(TableSource(spark, folder).inventory_raw())
     assert_same_bag(current.select(*inventory_reports.CURRENT_COLUMNS),
                     spark_rows(want.select(*inventory_reports.CURRENT_COLUMNS)))
@@ -153,3 +168,22 @@ def test_watermarked_trend_is_final_and_counts_match(spark, folder):
     # appended hours never exceed what the whole table holds for them
     for start, _, reason, n in rows:
         assert n <= batch[(start, reason)]
+
+
+def test_inventory_upsert_with_many_buckets_touches_few(spark, folder, scratch):
+    # many buckets: each small batch rewrites only the buckets it touches
+    files = _split(os.path.join(folder, "inventory_raw.parquet"), os.path.join(scratch, "parts"), 6)
+    landing = os.path.join(scratch, "landing")
+    state = os.path.join(scratch, "state")
+    ck = os.path.join(scratch, "ck")
+    for first, last in ((0, 3), (3, 6)):
+        _stage(files, landing, first, last)
+        raw = supply_streams.read_raw_stream(spark, landing, INVENTORY_RAW_SCHEMA, files_per_batch=1)
+        run_to_end([supply_streams.start_inventory_stream_upsert(raw, state, ck, available_now=True,
+                                                                 buckets=997)])
+    current = supply_streams.read_current_inventory(spark, state)
+    want = inventory_reports.inventory_current(TableSource(spark, folder).inventory_raw())
+    assert_same_bag(current, spark_rows(want.select(*inventory_reports.CURRENT_COLUMNS)))
+    versions = sorted(os.listdir(state))
+    assert len(versions) == 6
+    assert len(os.listdir(os.path.join(state, versions[-1]))) < 997
