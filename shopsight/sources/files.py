@@ -33,6 +33,19 @@ def read_csv(spark: SparkSession, path: str, schema: T.StructType | None = None,
     return reader.csv(path)
 
 
+def strip_header_names(df: DataFrame) -> DataFrame:
+    """Renames columns whose header carries outer spaces (``"Rating_Accuracy "``).
+
+    Such a column can otherwise only be reached with a back-quoted name that
+    keeps the space.  Names that would collide after stripping are left as
+    they are.
+    """
+    names = [c.strip(" ") for c in df.columns]
+    if len(set(names)) != len(names):
+        return df
+    return df.toDF(*names)
+
+
 def write_parquet(df: DataFrame, path: str, partition_by: tuple[str, ...] = ()) -> None:
     """Replaces the Parquet folder at ``path`` with ``df``."""
     writer = df.write.mode("overwrite")

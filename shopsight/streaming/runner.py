@@ -37,6 +37,14 @@ def start_snapshot_query(result: DataFrame, tables: Sequence[ServingTable], chec
     return writer.start()
 
 
+def start_console_query(result: DataFrame, checkpoint: str, output_mode: str = "complete",
+                        rows: int = 20) -> StreamingQuery:
+    """Prints the current result on each trigger, for watching a stream by eye."""
+    return (result.writeStream.outputMode(output_mode).format("console")
+                  .option("checkpointLocation", checkpoint).option("numRows", str(rows))
+                  .option("truncate", "false").start())
+
+
 def run_to_end(queries: Sequence[StreamingQuery], timeout_seconds: float = 600.0) -> None:
     """Waits for ``availableNow`` queries to finish; raises on failure or timeout."""
     for q in queries:

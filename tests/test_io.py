@@ -79,3 +79,26 @@ def test_daily_refresh_writes_every_table(spark, sf0001):
     assert rows["processed/orders_raw"] == src.orders_raw().count()
     assert rows["serving/recommendation_effectiveness"] <= 3
     assert rows["serving/customer_segments"] > 0
+
+
+def test_padded_header_is_reachable_and_renamed(spark, scratch):
+    path = os.path.join(scratch, "survey.csv")
+    with open(path, "w", encoding="utf-8") as f:
+        f.write("Recommendation_Helpfulness,Rating_Accuracy \nYes,4\n")
+    df = files.read_csv(spark, path, infer=True)
+    assert df.select("`Rating_Accuracy `").first()[0] == 4
+    assert files.strip_header_names(df).columns == ["Recommendation_Helpfulness", "Rating_Accuracy"]
+
+
+def test_console_sink_prints_counts(spark, data_root, scratch):
+    from shopsight.sources.broker import read_message_files
+    from shopsight.streaming.cart_streams import reason_count_result
+    from shopsight.streaming.runner import start_console_query
+
+    stream = read_message_files(spark, os.path.join(data_root, "sf0.001", "cart_messages.parquet"))
+    q = start_console_query(reason_count_result(stream), os.path.join(scratch, "ck"))
+    try:
+        q.processAllAvailable()
+        assert q.lastProgress["numInputRows"] > 0
+    finally:
+        q.stop()
