@@ -76,19 +76,32 @@ def test_dedup_stream_equals_batch(spark, folder, scratch):
     assert_same_bag(serving.read(spark), batch)
 
 
-def test_dedup_with_horizon_runs_and_never_exceeds_all_messages(spark, folder, scratch):
+def _dedup_with_horizon(spark, folder, scratch, horizon):
     files = _split(os.path.join(folder, "cart_messages.parquet"), os.path.join(scratch, "parts"), 3, "seq")
     landing = os.path.join(scratch, "landing")
     _stage(files, landing, 0, 3)
-    serving = ParquetServingTable(os.path.join(scratch, "serving"))
+    serving = ParquetServingTable(os.path.join(scratch, f"serving-{horizon}"))
     stream = read_message_files(spark, landing, files_per_batch=1)
-    run_to_end([cart_streams.start_cart_abandonment_dedup(stream, [serving], os.path.join(scratch, "ck"),
-                                                          available_now=True, horizon="30 days")])
+    run_to_end([cart_streams.start_cart_abandonment_dedup(
+        stream, [serving], os.path.join(scratch, f"ck-{horizon}"), available_now=True, horizon=horizon)])
+    return dict(spark_rows(serving.read(spark)))
+
+
+def test_dedup_horizon_longer_than_the_data_is_exact(spark, folder, scratch):
+    # the tables span two years, so nothing falls behind a 1000-day watermark
+    got = _dedup_with_horizon(spark, folder, scratch, "1000 days")
     exact = dict(spark_rows(cart.cart_abandonment_dedup(TableSource(spark, folder).cart_messages())))
+    assert got == exact
+
+
+def test_dedup_short_horizon_only_drops(spark, folder, scratch):
+    got = _dedup_with_horizon(spark, folder, scratch, "1 hour")
     everything = dict(spark_rows(cart.reason_counts(TableSource(spark, folder).cart_messages())))
-    for reason, n in spark_rows(serving.read(spark)):
-        assert n <= everything[reason]
-    assert sum(n for _, n in spark_rows(serving.read(spark))) >= sum(exact.values()) * 0.9
+    untimed = dict(spark_rows(cart.reason_counts(
+        cart._payload_fields(TableSource(spark, folder).cart_messages(), "sent_at")
+        .where("sent_at IS NULL"))))
+    for reason, n in got.items():
+        assert untimed.get(reason, 0) <= n <= everything[reason]
 
 
 def test_landing_adds_each_message_once(spark, folder, scratch):
