@@ -191,19 +191,33 @@ def cart_message_quarantine(messages: DataFrame) -> DataFrame:
     ``empty``, ``bad_utf8``, ``bad_json`` (not one JSON object) or
     ``missing_reason`` (the exact key is absent or null).
     """
-    text = decode_body("body")
-    payload = parse_payload(text)
-    problem = (F.when(F.octet_length("body") == 0, F.lit("empty"))
-                .when(~F.is_valid_utf8(F.col("body").cast("string")), F.lit("bad_utf8"))
-                .when(~payload.getField("parsed"), F.lit("bad_json"))
-                .when(payload.getField("abandonment_reason").isNull(), F.lit("missing_reason")))
-    return (messages.select("seq", "enqueued_time", problem.alias("problem"), text.alias("body_text"))
+    return (messages.select("seq", "enqueued_time", message_problem().alias("problem"),
+                            decode_body("body").alias("body_text"))
                     .where(F.col("problem").isNotNull()))
 
 
+def message_problem(body: str = "body") -> F.Column:
+    """The first problem of a message body, or NULL for a usable message."""
+    payload = parse_payload(decode_body(body))
+    return (F.when(F.octet_length(body) == 0, F.lit("empty"))
+             .when(~F.is_valid_utf8(F.col(body).cast("string")), F.lit("bad_utf8"))
+             .when(~payload.getField("parsed"), F.lit("bad_json"))
+             .when(payload.getField("abandonment_reason").isNull(), F.lit("missing_reason")))
+
+
 def usable_messages(messages: DataFrame) -> DataFrame:
-    """Messages that pass the quarantine checks."""
-    return messages.join(cart_message_quarantine(messages).select("seq"), "seq", "left_anti")
+    """Messages that pass the quarantine checks: the same test as a filter, no join."""
+    return messages.where(message_problem().isNull())
+
+
+def split_quarantine(messages: DataFrame, quarantine_path: str) -> DataFrame:
+    """Writes unusable messages to ``quarantine_path``; returns the usable ones.
+
+    Works on a stream's micro-batch as well as on a table, so quarantined
+    messages go to their own table while valid ones continue to the counts.
+    """
+    cart_message_quarantine(messages).write.mode("append").parquet(quarantine_path)
+    return usable_messages(messages)
 
 
 def survey_to_events(survey: DataFrame) -> DataFrame:

@@ -200,3 +200,13 @@ def test_survey_to_events_round_trip(spark, folder):
     assert Counter(got) == want
     for v in got[:50]:
         assert list(json.loads(v)) == keys
+
+
+def test_usable_messages_are_the_complement_of_quarantine(spark, folder, messages, scratch):
+    from shopsight.sources.tables import TableSource
+
+    src = TableSource(spark, folder).cart_messages()
+    usable = cart.split_quarantine(src, os.path.join(scratch, "quarantine"))
+    quarantined = spark.read.parquet(os.path.join(scratch, "quarantine"))
+    assert usable.count() + quarantined.count() == len(messages)
+    assert usable.join(quarantined, "seq").count() == 0
