@@ -302,7 +302,8 @@ def run_survey_to_events(spark: SparkSession, source_dir: str) -> DataFrame:
 
 # ---------------------------------------------------------------- reference SQL (DuckDB)
 
-PARTITION_HOURLY_VOLUME_SQL = """SELECT partition, date_trunc('hour', enqueued_time) AS window_start,
+PARTITION_HOURLY_VOLUME_SQL = """SELECT partition,
+  timezone('UTC', date_trunc('hour', timezone('UTC', enqueued_time))) AS window_start,
   count(*) AS messages, CAST(sum(octet_length(body)) AS BIGINT) AS bytes,
   min(seq) AS first_seq, max(seq) AS last_seq
 FROM cart_messages GROUP BY ALL"""

@@ -39,7 +39,7 @@ def leading_date(x: str) -> str:
 def date_time(x: str) -> str:
     """yyyy-M-d with an optional ' HH:mm:ss[.fraction]' as a UTC instant."""
     return (f"(CASE WHEN regexp_full_match({x}, '\\d{{4}}-\\d{{1,2}}-\\d{{1,2}}( \\d{{2}}:\\d{{2}}:\\d{{2}}(\\.\\d+)?)?') "
-            f"THEN CAST(TRY_CAST({x} AS TIMESTAMP) AS TIMESTAMPTZ) END)")
+            f"THEN timezone('UTC', TRY_CAST({x} AS TIMESTAMP)) END)")
 
 
 def space_trim(x: str) -> str:

@@ -43,7 +43,8 @@ def duckdb_rows(sql: str, table_dir: str):
     import duckdb
 
     con = duckdb.connect()
-    con.execute("SET TimeZone = 'UTC'")
+    # a zone with a half-hour offset: the reference SQL must not depend on the session zone
+    con.execute("SET TimeZone = 'Asia/Kolkata'")
     for t in RAW_TABLES:
         path = os.path.join(table_dir, f"{t}.parquet")
         if os.path.exists(path):
