@@ -225,3 +225,24 @@ SELECT warehouse, product, count(*) AS orders, CAST(sum(order_qty) AS BIGINT) AS
 FROM o WHERE product IS NOT NULL
   AND NOT EXISTS (SELECT 1 FROM i WHERE i.warehouse = o.warehouse AND i.product = o.product)
 GROUP BY ALL"""
+
+INVENTORY_REORDER_TRANSITIONS_SQL = f"""WITH h AS (SELECT DISTINCT * FROM ({CURATED_INVENTORY_WITH_TIME_SQL})
+                                   WHERE snapshot_time IS NOT NULL),
+l AS (SELECT *, lag(reorder_flag) OVER (PARTITION BY inventory_id ORDER BY snapshot_time NULLS FIRST,
+        stock_level NULLS FIRST, warehouse NULLS FIRST, product NULLS FIRST, reorder_level NULLS FIRST,
+        supplier NULLS FIRST, last_updated NULLS FIRST, transport_cost NULLS FIRST,
+        reorder_flag NULLS FIRST) AS prev FROM h)
+SELECT inventory_id, snapshot_time, stock_level, reorder_level,
+  CASE WHEN reorder_flag = 'Yes' THEN 'needs_reorder' ELSE 'recovered' END AS transition
+FROM l WHERE prev IS NOT NULL AND prev <> reorder_flag"""
+
+STOCK_VS_DEMAND_SQL = f"""WITH o AS (SELECT * FROM ({CURATED_ORDERS_SQL}) WHERE product IS NOT NULL),
+a AS (SELECT max(order_date) AS as_of FROM o),
+d AS (SELECT warehouse, product, CAST(sum(order_qty) AS BIGINT) AS demand FROM o, a
+      WHERE order_date BETWEEN a.as_of - INTERVAL 29 DAY AND a.as_of GROUP BY warehouse, product),
+s AS (SELECT warehouse, product, CAST(sum(stock_level) AS BIGINT) AS stock
+      FROM ({INVENTORY_CURRENT_SQL}) WHERE product IS NOT NULL GROUP BY warehouse, product)
+SELECT coalesce(s.warehouse, d.warehouse) AS warehouse, coalesce(s.product, d.product) AS product,
+  coalesce(stock, 0) AS stock, coalesce(demand, 0) AS demand,
+  CASE WHEN coalesce(demand, 0) <> 0 THEN coalesce(stock, 0) / (demand / 30.0) END AS days_of_cover
+FROM s FULL OUTER JOIN d ON s.warehouse = d.warehouse AND s.product = d.product"""

@@ -245,3 +245,10 @@ def run_survey_replay_stream_counts(spark: SparkSession, source_dir: str) -> Dat
                                              os.path.join(root, "checkpoints", "counts"),
                                              available_now=True))
     return serving.read(spark)
+
+
+# ---------------------------------------------------------------- reference SQL (DuckDB)
+
+# Replayed survey events count exactly like the survey column they carry.
+SURVEY_REPLAY_STREAM_COUNTS_SQL = """SELECT cart_abandonment_factors AS abandonment_reason, count(*) AS count
+FROM survey_responses GROUP BY cart_abandonment_factors"""

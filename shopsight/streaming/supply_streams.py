@@ -10,8 +10,8 @@ from pyspark.sql.streaming import StreamingQuery
 
 from shopsight.operators.latest import latest_per_key
 from shopsight.sources.broker import stream_location
-from shopsight.plans.inventory_reports import CURRENT_COLUMNS
-from shopsight.plans.supply_chain import curate_inventory, curate_orders
+from shopsight.plans.inventory_reports import CURRENT_COLUMNS, INVENTORY_CURRENT_SQL
+from shopsight.plans.supply_chain import CURATED_ORDERS_SQL, curate_inventory, curate_orders
 from shopsight.sources.tables import INVENTORY_RAW_SCHEMA, ORDERS_RAW_SCHEMA, TableSource
 from shopsight.sources.workspace import run_folder
 from shopsight.streaming.runner import run_to_end
@@ -167,3 +167,10 @@ def run_inventory_stream_upsert(spark: SparkSession, source_dir: str) -> DataFra
     run_to_end([start_inventory_stream_upsert(raw, state, os.path.join(root, "checkpoints", "upsert"),
                                               available_now=True)])
     return read_current_inventory(spark, state)
+
+
+# ---------------------------------------------------------------- reference SQL (DuckDB)
+
+# Once every file is consumed the streamed tables equal the batch results.
+ORDERS_STREAM_CURATE_SQL = CURATED_ORDERS_SQL
+INVENTORY_STREAM_UPSERT_SQL = INVENTORY_CURRENT_SQL

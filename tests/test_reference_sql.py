@@ -7,6 +7,7 @@ import pytest
 from compare import assert_same_bag, duckdb_rows
 from shopsight.plans import (cart, inventory_reports, orders_reports, recommendations, refresh,
                              segmentation, supply_chain, survey)
+from shopsight.streaming import cart_streams, supply_streams
 
 PAIRS = {
     "curate_orders": (supply_chain.run_curate_orders, supply_chain.CURATED_ORDERS_SQL),
@@ -60,6 +61,15 @@ PAIRS = {
                               segmentation.CATEGORY_INDEX_LABELS_SQL),
     "partition_hourly_volume": (cart.run_partition_hourly_volume, cart.PARTITION_HOURLY_VOLUME_SQL),
     "top_partition_keys": (cart.run_top_partition_keys, cart.TOP_PARTITION_KEYS_SQL),
+    "inventory_reorder_transitions": (inventory_reports.run_inventory_reorder_transitions,
+                                      inventory_reports.INVENTORY_REORDER_TRANSITIONS_SQL),
+    "stock_vs_demand": (inventory_reports.run_stock_vs_demand, inventory_reports.STOCK_VS_DEMAND_SQL),
+    "orders_stream_curate": (supply_streams.run_orders_stream_curate,
+                             supply_streams.ORDERS_STREAM_CURATE_SQL),
+    "inventory_stream_upsert": (supply_streams.run_inventory_stream_upsert,
+                                supply_streams.INVENTORY_STREAM_UPSERT_SQL),
+    "survey_replay_stream_counts": (cart_streams.run_survey_replay_stream_counts,
+                                    cart_streams.SURVEY_REPLAY_STREAM_COUNTS_SQL),
 }
 
 
