@@ -153,3 +153,12 @@ SELECT CAST(freq_score AS INTEGER) AS freq_score, count(*) AS pairs,
   CASE WHEN count(*) >= 2 AND stddev_pop(helpfulness_score) > 0 AND stddev_pop(satisfaction) > 0
        THEN corr(helpfulness_score, satisfaction) END AS correlation
 FROM p GROUP BY ROLLUP (freq_score)"""
+
+RECOMMENDATION_EFFECTIVENESS_BY_MONTH_SQL = f"""WITH s AS (
+  SELECT CAST(date_trunc('month', timezone('UTC', {S.strict_time('submitted_at')})) AS DATE) AS month,
+         {S.ordinal(FREQUENCY)} AS freq_score, {S.ordinal(HELPFULNESS)} AS helpfulness_score,
+         {S.num(SATISFACTION)} AS satisfaction
+  FROM survey_responses WHERE {FREQUENCY} IS NOT NULL AND {HELPFULNESS} IS NOT NULL)
+SELECT month, CAST(freq_score AS INTEGER) AS freq_score, count(*) AS respondents,
+  avg(helpfulness_score) AS avg_helpfulness, avg(satisfaction) AS avg_satisfaction
+FROM s WHERE month IS NOT NULL AND freq_score IS NOT NULL GROUP BY month, freq_score"""

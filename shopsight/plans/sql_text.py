@@ -42,6 +42,36 @@ def date_time(x: str) -> str:
             f"THEN timezone('UTC', TRY_CAST({x} AS TIMESTAMP)) END)")
 
 
+def strict_time(x: str) -> str:
+    """Exactly yyyy-MM-dd HH:mm:ss as a UTC instant."""
+    return (f"(CASE WHEN regexp_full_match({x}, '\\d{{4}}-\\d{{2}}-\\d{{2}} \\d{{2}}:\\d{{2}}:\\d{{2}}') "
+            f"THEN timezone('UTC', TRY_CAST({x} AS TIMESTAMP)) END)")
+
+
+# Unicode white space (the White_Space property), spelled out for RE2.
+WHITE = (r"[\t\n\x{0B}\f\r \x{85}\x{A0}\x{1680}\x{2000}-\x{200A}\x{2028}\x{2029}\x{202F}"
+         r"\x{205F}\x{3000}]")
+
+
+def squeezed(x: str) -> str:
+    """Outer white space removed, inner runs collapsed to one space."""
+    return (f"regexp_replace(regexp_replace({x}, '^{WHITE}+|{WHITE}+$', '', 'g'), "
+            f"'{WHITE}+', ' ', 'g')")
+
+
+def canonical(x: str, labels) -> str:
+    """The form's spelling of a free-typed answer, ignoring case, else NULL."""
+    arms = " ".join(f"WHEN '{label.lower()}' THEN '{label}'" for label in labels)
+    return f"(CASE lower({squeezed(x)}) {arms} END)"
+
+
+def bounded_int(x: str, low=None, high=None) -> str:
+    v = int32(x)
+    if low is None:
+        return v
+    return f"(CASE WHEN {v} BETWEEN {low} AND {high} THEN {v} END)"
+
+
 def space_trim(x: str) -> str:
     return f"trim({x}, ' ')"
 

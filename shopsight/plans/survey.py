@@ -11,6 +11,7 @@ from shopsight.functions.parsing import strict_utc_timestamp, to_int
 from shopsight.functions.scores import (ABANDONMENT_REASON_LABELS, BROWSING_FREQUENCY_LABELS,
                                         CART_COMPLETION_LABELS, ORDINAL_LEVELS,
                                         PURCHASE_FREQUENCY_LABELS, canonical_label)
+from shopsight.plans import sql_text as S
 from shopsight.sources.files import write_parquet
 from shopsight.sources.tables import TableSource
 from shopsight.sources.workspace import run_folder
@@ -173,3 +174,54 @@ ANSWER_DISTRIBUTION_SQL = """SELECT question, answer, count(*) AS count,
 FROM (""" + "\n  UNION ALL ".join(
     f"SELECT '{q}' AS question, {q} AS answer FROM survey_responses" for q in CATEGORICAL_QUESTIONS) + """)
 GROUP BY question, answer"""
+
+
+def _score_sql(source: str) -> str:
+    label = S.canonical(source, ORDINAL_LEVELS)
+    return f"(CASE {label} WHEN 'No' THEN 0 WHEN 'Sometimes' THEN 1 WHEN 'Yes' THEN 2 END)"
+
+
+def _clean_sql() -> str:
+    cols = ["response_id", f"{S.strict_time('submitted_at')} AS submitted_at",
+            f"{S.bounded_int('age')} AS age"]
+    cols += [f"{S.canonical(src, labels)} AS {name}" for name, (src, labels) in LABEL_ANSWERS.items()]
+    cols += [f"{_score_sql(src)} AS {name}" for name, src in SCORED_ANSWERS.items()]
+    for name in ("satisfaction", "reviews_importance", "rating_accuracy"):
+        src, (low, high) = NUMBER_ANSWERS[name]
+        cols.append(f"{S.bounded_int(src, low, high)} AS {name}")
+    # rows sharing a response id are copies, so distinct clean rows are one per id
+    return "SELECT DISTINCT " + ",\n  ".join(cols) + "\nFROM survey_responses"
+
+
+SURVEY_CLEAN_SQL = _clean_sql()
+
+ABANDONMENT_BY_PURCHASE_FREQUENCY_SQL = f"""SELECT purchase_frequency, abandonment_reason,
+  count(*) AS respondents, count(*) / sum(count(*)) OVER (PARTITION BY purchase_frequency) AS share
+FROM ({SURVEY_CLEAN_SQL}) GROUP BY purchase_frequency, abandonment_reason"""
+
+
+def _validation_sql() -> str:
+    checks = [("submitted_at", S.strict_time("submitted_at"), "NULL")]
+    for _, (src, labels) in LABEL_ANSWERS.items():
+        clean = S.canonical(src, labels)
+        checks.append((src, clean, clean))
+    for _, src in SCORED_ANSWERS.items():
+        checks.append((src, _score_sql(src), S.canonical(src, ORDINAL_LEVELS)))
+    for _, (src, bounds) in NUMBER_ANSWERS.items():
+        clean = S.bounded_int(src, *bounds) if bounds else S.bounded_int(src)
+        checks.append((src, clean, f"CAST({clean} AS VARCHAR)"))
+    parts = []
+    for src, clean, text in checks:
+        variants = ("0" if text == "NULL"
+                    else f"count(*) FILTER (WHERE {clean} IS NOT NULL AND {src} <> {text})")
+        parts.append(f"""SELECT '{src}' AS column_name, count(*) AS rows,
+  count(*) FILTER (WHERE {src} IS NULL) AS nulls,
+  count(*) FILTER (WHERE {src} IS NOT NULL AND {clean} IS NULL) AS invalid,
+  CAST({variants} AS BIGINT) AS variants,
+  count(*) - count(*) FILTER (WHERE {src} IS NULL)
+           - count(*) FILTER (WHERE {src} IS NOT NULL AND {clean} IS NULL) AS valid
+FROM survey_responses""")
+    return "\nUNION ALL\n".join(parts)
+
+
+SURVEY_VALIDATION_REPORT_SQL = _validation_sql()

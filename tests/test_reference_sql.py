@@ -61,6 +61,12 @@ PAIRS = {
                               segmentation.CATEGORY_INDEX_LABELS_SQL),
     "partition_hourly_volume": (cart.run_partition_hourly_volume, cart.PARTITION_HOURLY_VOLUME_SQL),
     "top_partition_keys": (cart.run_top_partition_keys, cart.TOP_PARTITION_KEYS_SQL),
+    "survey_clean": (survey.run_survey_clean, survey.SURVEY_CLEAN_SQL),
+    "recommendation_effectiveness_by_month": (recommendations.run_recommendation_effectiveness_by_month,
+                                              recommendations.RECOMMENDATION_EFFECTIVENESS_BY_MONTH_SQL),
+    "survey_validation_report": (survey.run_survey_validation_report, survey.SURVEY_VALIDATION_REPORT_SQL),
+    "abandonment_by_purchase_frequency": (survey.run_abandonment_by_purchase_frequency,
+                                          survey.ABANDONMENT_BY_PURCHASE_FREQUENCY_SQL),
     "inventory_reorder_transitions": (inventory_reports.run_inventory_reorder_transitions,
                                       inventory_reports.INVENTORY_REORDER_TRANSITIONS_SQL),
     "stock_vs_demand": (inventory_reports.run_stock_vs_demand, inventory_reports.STOCK_VS_DEMAND_SQL),
