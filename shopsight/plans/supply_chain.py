@@ -310,3 +310,41 @@ INVENTORY_QUARANTINE_SQL = f"""SELECT * FROM (
     WHEN transport_cost IS NOT NULL AND ({_COST} IS NULL OR isnan({_COST})) THEN 'bad_cost'
     WHEN last_updated IS NOT NULL AND {S.leading_date('last_updated')} IS NULL THEN 'bad_date'
   END AS problem FROM inventory_raw) WHERE problem IS NOT NULL"""
+
+# ASCII white space as the padded-value check sees it.
+_PAD = r"[ \t\n\x{0B}\f\r]"
+
+
+def _quality_sql(table: str, columns, unreadable: dict, negative: dict | None) -> str:
+    parts = []
+    for c in columns:
+        blank = f"({c} IS NOT NULL AND trim({c}, ' ') = '')"
+        padded = f"({c} IS NOT NULL AND NOT {blank} AND regexp_matches({c}, '^{_PAD}|{_PAD}$'))"
+        bad = f"count(*) FILTER (WHERE {c} IS NOT NULL AND {unreadable[c]})" if c in unreadable else "0"
+        cols = [f"'{c}' AS column_name", "count(*) AS rows",
+                f"count(*) FILTER (WHERE {c} IS NULL) AS nulls",
+                f"count(*) FILTER (WHERE {blank}) AS blanks",
+                f"count(*) FILTER (WHERE {padded}) AS padded",
+                f"CAST({bad} AS BIGINT) AS unreadable"]
+        if negative is not None:
+            neg = f"count(*) FILTER (WHERE {negative[c]})" if c in negative else "0"
+            cols.append(f"CAST({neg} AS BIGINT) AS negative")
+        parts.append("SELECT " + ", ".join(cols) + f" FROM {table}")
+    return "\nUNION ALL\n".join(parts)
+
+
+ORDERS_QUALITY_REPORT_SQL = _quality_sql(
+    "orders_raw", ORDERS_COLUMNS,
+    {"order_qty": f"{S.int32('order_qty')} IS NULL",
+     "delivery_time_days": f"{S.int32('delivery_time_days')} IS NULL",
+     "order_date": f"{S.leading_date('order_date')} IS NULL",
+     "delivery_date": f"{S.leading_date('delivery_date')} IS NULL"}, None)
+
+INVENTORY_QUALITY_REPORT_SQL = _quality_sql(
+    "inventory_raw", INVENTORY_COLUMNS,
+    {"stock_level": f"{S.int32('stock_level')} IS NULL",
+     "reorder_level": f"{S.int32('reorder_level')} IS NULL",
+     "transport_cost": f"({_COST} IS NULL OR isnan({_COST}))",
+     "last_updated": f"{S.leading_date('last_updated')} IS NULL"},
+    {"stock_level": f"coalesce({S.int32('stock_level')} < 0, false)",
+     "transport_cost": f"coalesce({_COST} < 0 AND NOT isnan({_COST}), false)"})

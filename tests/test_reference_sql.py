@@ -61,6 +61,9 @@ PAIRS = {
                               segmentation.CATEGORY_INDEX_LABELS_SQL),
     "partition_hourly_volume": (cart.run_partition_hourly_volume, cart.PARTITION_HOURLY_VOLUME_SQL),
     "top_partition_keys": (cart.run_top_partition_keys, cart.TOP_PARTITION_KEYS_SQL),
+    "orders_quality_report": (supply_chain.run_orders_quality_report, supply_chain.ORDERS_QUALITY_REPORT_SQL),
+    "inventory_quality_report": (supply_chain.run_inventory_quality_report,
+                                 supply_chain.INVENTORY_QUALITY_REPORT_SQL),
     "survey_clean": (survey.run_survey_clean, survey.SURVEY_CLEAN_SQL),
     "recommendation_effectiveness_by_month": (recommendations.run_recommendation_effectiveness_by_month,
                                               recommendations.RECOMMENDATION_EFFECTIVENESS_BY_MONTH_SQL),
