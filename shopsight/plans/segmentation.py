@@ -20,6 +20,7 @@ from shopsight.functions.parsing import to_double
 from shopsight.operators.aggregates import most_common
 from shopsight.operators.kmeans import (Centre, apply_dictionary, assign_nearest, fit_best,
                                         fit_best_many, label_dictionary, refine, weighted_points)
+from shopsight.plans import sql_text as S
 from shopsight.sources.serving import ParquetServingTable, ServingTable
 from shopsight.sources.tables import TableSource
 from shopsight.sources.workspace import run_folder
@@ -204,3 +205,43 @@ counts AS (""" + " UNION ALL ".join(
 SELECT column_name, label, count,
   CAST(row_number() OVER (PARTITION BY column_name ORDER BY count DESC, label) - 1 AS DOUBLE) AS label_index
 FROM counts"""
+
+
+def _assigned_sql(centres) -> str:
+    """Complete rows with their three indices and nearest fixed centre (ties to the lower)."""
+    joins = " ".join(
+        f"JOIN dict d{i} ON d{i}.column_name = '{c}' AND d{i}.label = kept.{c}"
+        for i, c in enumerate(SEGMENT_COLUMNS))
+    idx = ", ".join(f"d{i}.label_index AS {name}" for i, name in enumerate(INDEX_COLUMNS))
+    dists = [" + ".join(["0.0"] + [f"({f} - {float(x)!r}) * ({f} - {float(x)!r})"
+                                   for f, x in zip(INDEX_COLUMNS, c)]) for c in centres]
+    arms = []
+    for j in range(len(centres)):
+        later = " AND ".join([f"_d{j} <= _d{m}" for m in range(len(centres)) if m > j]
+                             + [f"_d{j} < _d{m}" for m in range(j)]) or "true"
+        arms.append(f"WHEN {later} THEN {j}")
+    return f"""WITH dict AS ({CATEGORY_INDEX_LABELS_SQL}),
+kept AS (SELECT * FROM survey_responses WHERE {" AND ".join(f"{c} IS NOT NULL" for c in KEPT_COLUMNS)}),
+ix AS (SELECT kept.*, {idx} FROM kept {joins}),
+dd AS (SELECT *, {", ".join(f"{d} AS _d{j}" for j, d in enumerate(dists))} FROM ix)
+SELECT *, CAST(CASE {" ".join(arms)} END AS INTEGER) AS segment FROM dd"""
+
+
+ASSIGN_SEGMENTS_FIXED_CENTRES_SQL = (
+    f"SELECT response_id, {', '.join(INDEX_COLUMNS)}, segment FROM ({_assigned_sql(DEFAULT_CENTRES)})")
+
+
+def _top_label_sql(col: str, name: str) -> str:
+    return f"""(SELECT segment, {col} AS {name} FROM (
+    SELECT segment, {col}, row_number() OVER (PARTITION BY segment ORDER BY count(*) DESC, {col}) AS r
+    FROM a GROUP BY segment, {col}) WHERE r = 1)"""
+
+
+SEGMENT_PROFILES_SQL = f"""WITH a AS ({_assigned_sql(DEFAULT_CENTRES)})
+SELECT b.segment, CAST(NULL AS VARCHAR) AS segment_name, b.respondents, p.top_purchase_frequency,
+  w.top_browsing_frequency, c.top_cart_completion, b.avg_satisfaction
+FROM (SELECT segment, count(*) AS respondents, avg({S.num('shopping_satisfaction')}) AS avg_satisfaction
+      FROM a GROUP BY segment) b
+JOIN {_top_label_sql('purchase_frequency', 'top_purchase_frequency')} p USING (segment)
+JOIN {_top_label_sql('browsing_frequency', 'top_browsing_frequency')} w USING (segment)
+JOIN {_top_label_sql('cart_completion_frequency', 'top_cart_completion')} c USING (segment)"""

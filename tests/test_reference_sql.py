@@ -64,6 +64,9 @@ PAIRS = {
     "orders_quality_report": (supply_chain.run_orders_quality_report, supply_chain.ORDERS_QUALITY_REPORT_SQL),
     "inventory_quality_report": (supply_chain.run_inventory_quality_report,
                                  supply_chain.INVENTORY_QUALITY_REPORT_SQL),
+    "assign_segments_fixed_centres": (segmentation.run_assign_segments_fixed_centres,
+                                      segmentation.ASSIGN_SEGMENTS_FIXED_CENTRES_SQL),
+    "segment_profiles": (segmentation.run_segment_profiles, segmentation.SEGMENT_PROFILES_SQL),
     "survey_clean": (survey.run_survey_clean, survey.SURVEY_CLEAN_SQL),
     "recommendation_effectiveness_by_month": (recommendations.run_recommendation_effectiveness_by_month,
                                               recommendations.RECOMMENDATION_EFFECTIVENESS_BY_MONTH_SQL),
