@@ -57,7 +57,8 @@ def parse_payload(text: Column) -> Column:
     fields = []
     for name in PAYLOAD_SCHEMA.fieldNames():
         value = raw.getField(name)
-        value = F.regexp_replace(value, _QUOTED_SPECIAL, "$1")
+        # only the rare quoted form needs the pattern; a prefix test skips the rest
+        value = F.when(value.startswith('"'), F.regexp_replace(value, _QUOTED_SPECIAL, "$1")).otherwise(value)
         fields.append(F.when(parsed, value).alias(name))
     return F.struct(*fields, parsed.alias("parsed"))
 
