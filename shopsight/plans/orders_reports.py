@@ -279,7 +279,7 @@ TOP_PRODUCTS_BY_REGION_SQL = _CURATED + """SELECT region, rank, product, quantit
         FROM curated WHERE product IS NOT NULL GROUP BY region, product))
 WHERE rank <= 3"""
 
-ORDER_VERSIONS_SQL = _CURATED +"""SELECT order_id, sum(n) AS rows, count(*) AS versions,
+ORDER_VERSIONS_SQL = _CURATED + """SELECT order_id, CAST(sum(n) AS BIGINT) AS rows, count(*) AS versions,
   coalesce(list_sort(list_distinct(list(status) FILTER (WHERE status IS NOT NULL))), []) AS statuses
 FROM (SELECT order_id, warehouse, region, product, order_qty, order_date, delivery_date,
              delivery_time_days, status, delivery_status, count(*) AS n FROM curated GROUP BY ALL)

@@ -96,3 +96,23 @@ def test_matches_reference_sql(spark, data_root, name, tables):
     columns, expected = duckdb_rows(sql, folder)
     assert list(result.columns) == list(columns)
     assert_same_bag(result, expected)
+
+
+DUCKDB_TYPES = {"BIGINT": "bigint", "INTEGER": "int", "DOUBLE": "double", "VARCHAR": "string",
+                "DATE": "date", "TIMESTAMP WITH TIME ZONE": "timestamp", "BOOLEAN": "boolean",
+                "VARCHAR[]": "array<string>"}
+
+
+@pytest.mark.parametrize("name", sorted(PAIRS))
+def test_reference_sql_types_match(spark, sf0001, name):
+    import os
+
+    import duckdb
+
+    job, sql = PAIRS[name]
+    con = duckdb.connect()
+    for t in ("orders_raw", "inventory_raw", "survey_responses", "cart_messages"):
+        con.execute(f"CREATE VIEW {t} AS SELECT * FROM read_parquet('{os.path.join(sf0001, t + '.parquet')}')")
+    rel = con.sql(sql)
+    spark_types = [f.dataType.simpleString() for f in job(spark, sf0001).schema.fields]
+    assert [DUCKDB_TYPES.get(str(t), str(t)) for t in rel.types] == spark_types
