@@ -65,9 +65,9 @@ def apply_dictionary(df: DataFrame, dictionary: DataFrame, columns: dict[str, st
     as a map literal (no join, no shuffle); a dictionary above
     ``MAX_INLINE_LABELS`` entries is joined instead.
     """
-    size = dictionary.count()
-    if size <= MAX_INLINE_LABELS:
-        entries = dictionary.select("column_name", "label", "label_index").collect()
+    entries = (dictionary.select("column_name", "label", "label_index")
+               .limit(MAX_INLINE_LABELS + 1).collect())
+    if len(entries) <= MAX_INLINE_LABELS:
         out = df
         for source, target in columns.items():
             pairs = [x for e in entries if e["column_name"] == source

@@ -174,3 +174,12 @@ def test_label_dictionary_unseen_label_is_null(spark):
     probe = spark.createDataFrame([("a",), ("q",)], "x string")
     out = kmeans.apply_dictionary(probe, d, {"x": "i"}).collect()
     assert [r["i"] for r in out] == [2.0, None]
+
+
+def test_large_dictionary_is_joined_with_the_same_result(spark, monkeypatch):
+    df = spark.createDataFrame([("z",), ("z",), ("b",), ("a",), ("B",), (None,)], "x string")
+    d = kmeans.label_dictionary(df, ["x"])
+    inline = sorted(kmeans.apply_dictionary(df, d, {"x": "i"}).collect(), key=repr)
+    monkeypatch.setattr(kmeans, "MAX_INLINE_LABELS", 1)
+    joined = sorted(kmeans.apply_dictionary(df, d, {"x": "i"}).collect(), key=repr)
+    assert inline == joined
