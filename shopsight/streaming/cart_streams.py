@@ -22,9 +22,10 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from shopsight.functions.events import EVENT_FIELDS, abandonment_reason, with_payload
-from shopsight.operators.kmeans import Centre, assign_nearest
+from shopsight.operators.kmeans import Centre, apply_dictionary, assign_nearest
 from shopsight.plans.cart import survey_to_events
-from shopsight.plans.segmentation import complete_rows, fitted_dictionary, SEGMENT_COLUMNS
+from shopsight.plans.segmentation import (INDEX_COLUMNS, SEGMENT_COLUMNS, complete_rows,
+                                          fitted_dictionary)
 from shopsight.sources.broker import events_as_messages, read_message_files
 from shopsight.sources.serving import ParquetServingTable, ServingTable
 from shopsight.sources.tables import TableSource
@@ -189,23 +190,21 @@ def run_abandonment_trend_watermarked_stream(spark: SparkSession, source_dir: st
 
 # ---------------------------------------------------------------- segments of live events
 
-def segment_reason_result(messages: DataFrame, dictionary_rows: list, centres: Sequence[Centre]) -> DataFrame:
+def segment_reason_result(messages: DataFrame, dictionary: DataFrame, centres: Sequence[Centre]) -> DataFrame:
     """Reason counts per shopper segment of each live event.
 
-    The label dictionary (fitted once from the survey batch) is inlined as
-    map literals, so scoring an event is a map lookup plus a nearest-centre
-    expression - no join against the stream.
+    The label dictionary is fitted once from the survey batch.  A dictionary
+    of bounded size is inlined as map literals, so scoring an event is a map
+    lookup plus a nearest-centre expression with no join against the stream;
+    a larger one becomes a stream-static join.  An event whose answers are
+    missing or unknown to the dictionary gets a NULL segment.
     """
-    events = with_payload(messages)
-    feats = []
-    for survey_col, event_col in zip(SEGMENT_COLUMNS, ("purchase_frequency", "browsing_frequency",
-                                                       "cart_completion")):
-        pairs = [x for r in dictionary_rows if r["column_name"] == survey_col
-                 for x in (F.lit(r["label"]), F.lit(float(r["label_index"])))]
-        mapping = F.create_map(*pairs) if pairs else F.create_map().cast("map<string,double>")
-        feats.append(F.try_element_at(mapping, F.col(event_col)))
-    segment = assign_nearest(feats, centres).alias("segment")
-    return events.select(segment, "abandonment_reason").groupBy("segment", "abandonment_reason").count()
+    events = (with_payload(messages).select("purchase_frequency", "browsing_frequency",
+                                            "cart_completion", "abandonment_reason")
+              .withColumnRenamed("cart_completion", "cart_completion_frequency"))
+    scored = apply_dictionary(events, dictionary, dict(zip(SEGMENT_COLUMNS, INDEX_COLUMNS)))
+    segment = assign_nearest([F.col(c) for c in INDEX_COLUMNS], centres).alias("segment")
+    return scored.select(segment, "abandonment_reason").groupBy("segment", "abandonment_reason").count()
 
 
 def run_segment_reason_counts_stream(spark: SparkSession, source_dir: str,
@@ -214,7 +213,8 @@ def run_segment_reason_counts_stream(spark: SparkSession, source_dir: str,
 
     root = run_folder(spark, "segment_reason_counts_stream")
     src = TableSource(spark, source_dir)
-    dictionary = fitted_dictionary(complete_rows(src.survey())).collect()
+    # fitted once; checkpointed so the stream never rescans the survey
+    dictionary = fitted_dictionary(complete_rows(src.survey())).checkpoint(eager=True)
     serving = ParquetServingTable(os.path.join(root, "serving", "segment_reasons"))
     messages = read_message_files(spark, src.path("cart_messages"), 1)
     result = segment_reason_result(messages, dictionary, centres or DEFAULT_CENTRES)

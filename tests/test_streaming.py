@@ -200,3 +200,35 @@ def test_inventory_upsert_with_many_buckets_touches_few(spark, folder, scratch):
     versions = sorted(os.listdir(state))
     assert len(versions) == 6
     assert len(os.listdir(os.path.join(state, versions[-1]))) < 997
+
+
+@pytest.mark.parametrize("inline", [True, False])
+def test_segment_reason_counts_stream(spark, folder, monkeypatch, inline):
+    from collections import Counter
+
+    import brute
+    import numpy as np
+    from shopsight.operators import kmeans
+    from shopsight.plans import segmentation as sg
+
+    if not inline:
+        monkeypatch.setattr(kmeans, "MAX_INLINE_LABELS", 1)
+    kept = [r for r in brute.read_rows(folder, "survey_responses")
+            if all(r[c] is not None for c in sg.KEPT_COLUMNS)]
+    index = {}
+    for c in sg.SEGMENT_COLUMNS:
+        counts = Counter(r[c] for r in kept)
+        order = sorted(counts, key=lambda label: (-counts[label], label.encode("utf-8")))
+        index[c] = {label: float(i) for i, label in enumerate(order)}
+    centres = np.array(sg.DEFAULT_CENTRES)
+    want = Counter()
+    for m in brute.read_rows(folder, "cart_messages"):
+        f, _ = brute.parse_body(m["body"])
+        values = [f.get("purchase_frequency"), f.get("browsing_frequency"), f.get("cart_completion")]
+        idx = [index[c].get(v) if v is not None else None for c, v in zip(sg.SEGMENT_COLUMNS, values)]
+        seg = None
+        if None not in idx:
+            seg = int(((np.array(idx)[None, :] - centres) ** 2).sum(1).argmin())
+        want[(seg, f.get("abandonment_reason"))] += 1
+    got = cart_streams.run_segment_reason_counts_stream(spark, folder)
+    assert_same_bag(got, [(s, r, n) for (s, r), n in want.items()])
