@@ -34,6 +34,8 @@ from shopsight.streaming.runner import run_to_end, start_snapshot_query
 
 LANDED_COLUMNS = ("seq", "partition", "partition_key", "enqueued_time") + EVENT_FIELDS + (
     "sent_at", "parsed")
+# Files per micro-batch when a catch-up run works through a landed backlog.
+CATCH_UP_FILES_PER_BATCH = 100
 
 
 def reason_count_result(messages: DataFrame) -> DataFrame:
@@ -51,7 +53,9 @@ def start_cart_abandonment_stream(messages: DataFrame, serving: Sequence[Serving
     With ``mirror`` a second, independent query feeds further tables from
     the same result with its own checkpoint, so either sink can be restarted
     or rebuilt without touching the other.  Counts are kept in the state
-    store, one entry per distinct reason.
+    store, one entry per distinct reason.  A query keeps the number of state
+    partitions it first started with (``spark.sql.shuffle.partitions`` at
+    that moment); with few distinct reasons, start it with a small number.
     """
     result = reason_count_result(messages)
     queries = [start_snapshot_query(result, serving, checkpoint, available_now=available_now)]
@@ -68,7 +72,8 @@ def run_cart_abandonment_stream(spark: SparkSession, source_dir: str) -> DataFra
     root = run_folder(spark, "cart_abandonment_stream")
     serving = ParquetServingTable(os.path.join(root, "serving", "cart_abandonment"))
     mirror = ParquetServingTable(os.path.join(root, "serving", "cart_abandonment_mirror"))
-    messages = read_message_files(spark, TableSource(spark, source_dir).path("cart_messages"), 1)
+    messages = read_message_files(spark, TableSource(spark, source_dir).path("cart_messages"),
+                                  CATCH_UP_FILES_PER_BATCH)
     run_to_end(start_cart_abandonment_stream(
         messages, [serving], os.path.join(root, "checkpoints", "counts"), [mirror],
         os.path.join(root, "checkpoints", "mirror"), available_now=True))
@@ -99,7 +104,8 @@ def start_cart_events_landing(messages: DataFrame, events_path: str, checkpoint:
 def run_cart_events_landing(spark: SparkSession, source_dir: str) -> DataFrame:
     root = run_folder(spark, "cart_events_landing")
     path = os.path.join(root, "events")
-    messages = read_message_files(spark, TableSource(spark, source_dir).path("cart_messages"), 1)
+    messages = read_message_files(spark, TableSource(spark, source_dir).path("cart_messages"),
+                                  CATCH_UP_FILES_PER_BATCH)
     run_to_end([start_cart_events_landing(messages, path, os.path.join(root, "checkpoints", "landing"),
                                           available_now=True)])
     return spark.read.parquet(path)
@@ -145,7 +151,8 @@ def start_cart_abandonment_dedup(messages: DataFrame, serving: Sequence[ServingT
 def run_cart_abandonment_dedup(spark: SparkSession, source_dir: str) -> DataFrame:
     root = run_folder(spark, "cart_abandonment_dedup")
     serving = ParquetServingTable(os.path.join(root, "serving", "cart_abandonment_dedup"))
-    messages = read_message_files(spark, TableSource(spark, source_dir).path("cart_messages"), 1)
+    messages = read_message_files(spark, TableSource(spark, source_dir).path("cart_messages"),
+                                  CATCH_UP_FILES_PER_BATCH)
     run_to_end([start_cart_abandonment_dedup(messages, [serving],
                                              os.path.join(root, "checkpoints", "dedup"),
                                              available_now=True)])
@@ -181,7 +188,8 @@ def start_abandonment_trend_watermarked(messages: DataFrame, path: str, checkpoi
 def run_abandonment_trend_watermarked_stream(spark: SparkSession, source_dir: str) -> DataFrame:
     root = run_folder(spark, "abandonment_trend_watermarked")
     path = os.path.join(root, "trend")
-    messages = read_message_files(spark, TableSource(spark, source_dir).path("cart_messages"), 1)
+    messages = read_message_files(spark, TableSource(spark, source_dir).path("cart_messages"),
+                                  CATCH_UP_FILES_PER_BATCH)
     run_to_end([start_abandonment_trend_watermarked(messages, path,
                                                     os.path.join(root, "checkpoints", "trend"),
                                                     available_now=True)])
@@ -216,7 +224,7 @@ def run_segment_reason_counts_stream(spark: SparkSession, source_dir: str,
     # fitted once; checkpointed so the stream never rescans the survey
     dictionary = fitted_dictionary(complete_rows(src.survey())).checkpoint(eager=True)
     serving = ParquetServingTable(os.path.join(root, "serving", "segment_reasons"))
-    messages = read_message_files(spark, src.path("cart_messages"), 1)
+    messages = read_message_files(spark, src.path("cart_messages"), CATCH_UP_FILES_PER_BATCH)
     result = segment_reason_result(messages, dictionary, centres or DEFAULT_CENTRES)
     run_to_end([start_snapshot_query(result, [serving], os.path.join(root, "checkpoints", "segments"),
                                      available_now=True)])

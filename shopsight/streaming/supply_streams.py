@@ -16,6 +16,9 @@ from shopsight.sources.tables import INVENTORY_RAW_SCHEMA, ORDERS_RAW_SCHEMA, Ta
 from shopsight.sources.workspace import run_folder
 from shopsight.streaming.runner import run_to_end
 
+# Files per micro-batch when a catch-up run works through a landed backlog.
+CATCH_UP_FILES_PER_BATCH = 100
+
 
 def read_raw_stream(spark: SparkSession, path: str, schema, fmt: str = "parquet",
                     files_per_batch: int | None = None) -> DataFrame:
@@ -48,7 +51,7 @@ def run_orders_stream_curate(spark: SparkSession, source_dir: str) -> DataFrame:
     root = run_folder(spark, "orders_stream_curate")
     path = os.path.join(root, "curated", "orders")
     raw = read_raw_stream(spark, TableSource(spark, source_dir).path("orders_raw"), ORDERS_RAW_SCHEMA,
-                          files_per_batch=1)
+                          files_per_batch=CATCH_UP_FILES_PER_BATCH)
     run_to_end([start_orders_stream_curate(raw, path, os.path.join(root, "checkpoints", "orders"),
                                            available_now=True)])
     return spark.read.parquet(path)
@@ -163,7 +166,7 @@ def run_inventory_stream_upsert(spark: SparkSession, source_dir: str) -> DataFra
     root = run_folder(spark, "inventory_stream_upsert")
     state = os.path.join(root, "current", "inventory")
     raw = read_raw_stream(spark, TableSource(spark, source_dir).path("inventory_raw"),
-                          INVENTORY_RAW_SCHEMA, files_per_batch=1)
+                          INVENTORY_RAW_SCHEMA, files_per_batch=CATCH_UP_FILES_PER_BATCH)
     run_to_end([start_inventory_stream_upsert(raw, state, os.path.join(root, "checkpoints", "upsert"),
                                               available_now=True)])
     return read_current_inventory(spark, state)
