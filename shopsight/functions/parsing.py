@@ -124,8 +124,3 @@ def iso_utc_timestamp(c: Column | str) -> Column:
     has_offset = c.rlike(r"(Z|z|[+-]\d{2}:?\d{2})$")
     text = F.when(has_offset, F.regexp_replace(c, "z$", "Z")).otherwise(F.concat(c, F.lit("Z")))
     return F.when(c.rlike(ISO_INSTANT_PATTERN), _utc_instant(text))
-
-
-def digits_text(c: Column | str) -> Column:
-    """The plain decimal text of an integer column (``-3``, ``4``)."""
-    return _col(c).cast("string")
