@@ -246,6 +246,60 @@ def _fixed_point(points: DataFrame, columns: Sequence[str], centres: Sequence[Ce
     return fit
 
 
+def _fixed_point_fitter(columns: Sequence[str], starts: dict[int, list[Centre]], max_rounds: int):
+    """The rounds of :func:`_fixed_point` for one group, in numpy (a closure, shipped by value)."""
+    cols = list(columns)
+
+    def run(pdf):
+        import numpy as np
+        import pandas as pd
+
+        g = int(pdf["_g"].iloc[0])
+        x = pdf[cols].to_numpy(dtype=float)
+        w = pdf["weight"].to_numpy(dtype=float)
+        current = sorted(tuple(float(v) for v in c) for c in starts[g])
+        k = len(current)
+        result = (current, [0] * k, 0.0, 0)
+        rounds = 0
+        for _ in range(max_rounds):
+            c = np.array(current)
+            d = ((x[:, None, :] - c[None]) ** 2).sum(-1)
+            a = d.argmin(1)
+            sizes = np.bincount(a, weights=w, minlength=k)
+            if (sizes == 0).any():
+                keep = [current[j] for j in range(k) if sizes[j] > 0]
+                while len(keep) < k:
+                    far = ((x[:, None, :] - np.array(keep)[None]) ** 2).sum(-1).min(1)
+                    best = max(range(len(x)), key=lambda i: (far[i], *(-x[i])))
+                    keep.append(tuple(float(v) for v in x[best]))
+                current = sorted(keep)
+                continue
+            rounds += 1
+            result = (current, [int(round(s)) for s in sizes], float((d.min(1) * w).sum()), rounds)
+            sums = np.stack([np.bincount(a, weights=w * x[:, j], minlength=k) for j in range(x.shape[1])], 1)
+            updated = sorted(tuple(float(v) for v in row) for row in sums / sizes[:, None])
+            if updated == current:
+                break
+            current = updated
+        centres, sizes, cost, rounds = result
+        return pd.DataFrame({"_g": [g], "centres": [[list(c) for c in centres]], "sizes": [sizes],
+                             "cost": [cost], "rounds": [rounds]})
+
+    return run
+
+
+def fixed_points_in_tasks(points: DataFrame, columns: Sequence[str], starts: dict[int, list[Centre]],
+                          max_rounds: int = 100) -> dict[int, Fit]:
+    """:func:`_fixed_point` for several starting sets at once, each group inside one task."""
+    groups = sorted(starts)
+    expanded = points.select(F.explode(F.array(*[F.lit(g) for g in groups])).alias("_g"), *columns, "weight")
+    schema = "_g int, centres array<array<double>>, sizes array<bigint>, cost double, rounds int"
+    rows = (expanded.groupBy("_g")
+                    .applyInPandas(_fixed_point_fitter(columns, starts, max_rounds), schema).collect())
+    return {r["_g"]: Fit([tuple(c) for c in r["centres"]], list(r["sizes"]), r["cost"], r["rounds"])
+            for r in rows}
+
+
 def _uniform(columns: Sequence[str], trial: Column, salt: int) -> Column:
     """A deterministic number in (0, 1] per (point, trial, salt)."""
     h = F.xxhash64(*[F.col(c) for c in columns], trial, F.lit(salt))
@@ -439,15 +493,18 @@ def fit_best_many(points: DataFrame, columns: Sequence[str], ks: Sequence[int],
             out[k] = _small_fit(points, columns)
     if big:
         trials = [k for k in big for _ in range(restarts)]
-        if distinct <= MAX_POINTS_PER_TASK:
-            fits = kmeans_trials_in_tasks(points, columns, trials, seed)
-        else:
-            fits = batched_kmeans(points, columns, trials, seed)
+        in_tasks = distinct <= MAX_POINTS_PER_TASK
+        fits = (kmeans_trials_in_tasks(points, columns, trials, seed) if in_tasks
+                else batched_kmeans(points, columns, trials, seed))
+        starts = {}
         for k in big:
             group = [f for kk, f in zip(trials, fits) if kk == k]
             full = [f for f in group if 0 not in f.sizes] or group
-            best = min(full, key=lambda f: f.cost)
-            out[k] = _fixed_point(points, columns, best.centres)
+            starts[k] = min(full, key=lambda f: f.cost).centres
+        if in_tasks:
+            out.update(fixed_points_in_tasks(points, columns, starts))
+        else:
+            out.update({k: _fixed_point(points, columns, c) for k, c in starts.items()})
     return out
 
 

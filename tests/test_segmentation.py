@@ -183,3 +183,15 @@ def test_large_dictionary_is_joined_with_the_same_result(spark, monkeypatch):
     monkeypatch.setattr(kmeans, "MAX_INLINE_LABELS", 1)
     joined = sorted(kmeans.apply_dictionary(df, d, {"x": "i"}).collect(), key=repr)
     assert inline == joined
+
+
+def test_fixed_point_in_tasks_matches_spark_rounds(spark, sf0001):
+    survey = spark.read.parquet(os.path.join(sf0001, "survey_responses.parquet"))
+    points = kmeans.weighted_points(sg.indexed_rows(survey), sg.INDEX_COLUMNS)
+    # a deliberately poor start with a centre far from every point, so re-seeding is exercised
+    start = [(0.0, 0.0, 0.0), (0.1, 0.0, 0.0), (50.0, 50.0, 50.0)]
+    spark_fit = kmeans._fixed_point(points, sg.INDEX_COLUMNS, start)
+    task_fit = kmeans.fixed_points_in_tasks(points, sg.INDEX_COLUMNS, {3: start})[3]
+    assert task_fit.sizes == spark_fit.sizes
+    assert np.allclose(task_fit.centres, spark_fit.centres)
+    assert abs(task_fit.cost - spark_fit.cost) <= 1e-9 * max(1.0, spark_fit.cost)
