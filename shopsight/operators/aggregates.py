@@ -21,14 +21,14 @@ def count_by(df: DataFrame, keys: Sequence[str], name: str = "count") -> DataFra
 def with_share(counts: DataFrame, count_col: str, within: Sequence[str], name: str = "share") -> DataFrame:
     """Adds ``count / sum(count)`` over the rows sharing ``within``.
 
-    With an empty ``within`` the denominator is the grand total, computed as
-    one global aggregate and attached as a literal.
+    With an empty ``within`` the denominator is the grand total, one global
+    aggregate evaluated as a scalar subquery of the same plan.
     """
     if within:
         w = Window.partitionBy(*within)
         return counts.withColumn(name, F.col(count_col) / F.sum(count_col).over(w))
-    total = counts.agg(F.sum(count_col)).first()[0]
-    return counts.withColumn(name, F.col(count_col) / F.lit(total).cast("double"))
+    total = counts.select(F.sum(count_col).cast("double")).scalar()
+    return counts.withColumn(name, F.col(count_col) / total)
 
 
 def top_n(counts: DataFrame, n: int, order: Sequence[Column], rank_name: str = "rank") -> DataFrame:

@@ -86,11 +86,11 @@ def late_arrival_report(messages: DataFrame, threshold_seconds: int = 3600) -> D
 def top_partition_keys(messages: DataFrame, n: int = 10) -> DataFrame:
     """The ``n`` senders with the most messages, and their share of all messages."""
     counts = messages.groupBy("partition_key").agg(F.count(F.lit(1)).alias("count"))
-    total = counts.agg(F.sum("count")).first()[0] or 0
+    # all messages, NULL keys included, as a scalar subquery of the same plan
+    total = counts.select(F.sum("count").cast("double")).scalar()
     ranked = top_n(counts.where(F.col("partition_key").isNotNull()), n,
                    [F.col("count").desc(), F.col("partition_key").asc()])
-    return ranked.select("rank", "partition_key", "count",
-                         (F.col("count") / F.lit(float(total) if total else None)).alias("share"))
+    return ranked.select("rank", "partition_key", "count", (F.col("count") / total).alias("share"))
 
 
 def distinct_senders_per_day_approx(messages: DataFrame, rsd: float = 0.01) -> DataFrame:

@@ -126,9 +126,9 @@ def stock_vs_demand(orders_raw: DataFrame, inventory_raw: DataFrame, as_of=None)
     stock / (demand / 30), NULL without demand.
     """
     orders = curate_orders(orders_raw).where(F.col("product").isNotNull())
-    if as_of is None:
-        as_of = orders.agg(F.max("order_date")).first()[0]
-    as_of_col = F.lit(as_of).cast("date")
+    # the default cut-off stays inside the plan as a scalar subquery
+    as_of_col = (orders.select(F.max("order_date")).scalar() if as_of is None
+                 else F.lit(as_of).cast("date"))
     demand = (orders.where(F.col("order_date").between(F.date_sub(as_of_col, 29), as_of_col))
                     .groupBy("warehouse", "product")
                     .agg(F.sum(F.col("order_qty").cast("long")).alias("demand")))
