@@ -57,23 +57,25 @@ class Model:
     """Piece probabilities by language; ``table[piece]`` has one for each of ``languages``."""
 
     def __init__(self, languages: list[str], table: dict[str, tuple[float, ...]], unknown: tuple[float, ...]):
-        self.languages, self.table, self.unknown = languages, table, unknown
+        self.languages, self.unknown = languages, unknown
+        # beginnings of pieces are marked by an empty entry, so a search ends where no piece goes on
+        self.table = {piece[:i]: () for piece in table for i in range(1, len(piece))} | table
         self.longest = max(map(len, table), default=1)
         self.word = lru_cache(CACHED_WORDS)(self._word)
 
     def forward(self, word: str) -> list[list[float]]:
         """For each length, every language's probability of the word's beginning of that length."""
-        one, get = range(len(self.languages)), self.table.get
-        sums = [[1.0] * len(self.languages)]
-        for end in range(1, len(word) + 1):
-            total = [0.0] * len(self.languages)
-            for start in range(max(0, end - self.longest), end):
-                piece = get(word[start:end]) or (self.unknown if start == end - 1 else None)
+        get, size = self.table.get, len(word)
+        sums = [[1.0] * len(self.languages)] + [[0.0] * len(self.languages)] * size
+        for start in range(size):
+            before = sums[start]
+            for end in range(start + 1, size + 1):
+                found = get(word[start:end])
+                piece = found or (self.unknown if end == start + 1 else None)
                 if piece:
-                    before = sums[start]
-                    for i in one:
-                        total[i] += before[i] * piece[i]
-            sums.append(total)
+                    sums[end] = [total + b * p for total, b, p in zip(sums[end], before, piece)]
+                if found is None:
+                    break
         return sums
 
     def _word(self, word: str) -> tuple[float, ...]:
@@ -117,8 +119,8 @@ def train(texts: DataFrame, pieces: set[str], most: int = TRAINING_TEXTS, rounds
     texts = texts.where("lang is not null and text is not null").select("text", "lang")
     sizes = {r["lang"]: r["count"] for r in texts.groupBy("lang").count().collect()}
     languages = sorted(sizes)
-    shares = spark.createDataFrame([(x, min(1.0, most / n)) for x, n in sizes.items()], "lang string, share double")
-    chosen = texts.join(shares, "lang").where("pmod(xxhash64(text), 1000000) < share * 1000000")
+    share = F.create_map(*(F.lit(x) for lang, n in sizes.items() for x in (lang, min(1.0, most / n)))) if sizes else None
+    chosen = texts.where(F.expr("pmod(xxhash64(text), 1000000)") < share[F.col("lang")] * 1000000) if sizes else texts
 
     def count(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         for batch in batches:
