@@ -26,18 +26,14 @@ from shopsight.functions.parsing import iso_utc_timestamp
 EVENT_FIELDS = ("purchase_frequency", "browsing_frequency", "cart_completion",
                 "abandonment_reason", "satisfaction")
 SENT_AT_FIELD = "sent_at"
-_CORRUPT = "_malformed"
 
 # Declared payload schema: the five answers plus the optional send time.
 PAYLOAD_SCHEMA = T.StructType(
     [T.StructField(f, T.StringType()) for f in EVENT_FIELDS + (SENT_AT_FIELD,)])
 
-_PARSE_SCHEMA = T.StructType(PAYLOAD_SCHEMA.fields + [T.StructField(_CORRUPT, T.StringType())])
-_PARSE_OPTIONS = {"mode": "PERMISSIVE", "columnNameOfCorruptRecord": _CORRUPT,
-                  "allowNonNumericNumbers": "true"}
-# Spark's reader returns a bare NaN/Infinity token as the quoted text; the
-# token's own text is what a string field should hold.
-_QUOTED_SPECIAL = r'^"([+-]?(NaN|Infinity|INF))"$'
+_PARSE_OPTIONS = {"allowNonNumericNumbers": "true", "allowSingleQuotes": "false"}
+# What a JSON number may look like, bare NaN and infinities included.
+_NUMBER = r"[-+]?(?:[0-9][0-9.eE+-]*|NaN|Infinity|INF)"
 
 
 def decode_body(body: Column | str = "body") -> Column:
@@ -52,13 +48,16 @@ def parse_payload(text: Column) -> Column:
     ``parsed`` is true only when the text is one JSON object.  When it is not,
     every field is NULL.
     """
-    raw = F.from_json(text, _PARSE_SCHEMA, _PARSE_OPTIONS)
-    parsed = raw.isNotNull() & raw.getField(_CORRUPT).isNull()
+    # inside brackets, anything but a single object gives no element, a NULL one or several
+    bodies = F.from_json(F.concat(F.lit("["), text, F.lit("]")), T.ArrayType(PAYLOAD_SCHEMA), _PARSE_OPTIONS)
+    raw = F.get(bodies, F.lit(0))
+    parsed = F.coalesce((F.size(bodies) == 1) & raw.isNotNull(), F.lit(False))
     fields = []
     for name in PAYLOAD_SCHEMA.fieldNames():
         value = raw.getField(name)
-        # only the rare quoted form needs the pattern; a prefix test skips the rest
-        value = F.when(value.startswith('"'), F.regexp_replace(value, _QUOTED_SPECIAL, "$1")).otherwise(value)
+        # the reader rewrites numbers (4.50 becomes 4.5), so their own text is taken from the message
+        token = F.regexp_extract(text, rf'(?<!\\)"{name}"\s*:\s*({_NUMBER})\s*[,}}]', 1)
+        value = F.when(value.rlike(f'^"?{_NUMBER}"?$') & (token != ""), token).otherwise(value)
         fields.append(F.when(parsed, value).alias(name))
     return F.struct(*fields, parsed.alias("parsed"))
 

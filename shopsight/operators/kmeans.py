@@ -33,8 +33,6 @@ from pyspark.sql import functions as F
 
 Centre = tuple[float, ...]
 
-# Above this many labels the dictionary is joined instead of inlined as a map.
-MAX_INLINE_LABELS = 50_000
 # Distinct points up to which k-means rounds run inside tasks (numpy) rather
 # than as one Spark job per round; 200k 3-d points are a few MB per task.
 MAX_POINTS_PER_TASK = 200_000
@@ -60,21 +58,8 @@ def label_dictionary(df: DataFrame, columns: Sequence[str]) -> DataFrame:
 def apply_dictionary(df: DataFrame, dictionary: DataFrame, columns: dict[str, str]) -> DataFrame:
     """Adds an index column per ``{input column: output column}``.
 
-    Labels missing from the dictionary get NULL.  The fitted dictionary has
-    one entry per distinct label, so it is normally collected once and inlined
-    as a map literal (no join, no shuffle); a dictionary above
-    ``MAX_INLINE_LABELS`` entries is joined instead.
+    Labels missing from the dictionary get NULL.
     """
-    entries = (dictionary.select("column_name", "label", "label_index")
-               .limit(MAX_INLINE_LABELS + 1).collect())
-    if len(entries) <= MAX_INLINE_LABELS:
-        out = df
-        for source, target in columns.items():
-            pairs = [x for e in entries if e["column_name"] == source
-                     for x in (F.lit(e["label"]), F.lit(float(e["label_index"])))]
-            mapping = F.create_map(*pairs) if pairs else F.create_map().cast("map<string,double>")
-            out = out.withColumn(target, F.try_element_at(mapping, F.col(source).cast("string")))
-        return out
     out = df
     for source, target in columns.items():
         d = (dictionary.where(F.col("column_name") == source)

@@ -20,9 +20,10 @@ def latest_per_key(df: DataFrame, key: str, time_col: str) -> DataFrame:
     a key holding a large share of all rows is spread over many join
     partitions instead of landing in one task.
     """
-    rows = df.where(F.col(time_col).isNotNull()).distinct()
+    rows = df.where(F.col(time_col).isNotNull())
     newest = rows.groupBy(key).agg(F.max(time_col).alias(time_col))
-    return rows.join(newest, on=[key, time_col], how="left_semi")
+    # only the few newest rows are searched for repeats
+    return rows.join(newest, on=[key, time_col], how="left_semi").distinct()
 
 
 def _lag_in_partition(key: str, value: str, name: str):

@@ -40,7 +40,7 @@ def inventory_reorder_alerts(current: DataFrame) -> DataFrame:
     return (current.where(F.col("reorder_flag") == "Yes")
                    .select("inventory_id", "warehouse", "product", "supplier", "stock_level",
                            "reorder_level",
-                           (F.col("reorder_level") - F.col("stock_level")).alias("shortfall"),
+                           F.try_subtract("reorder_level", "stock_level").alias("shortfall"),
                            "snapshot_time"))
 
 
@@ -79,7 +79,7 @@ def stock_change_history(raw: DataFrame) -> DataFrame:
     hist = previous_in_order(_history(raw), "inventory_id", _HISTORY_ORDER, "stock_level",
                              "previous_stock")
     return hist.select("inventory_id", "snapshot_time", "stock_level", "previous_stock",
-                       (F.col("stock_level") - F.col("previous_stock")).alias("change"))
+                       F.try_subtract("stock_level", "previous_stock").alias("change"))
 
 
 def inventory_reorder_transitions(raw: DataFrame) -> DataFrame:
@@ -125,11 +125,12 @@ def stock_vs_demand(orders_raw: DataFrame, inventory_raw: DataFrame, as_of=None)
     ``as_of`` defaults to the latest curated order date.  ``days_of_cover`` is
     stock / (demand / 30), NULL without demand.
     """
-    orders = curate_orders(orders_raw).where(F.col("product").isNotNull())
+    orders = curate_orders(orders_raw)
     # the default cut-off stays inside the plan as a scalar subquery
     as_of_col = (orders.select(F.max("order_date")).scalar() if as_of is None
                  else F.lit(as_of).cast("date"))
-    demand = (orders.where(F.col("order_date").between(F.date_sub(as_of_col, 29), as_of_col))
+    demand = (orders.where(F.col("order_date").between(F.date_sub(as_of_col, 29), as_of_col)
+                           & F.col("product").isNotNull())
                     .groupBy("warehouse", "product")
                     .agg(F.sum(F.col("order_qty").cast("long")).alias("demand")))
     stock = (inventory_current(inventory_raw).where(F.col("product").isNotNull())
@@ -236,10 +237,11 @@ SELECT inventory_id, snapshot_time, stock_level, reorder_level,
   CASE WHEN reorder_flag = 'Yes' THEN 'needs_reorder' ELSE 'recovered' END AS transition
 FROM l WHERE prev IS NOT NULL AND prev <> reorder_flag"""
 
-STOCK_VS_DEMAND_SQL = f"""WITH o AS (SELECT * FROM ({CURATED_ORDERS_SQL}) WHERE product IS NOT NULL),
+STOCK_VS_DEMAND_SQL = f"""WITH o AS (SELECT * FROM ({CURATED_ORDERS_SQL})),
 a AS (SELECT max(order_date) AS as_of FROM o),
 d AS (SELECT warehouse, product, CAST(sum(order_qty) AS BIGINT) AS demand FROM o, a
-      WHERE order_date BETWEEN a.as_of - INTERVAL 29 DAY AND a.as_of GROUP BY warehouse, product),
+      WHERE order_date BETWEEN a.as_of - INTERVAL 29 DAY AND a.as_of
+        AND product IS NOT NULL GROUP BY warehouse, product),
 s AS (SELECT warehouse, product, CAST(sum(stock_level) AS BIGINT) AS stock
       FROM ({INVENTORY_CURRENT_SQL}) WHERE product IS NOT NULL GROUP BY warehouse, product)
 SELECT coalesce(s.warehouse, d.warehouse) AS warehouse, coalesce(s.product, d.product) AS product,

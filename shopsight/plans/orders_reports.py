@@ -53,7 +53,7 @@ def date_anomaly_report(curated: DataFrame) -> DataFrame:
     false = F.lit(False)
     before = F.coalesce(F.col("delivery_date") < F.col("order_date"), false)
     mismatch = F.coalesce(
-        F.abs(F.datediff("delivery_date", "order_date") - F.col("delivery_time_days")) > 1, false)
+        F.abs(F.datediff("delivery_date", "order_date").cast("long") - F.col("delivery_time_days")) > 1, false)
     conflict = (F.coalesce((F.col("status") == "DELAYED") & (F.col("delivery_status") == "On-Time"), false)
                 | (F.coalesce(F.col("status") == "DELIVERED", false) & F.col("delivery_date").isNull()))
     return (curated.select("order_id", "warehouse", "order_date", "delivery_date",

@@ -51,6 +51,14 @@ def merge_orders(curated: DataFrame, new_raw: DataFrame) -> DataFrame:
     return kept.unionByName(arrivals)
 
 
+def newest_orders(spark: SparkSession, curated_root: str) -> str:
+    """The folder of the merge that was committed last, or the curated orders if there was none."""
+    pattern = spark.sparkContext._jvm.org.apache.hadoop.fs.Path(os.path.join(curated_root, "orders_v=*", "_SUCCESS"))
+    store = pattern.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
+    done = [(mark.getModificationTime(), mark.getPath().getParent().toString()) for mark in store.globStatus(pattern) or ()]
+    return max(done)[1] if done else os.path.join(curated_root, "orders")
+
+
 def publish_merged_orders(spark: SparkSession, curated_root: str, new_raw: DataFrame,
                           version: str) -> str:
     """Merges ``new_raw`` into the newest curated orders and writes a new version folder.
@@ -58,8 +66,7 @@ def publish_merged_orders(spark: SparkSession, curated_root: str, new_raw: DataF
     A table cannot be overwritten while it is being read, so each merge
     writes ``orders_v=<version>`` and readers move to it once it is complete.
     """
-    previous = os.path.join(curated_root, "orders")
-    merged = merge_orders(spark.read.parquet(previous), new_raw)
+    merged = merge_orders(spark.read.parquet(newest_orders(spark, curated_root)), new_raw)
     path = os.path.join(curated_root, f"orders_v={version}")
     merged.write.mode("overwrite").parquet(path)
     return path

@@ -213,7 +213,7 @@ def _profile(raw: DataFrame, columns, unreadable: dict, negative: dict | None) -
     for c in columns:
         v = F.col(c)
         blank = v.isNotNull() & (F.trim(v, F.lit(" ")) == "")
-        padded = v.isNotNull() & ~blank & v.rlike(r"^\s|\s$")
+        padded = v.isNotNull() & ~blank & v.rlike(r"(?U)^\s|\s$")
         aggs += [F.count_if(v.isNull()).alias(f"{c}__nulls"),
                  F.count_if(blank).alias(f"{c}__blanks"),
                  F.count_if(padded).alias(f"{c}__padded"),

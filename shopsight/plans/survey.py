@@ -107,9 +107,9 @@ def survey_validation_report(survey: DataFrame) -> DataFrame:
     """
     cols = clean_columns()
     checks = []  # (source column, clean value, text form of the clean value)
-    checks.append(("submitted_at", cols["submitted_at"],
-                   F.date_format(F.to_utc_timestamp(cols["submitted_at"], F.current_timezone()),
-                                 "yyyy-MM-dd HH:mm:ss")))
+    checks.append(("response_id", F.col("response_id"), F.col("response_id")))
+    # a readable time has only one spelling
+    checks.append(("submitted_at", cols["submitted_at"], F.col("submitted_at")))
     for name, (source, labels) in LABEL_ANSWERS.items():
         checks.append((source, cols[name], cols[name]))
     for name, source in SCORED_ANSWERS.items():
@@ -201,7 +201,8 @@ FROM ({SURVEY_CLEAN_SQL}) GROUP BY purchase_frequency, abandonment_reason"""
 
 
 def _validation_sql() -> str:
-    checks = [("submitted_at", S.strict_time("submitted_at"), "NULL")]
+    checks = [("response_id", "response_id", "response_id"),
+              ("submitted_at", S.strict_time("submitted_at"), "NULL")]
     for _, (src, labels) in LABEL_ANSWERS.items():
         clean = S.canonical(src, labels)
         checks.append((src, clean, clean))

@@ -233,14 +233,13 @@ def run_segment_reason_counts_stream(spark: SparkSession, source_dir: str,
 
 # ---------------------------------------------------------------- survey replay
 
-def publish_survey_events(survey: DataFrame, path: str, files: int = 4) -> None:
+def publish_survey_events(survey: DataFrame, path: str) -> None:
     """Publishes one message per survey row to a landed message folder.
 
-    Messages are split over ``files`` files so the stream reads them in
-    several micro-batches.
+    The folder gets one file for each partition of the survey.
     """
     messages = events_as_messages(survey_to_events(survey))
-    messages.repartition(files).write.mode("overwrite").parquet(path)
+    messages.write.mode("overwrite").parquet(path)
 
 
 def run_survey_replay_stream_counts(spark: SparkSession, source_dir: str) -> DataFrame:
@@ -248,7 +247,7 @@ def run_survey_replay_stream_counts(spark: SparkSession, source_dir: str) -> Dat
     landed = os.path.join(root, "broker", "survey_events")
     publish_survey_events(TableSource(spark, source_dir).survey(), landed)
     serving = ParquetServingTable(os.path.join(root, "serving", "cart_abandonment"))
-    messages = read_message_files(spark, landed, 1)
+    messages = read_message_files(spark, landed, CATCH_UP_FILES_PER_BATCH)
     run_to_end(start_cart_abandonment_stream(messages, [serving],
                                              os.path.join(root, "checkpoints", "counts"),
                                              available_now=True))

@@ -19,8 +19,12 @@ def snapshot_writer(tables: Sequence[ServingTable]) -> Callable[[DataFrame, int]
     replace would lose the others.)
     """
     def write(batch: DataFrame, batch_id: int) -> None:
+        if len(tables) > 1:
+            batch = batch.persist()
         for table in tables:
             table.replace(batch)
+        if len(tables) > 1:
+            batch.unpersist()
     return write
 
 
@@ -45,11 +49,15 @@ def start_console_query(result: DataFrame, checkpoint: str, output_mode: str = "
                   .option("truncate", "false").start())
 
 
-def run_to_end(queries: Sequence[StreamingQuery], timeout_seconds: float = 600.0) -> None:
-    """Waits for ``availableNow`` queries to finish; raises on failure or timeout."""
+def run_to_end(queries: Sequence[StreamingQuery], timeout_seconds: float | None = None) -> None:
+    """Waits for ``availableNow`` queries to finish, however long they take; raises if one fails.
+
+    A caller may set a limit, after which a query is stopped and ``TimeoutError`` raised.
+    """
     for q in queries:
-        finished = q.awaitTermination(timeout_seconds)
-        if not finished:
+        if timeout_seconds is None:
+            q.awaitTermination()
+        elif not q.awaitTermination(timeout_seconds):
             q.stop()
             raise TimeoutError(f"streaming query {q.name or q.id} did not finish in time")
         if q.exception() is not None:

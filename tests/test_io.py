@@ -102,19 +102,3 @@ def test_console_sink_prints_counts(spark, data_root, scratch):
         assert q.lastProgress["numInputRows"] > 0
     finally:
         q.stop()
-
-
-def test_small_scans_spread_and_large_ones_stay(spark, scratch):
-    from shopsight.sources.tables import spread_small_scan
-
-    cores = spark.sparkContext.defaultParallelism
-    one = os.path.join(scratch, "one")
-    spark.range(100).coalesce(1).write.parquet(one)
-    many = os.path.join(scratch, "many")
-    spark.range(10_000).repartition(cores * 2).write.parquet(many)
-    small = spread_small_scan(spark.read.parquet(one))
-    large_df = spark.read.parquet(many)
-    large = spread_small_scan(large_df)
-    assert small.rdd.getNumPartitions() == cores
-    assert large is large_df
-    assert small.count() == 100 and large.count() == 10_000

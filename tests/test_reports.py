@@ -131,11 +131,11 @@ def test_reorder_transitions(spark, folder):
 
 
 def test_stock_vs_demand(spark, folder):
-    orders = [r for r in _curated_orders(folder) if r[3] is not None]
+    orders = _curated_orders(folder)
     as_of = max(r[5] for r in orders if r[5] is not None)
     demand = Counter()
     for r in orders:
-        if r[5] is not None and as_of - dt.timedelta(days=29) <= r[5] <= as_of:
+        if r[3] is not None and r[5] is not None and as_of - dt.timedelta(days=29) <= r[5] <= as_of:
             demand[(r[1], r[3])] += r[4]
     _, current = duckdb_rows(inventory_reports.INVENTORY_CURRENT_SQL, folder)
     stock = Counter()
@@ -148,7 +148,7 @@ def test_stock_vs_demand(spark, folder):
 
 
 def test_curation_adds_no_shuffle_and_prunes(spark, folder):
-    plan = supply_chain.curate_orders(TableSource(spark, folder, spread=False).orders_raw())
+    plan = supply_chain.curate_orders(TableSource(spark, folder).orders_raw())
     text = plan._jdf.queryExecution().executedPlan().toString()
     assert "Exchange" not in text
     assert "PushedFilters: [IsNotNull(order_id), IsNotNull(warehouse), IsNotNull(region)]" in text

@@ -176,15 +176,6 @@ def test_label_dictionary_unseen_label_is_null(spark):
     assert [r["i"] for r in out] == [2.0, None]
 
 
-def test_large_dictionary_is_joined_with_the_same_result(spark, monkeypatch):
-    df = spark.createDataFrame([("z",), ("z",), ("b",), ("a",), ("B",), (None,)], "x string")
-    d = kmeans.label_dictionary(df, ["x"])
-    inline = sorted(kmeans.apply_dictionary(df, d, {"x": "i"}).collect(), key=repr)
-    monkeypatch.setattr(kmeans, "MAX_INLINE_LABELS", 1)
-    joined = sorted(kmeans.apply_dictionary(df, d, {"x": "i"}).collect(), key=repr)
-    assert inline == joined
-
-
 def test_fixed_point_in_tasks_matches_spark_rounds(spark, sf0001):
     survey = spark.read.parquet(os.path.join(sf0001, "survey_responses.parquet"))
     points = kmeans.weighted_points(sg.indexed_rows(survey), sg.INDEX_COLUMNS)

@@ -202,17 +202,13 @@ def test_inventory_upsert_with_many_buckets_touches_few(spark, folder, scratch):
     assert len(os.listdir(os.path.join(state, versions[-1]))) < 997
 
 
-@pytest.mark.parametrize("inline", [True, False])
-def test_segment_reason_counts_stream(spark, folder, monkeypatch, inline):
+def test_segment_reason_counts_stream(spark, folder):
     from collections import Counter
 
     import brute
     import numpy as np
-    from shopsight.operators import kmeans
     from shopsight.plans import segmentation as sg
 
-    if not inline:
-        monkeypatch.setattr(kmeans, "MAX_INLINE_LABELS", 1)
     kept = [r for r in brute.read_rows(folder, "survey_responses")
             if all(r[c] is not None for c in sg.KEPT_COLUMNS)]
     index = {}

@@ -74,7 +74,7 @@ def test_survey_clean(spark, folder, rows):
 
 
 def test_validation_report(spark, folder, rows):
-    checks = {"submitted_at": (lambda t: _ts(t), lambda v, t: False)}
+    checks = {"response_id": (lambda t: t, lambda v, t: False), "submitted_at": (lambda t: _ts(t), lambda v, t: False)}
     for _, (src, labels) in LABELS.items():
         checks[src] = (lambda t, labels=labels: brute.canonical(t, labels), lambda v, t: v != t)
     for src in ("personalized_recommendation_frequency", "recommendation_helpfulness"):
