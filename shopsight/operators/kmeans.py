@@ -11,31 +11,30 @@ happens to be partitioned.
 * :func:`label_dictionary` - one row per (column, label) with its count and index.
 * :func:`apply_dictionary`  - adds index columns to rows.
 * :func:`assign_nearest`    - nearest of given centres, ties to the lower position.
-* :func:`weighted_points`   - distinct points with weights, persisted once.
+* :func:`weighted_points`   - distinct points with weights, checkpointed once.
 * :func:`refine`            - Lloyd rounds from given centres.
 * :func:`batched_kmeans`    - many seeded k-means++ / Lloyd trials sharing each Spark job.
-* :func:`fit_best`          - best trial, refined to an ordered fixed point.
+* :func:`fit_best`          - the trial with the least cost.
 
 MLlib's k-means (k-means|| start) was tried first: on these rank features its
 fits for k = 3 ended 20-27% above the least cost that many restarts find,
-while a single k-means++ trial lands within 5% about half the time.  Batched
-trials give a near-certain result for about the price of one MLlib fit.
+while a single k-means++ trial lands within 5% about half the time.
 """
 
 from __future__ import annotations
 
 import json
-from collections.abc import Sequence
+import math
+from collections import defaultdict
+from collections.abc import Mapping, Sequence
 from dataclasses import dataclass
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-Centre = tuple[float, ...]
+from shopsight.sources.workspace import shared_root
 
-# Distinct points up to which k-means rounds run inside tasks (numpy) rather
-# than as one Spark job per round; 200k 3-d points are a few MB per task.
-MAX_POINTS_PER_TASK = 200_000
+Centre = tuple[float, ...]
 
 
 def label_dictionary(df: DataFrame, columns: Sequence[str]) -> DataFrame:
@@ -76,8 +75,10 @@ def squared_distance(features: Sequence[Column], centre: Centre) -> Column:
 def assign_nearest(features: Sequence[Column], centres: Sequence[Centre]) -> Column:
     """0-based position of the nearest centre; ties go to the lower position.
 
-    NULL when any feature is NULL.
+    NULL when any feature is NULL or there are no centres.
     """
+    if not centres:
+        return F.lit(None).cast("int")
     dists = F.array(*[squared_distance(features, c) for c in centres])
     seg = (F.array_position(dists, F.array_min(dists)) - 1).cast("int")
     any_null = None
@@ -86,19 +87,14 @@ def assign_nearest(features: Sequence[Column], centres: Sequence[Centre]) -> Col
     return F.when(~any_null, seg)
 
 
-def weighted_points(df: DataFrame, columns: Sequence[str], persist: bool = True) -> DataFrame:
+def weighted_points(df: DataFrame, columns: Sequence[str]) -> DataFrame:
     """Distinct feature points with their row counts in ``weight``.
 
     The result is checkpointed to the session's checkpoint folder, so each
     fitting round reads the small point table instead of the input.
     """
-    from shopsight.sources.workspace import shared_root
-
-    pts = df.groupBy(*columns).agg(F.count(F.lit(1)).cast("double").alias("weight"))
-    if not persist:
-        return pts
     shared_root(df.sparkSession)
-    return pts.checkpoint(eager=True)
+    return df.groupBy(*columns).agg(F.count(F.lit(1)).cast("double").alias("weight")).checkpoint(eager=True)
 
 
 @dataclass
@@ -109,391 +105,140 @@ class Fit:
     rounds: int
 
 
-def _round(points: DataFrame, columns: Sequence[str], centres: Sequence[Centre],
-           previous: Sequence[Centre] | None):
-    feats = [F.col(c) for c in columns]
-    seg = assign_nearest(feats, centres)
-    pts = points.withColumn("_seg", seg)
-    aggs = [F.sum(F.col("weight") * F.col(c)).alias(f"_s{i}") for i, c in enumerate(columns)]
-    aggs += [F.sum("weight").alias("_w"),
-             F.sum(F.col("weight") * F.least(*[squared_distance(feats, c) for c in centres])).alias("_cost")]
-    if previous is not None:
-        pts = pts.withColumn("_prev", assign_nearest(feats, previous))
-        aggs.append(F.sum(F.when(F.col("_prev") != F.col("_seg"), F.lit(1)).otherwise(F.lit(0))).alias("_moved"))
-    rows = pts.groupBy("_seg").agg(*aggs).collect()
-    by_seg = {r["_seg"]: r for r in rows}
-    new_centres, sizes = [], []
-    for i, c in enumerate(centres):
-        r = by_seg.get(i)
-        if r is None or not r["_w"]:
-            new_centres.append(tuple(float(x) for x in c))
-            sizes.append(0)
-        else:
-            new_centres.append(tuple(r[f"_s{j}"] / r["_w"] for j in range(len(columns))))
-            sizes.append(int(round(r["_w"])))
-    cost = float(sum(r["_cost"] for r in rows))
-    moved = sum(r["_moved"] for r in rows) if previous is not None else None
-    return new_centres, sizes, cost, moved
-
-
-def _refiner(columns: Sequence[str], centres: Sequence[Centre], max_rounds: int):
-    cols = list(columns)
-    start = [list(map(float, c)) for c in centres]
-
-    def run(pdf):
-        import numpy as np
-        import pandas as pd
-
-        x = pdf[cols].to_numpy(dtype=float)
-        w = pdf["weight"].to_numpy(dtype=float)
-        c = np.array(start, dtype=float)
-        k = len(c)
-        previous = None
-        rounds = 0
-        while rounds < max_rounds:
-            d = ((x[:, None, :] - c[None]) ** 2).sum(-1)
-            a = d.argmin(1)
-            cost = float((d.min(1) * w).sum())
-            sizes = np.bincount(a, weights=w, minlength=k)
-            sums = np.stack([np.bincount(a, weights=w * x[:, j], minlength=k) for j in range(x.shape[1])], 1)
-            c = np.where(sizes[:, None] > 0, sums / np.where(sizes[:, None] > 0, sizes[:, None], 1), c)
-            rounds += 1
-            if previous is not None and np.array_equal(previous, a):
-                break
-            previous = a
-        return pd.DataFrame({"cost": [cost], "centres": [c.tolist()],
-                             "sizes": [[int(round(s)) for s in sizes]], "rounds": [rounds]})
-
-    return run
-
-
 def refine(points: DataFrame, columns: Sequence[str], centres: Sequence[Centre],
            max_rounds: int = 20) -> Fit:
-    """Lloyd rounds from ``centres``.
+    """Lloyd rounds from ``centres``, one aggregation each.
 
     A round assigns every point to its nearest centre (ties to the lower
     position) and moves each centre to the weighted mean of its points; a
     centre without points stays.  Stops after a round that moved no point, or
     after ``max_rounds``.  ``sizes`` are the assignments of the last round and
     ``cost`` is measured against the centres that round started from.
-
-    With at most ``MAX_POINTS_PER_TASK`` distinct points all rounds run in one
-    task; otherwise each round is one Spark aggregation.
     """
-    if points.count() <= MAX_POINTS_PER_TASK:
-        schema = "cost double, centres array<array<double>>, sizes array<bigint>, rounds int"
-        r = (points.groupBy(F.lit(0).alias("_g"))
-                   .applyInPandas(_refiner(columns, centres, max_rounds), schema).first())
-        return Fit([tuple(c) for c in r["centres"]], list(r["sizes"]), r["cost"], r["rounds"])
-    current = [tuple(float(x) for x in c) for c in centres]
+    features = [F.col(c) for c in columns]
+    fit = Fit([tuple(map(float, c)) for c in centres], [0] * len(centres), 0.0, 0)
     previous = None
-    rounds = 0
-    sizes: list[int] = []
-    cost = 0.0
-    while rounds < max_rounds:
-        updated, sizes, cost, moved = _round(points, columns, current, previous)
-        rounds += 1
-        previous, current = current, updated
-        if moved == 0:
+    while fit.rounds < max_rounds:
+        current = fit.centres
+        segment = assign_nearest(features, current)
+        moved = F.lit(1) if previous is None else (assign_nearest(features, previous) != segment).cast("int")
+        rows = points.groupBy(segment.alias("_s")).agg(
+            F.sum("weight").alias("_w"), F.max(moved).alias("_moved"),
+            F.sum(F.col("weight") * F.array_min(F.array(*[squared_distance(features, c) for c in current]))).alias("_cost"),
+            *[F.sum(F.col("weight") * f).alias(f"_m{i}") for i, f in enumerate(features)]).collect()
+        found = {r["_s"]: r for r in rows}
+        fit = Fit([_mean(found[i], columns) if i in found else c for i, c in enumerate(current)],
+                  [int(found[i]["_w"]) if i in found else 0 for i in range(len(current))],
+                  math.fsum(r["_cost"] for r in rows), fit.rounds + 1)
+        previous = current
+        if not any(r["_moved"] for r in rows):
             break
-    return Fit(current, sizes, cost, rounds)
-
+    return fit
 
-def _farthest_point(points: DataFrame, columns: Sequence[str], centres: Sequence[Centre]) -> Centre:
-    feats = [F.col(c) for c in columns]
-    d = F.least(*[squared_distance(feats, c) for c in centres])
-    row = points.agg(F.max_by(F.struct(*feats), F.struct(d, *[-f for f in feats]))).first()[0]
-    return tuple(float(x) for x in row)
 
+def _mean(row, columns: Sequence[str]) -> Centre:
+    return tuple(row[f"_m{i}"] / row["_w"] for i in range(len(columns)))
 
-def _fixed_point(points: DataFrame, columns: Sequence[str], centres: Sequence[Centre],
-                 max_rounds: int = 100) -> Fit:
-    """Lloyd rounds with centres kept in ascending order until nothing moves.
 
-    Empty centres are re-seeded at the point farthest from all centres, so
-    the fit keeps k non-empty segments whenever there are k distinct points.
-    """
-    current = sorted(tuple(float(x) for x in c) for c in centres)
-    fit = Fit(current, [], 0.0, 0)
-    for _ in range(max_rounds):
-        updated, sizes, cost, _ = _round(points, columns, current, None)
-        if 0 in sizes:
-            keep = [c for c, s in zip(current, sizes) if s > 0]
-            while len(keep) < len(current):
-                keep.append(_farthest_point(points, columns, keep))
-            current = sorted(keep)
-            continue
-        fit = Fit(current, sizes, cost, fit.rounds + 1)
-        updated = sorted(updated)
-        if updated == current:
-            return fit
-        current = updated
-    return fit
+def _farthest_point(points: DataFrame, columns: Sequence[str], centres: Sequence[Centre]) -> Centre:
+    features = [F.col(c) for c in columns]
+    nearest = F.array_min(F.array(*[squared_distance(features, c) for c in centres]))
+    row = points.agg(F.max_by(F.struct(*features), F.struct(nearest, *[-f for f in features]))).first()[0]
+    return tuple(float(x) for x in row)
 
 
-def _fixed_point_fitter(columns: Sequence[str], starts: dict[int, list[Centre]], max_rounds: int):
-    """The rounds of :func:`_fixed_point` for one group, in numpy (a closure, shipped by value)."""
-    cols = list(columns)
-
-    def run(pdf):
-        import numpy as np
-        import pandas as pd
-
-        g = int(pdf["_g"].iloc[0])
-        x = pdf[cols].to_numpy(dtype=float)
-        w = pdf["weight"].to_numpy(dtype=float)
-        current = sorted(tuple(float(v) for v in c) for c in starts[g])
-        k = len(current)
-        result = (current, [0] * k, 0.0, 0)
-        rounds = 0
-        for _ in range(max_rounds):
-            c = np.array(current)
-            d = ((x[:, None, :] - c[None]) ** 2).sum(-1)
-            a = d.argmin(1)
-            sizes = np.bincount(a, weights=w, minlength=k)
-            if (sizes == 0).any():
-                keep = [current[j] for j in range(k) if sizes[j] > 0]
-                while len(keep) < k:
-                    far = ((x[:, None, :] - np.array(keep)[None]) ** 2).sum(-1).min(1)
-                    best = max(range(len(x)), key=lambda i: (far[i], *(-x[i])))
-                    keep.append(tuple(float(v) for v in x[best]))
-                current = sorted(keep)
-                continue
-            rounds += 1
-            result = (current, [int(round(s)) for s in sizes], float((d.min(1) * w).sum()), rounds)
-            sums = np.stack([np.bincount(a, weights=w * x[:, j], minlength=k) for j in range(x.shape[1])], 1)
-            updated = sorted(tuple(float(v) for v in row) for row in sums / sizes[:, None])
-            if updated == current:
-                break
-            current = updated
-        centres, sizes, cost, rounds = result
-        return pd.DataFrame({"_g": [g], "centres": [[list(c) for c in centres]], "sizes": [sizes],
-                             "cost": [cost], "rounds": [rounds]})
-
-    return run
-
-
-def fixed_points_in_tasks(points: DataFrame, columns: Sequence[str], starts: dict[int, list[Centre]],
-                          max_rounds: int = 100) -> dict[int, Fit]:
-    """:func:`_fixed_point` for several starting sets at once, each group inside one task."""
-    groups = sorted(starts)
-    expanded = points.select(F.explode(F.array(*[F.lit(g) for g in groups])).alias("_g"), *columns, "weight")
-    schema = "_g int, centres array<array<double>>, sizes array<bigint>, cost double, rounds int"
-    rows = (expanded.groupBy("_g")
-                    .applyInPandas(_fixed_point_fitter(columns, starts, max_rounds), schema).collect())
-    return {r["_g"]: Fit([tuple(c) for c in r["centres"]], list(r["sizes"]), r["cost"], r["rounds"])
-            for r in rows}
-
-
-def _uniform(columns: Sequence[str], trial: Column, salt: int) -> Column:
+def _uniform(columns: Sequence[str], salt: int) -> Column:
     """A deterministic number in (0, 1] per (point, trial, salt)."""
-    h = F.xxhash64(*[F.col(c) for c in columns], trial, F.lit(salt))
+    h = F.xxhash64(*[F.col(c) for c in columns], F.col("_t"), F.lit(salt))
     return (F.pmod(h, F.lit(1 << 52)).cast("double") + 1.0) / float(1 << 52)
 
 
-def _trial_centres(centres_by_trial: dict[int, Sequence[Centre]]) -> Column:
-    """Each row's trial centres, looked up in a constant map of trial -> centres.
+def _distances(points: DataFrame, columns: Sequence[str], centres: Mapping[int, Sequence[Centre]]) -> DataFrame:
+    """Every point once per trial ``_t``, with its distances ``_d`` to that trial's centres.
 
-    The map is one JSON literal that Catalyst folds into a constant, so the
-    plan stays the same size however many trials run.
+    The trials come from one constant, so the plan stays the same size however
+    many there are, and the aggregation that follows works on the rows as they
+    are made: no copies of the points are stored or exchanged.
     """
-    text = json.dumps({str(t): [[float(x) for x in c] for c in cs] for t, cs in centres_by_trial.items()})
-    table = F.from_json(F.lit(text), "map<string,array<array<double>>>")
-    return F.element_at(table, F.col("_t").cast("string"))
+    text = json.dumps([{"t": t, "centres": c} for t, c in centres.items()])
+    trials = F.from_json(F.lit(text), "array<struct<t: int, centres: array<array<double>>>>")
+    rows = points.select(*columns, "weight", F.inline(trials).alias("_t", "_centres"))
+    distance = lambda c: sum((F.col(f) - c[i]) * (F.col(f) - c[i]) for i, f in enumerate(columns))
+    return rows.select("_t", *columns, "weight", F.transform("_centres", distance).alias("_d"))
 
 
-def _distances(columns: Sequence[str], centres: Column) -> Column:
-    feats = [F.col(c) for c in columns]
-    return F.transform(centres, lambda c: sum((f - c[i]) * (f - c[i]) for i, f in enumerate(feats)))
-
-
-def batched_kmeans(points: DataFrame, columns: Sequence[str], ks: Sequence[int], seed: int = 1,
-                   max_rounds: int = 100) -> list[Fit]:
+def batched_kmeans(points: DataFrame, columns: Sequence[str], ks: Sequence[int], seed: int = 1) -> list[Fit]:
     """Runs one k-means trial per entry of ``ks`` at the same time.
 
     Every trial is seeded with k-means++ (each next centre drawn with
     probability proportional to weight times squared distance, using
     hash-derived random numbers so the draw depends only on the points, the
-    trial number and ``seed``) and then runs Lloyd rounds until its centres
-    stop moving.  All trials share each Spark job: the points are replicated
-    once per trial, each copy is joined to its trial's current centres (a
-    broadcast table of ``trials x k`` centres, whatever the data size), and
-    one aggregation per round returns the new centres of every trial.  The
-    points are the small distinct-point table, never raw rows.
+    trial number and ``seed``) and then runs Lloyd rounds, its centres kept in
+    ascending order, until they stop moving.  A centre that loses all its
+    points restarts at the point farthest from the others.  Each change lowers
+    the trial's cost, so the rounds end by themselves.  All trials share each
+    Spark job.  ``points`` must hold at least ``max(ks)`` distinct points.
     """
-    trials = len(ks)
-    trial = F.col("_t")
-    expanded = points.select(F.explode(F.sequence(F.lit(0), F.lit(trials - 1))).alias("_t"),
-                             *columns, "weight").persist()
-    try:
-        return _run_trials(expanded, columns, ks, seed, max_rounds)
-    finally:
-        expanded.unpersist()
-
-
-def _run_trials(expanded: DataFrame, columns: Sequence[str], ks: Sequence[int], seed: int,
-                max_rounds: int) -> list[Fit]:
-    trials = len(ks)
-    trial = F.col("_t")
-    chosen: dict[int, list[Centre]] = {t: [] for t in range(trials)}
-    for step in range(max(ks)):
-        open_trials = {t: chosen[t] for t in range(trials) if ks[t] > step}
-        if step == 0:
-            rows_in = expanded
-            score = F.col("weight")
-        else:
-            rows_in = expanded.where(trial.isin(list(open_trials)))
-            score = F.col("weight") * F.array_min(_distances(columns, _trial_centres(open_trials)))
-        key = -F.log(_uniform(columns, trial, seed * 1000 + step)) / score
-        picks = (rows_in.where(score > 0).groupBy("_t")
-                        .agg(F.min_by(F.struct(*[F.col(c) for c in columns]), key).alias("_c"))
-                        .collect())
-        for row in picks:
-            if row["_t"] in open_trials:
-                chosen[row["_t"]].append(tuple(float(x) for x in row["_c"]))
-    centres = {t: list(c) for t, c in chosen.items()}
-    results: dict[int, Fit] = {}
-    active = list(range(trials))
-    for round_no in range(1, max_rounds + 1):
-        d = _distances(columns, _trial_centres({t: centres[t] for t in active}))
-        sub = expanded.where(trial.isin(active)).select("_t", *columns, "weight", d.alias("_d"))
-        seg = (F.array_position(F.col("_d"), F.array_min(F.col("_d"))) - 1).cast("int")
-        rows = (sub.groupBy("_t", seg.alias("_s"))
-                   .agg(*[F.sum(F.col("weight") * F.col(c)).alias(f"_m{i}") for i, c in enumerate(columns)],
-                        F.sum("weight").alias("_w"),
-                        F.sum(F.col("weight") * F.array_min(F.col("_d"))).alias("_cost"))
-                   .collect())
-        by_trial: dict[int, dict[int, object]] = {}
-        for r in rows:
-            by_trial.setdefault(r["_t"], {})[r["_s"]] = r
-        still = []
-        for t in active:
-            segs = by_trial.get(t, {})
-            new, sizes = [], []
-            for j, c in enumerate(centres[t]):
-                r = segs.get(j)
-                if r is None or not r["_w"]:
-                    new.append(c)
-                    sizes.append(0)
-                else:
-                    new.append(tuple(r[f"_m{i}"] / r["_w"] for i in range(len(columns))))
-                    sizes.append(int(round(r["_w"])))
-            cost = float(sum(r["_cost"] for r in segs.values()))
-            if new == centres[t] or round_no == max_rounds:
-                results[t] = Fit(centres[t], sizes, cost, round_no)
-            else:
-                still.append(t)
-            centres[t] = new
-        active = still
-        if not active:
-            break
-    return [results[t] for t in range(trials)]
-
-
-def _trial_fitter(columns: Sequence[str], ks: dict[int, int], seed: int, max_rounds: int):
-    """Builds the per-trial function run by ``applyInPandas`` (a closure, shipped by value)."""
-    cols = list(columns)
-
-    def fit_trial(pdf):
-        import numpy as np
-        import pandas as pd
-
-        t = int(pdf["_t"].iloc[0])
-        k = ks[t]
-        pdf = pdf.sort_values(cols, kind="mergesort")
-        x = pdf[cols].to_numpy(dtype=float)
-        w = pdf["weight"].to_numpy(dtype=float)
-        rng = np.random.default_rng([seed, t])
-        centres = [x[rng.choice(len(x), p=w / w.sum())]]
-        for _ in range(1, k):
-            d = ((x[:, None, :] - np.array(centres)[None]) ** 2).sum(-1).min(1)
-            p = w * d
-            centres.append(x[rng.choice(len(x), p=p / p.sum())] if p.sum() > 0 else centres[-1])
-        c = np.array(centres)
-        rounds = 0
-        while True:
-            rounds += 1
-            d = ((x[:, None, :] - c[None]) ** 2).sum(-1)
-            a = d.argmin(1)
-            sizes = np.bincount(a, weights=w, minlength=k)
-            sums = np.stack([np.bincount(a, weights=w * x[:, j], minlength=k) for j in range(x.shape[1])], 1)
-            new = np.where(sizes[:, None] > 0, sums / np.where(sizes[:, None] > 0, sizes[:, None], 1), c)
-            if np.array_equal(new, c) or rounds >= max_rounds:
-                break
-            c = new
-        cost = float((d.min(1) * w).sum())
-        return pd.DataFrame({"_t": [t], "cost": [cost], "centres": [c.tolist()],
-                             "sizes": [[int(round(s)) for s in sizes]], "rounds": [rounds]})
-
-    return fit_trial
-
-
-def kmeans_trials_in_tasks(points: DataFrame, columns: Sequence[str], ks: Sequence[int],
-                           seed: int = 1, max_rounds: int = 300) -> list[Fit]:
-    """The trials of :func:`batched_kmeans`, each run inside one task.
-
-    The distinct-point table is replicated once per trial and grouped by
-    trial, so Spark spreads the trials over tasks; each task seeds its trial
-    with k-means++ and runs Lloyd rounds in numpy until the centres stop
-    moving.  One Spark job replaces one job per round.  Use it when the
-    point table is small enough to sit in one task's memory.
-    """
-    trials = len(ks)
-    expanded = points.select(F.explode(F.sequence(F.lit(0), F.lit(trials - 1))).alias("_t"),
-                             *columns, "weight")
-    schema = "_t int, cost double, centres array<array<double>>, sizes array<bigint>, rounds int"
-    rows = (expanded.groupBy("_t")
-                    .applyInPandas(_trial_fitter(columns, dict(enumerate(ks)), seed, max_rounds), schema)
-                    .collect())
-    by_trial = {r["_t"]: Fit([tuple(c) for c in r["centres"]], list(r["sizes"]), r["cost"], r["rounds"])
-                for r in rows}
-    return [by_trial[t] for t in range(trials)]
-
+    centres: dict[int, list[Centre]] = {t: [] for t in range(len(ks))}
+    nearest = F.array_min("_d")
+    for place in range(max(ks)):
+        growing = {t: c for t, c in centres.items() if place < ks[t]}
+        score = F.col("weight") * F.coalesce(nearest, F.lit(1.0))
+        picks = (_distances(points, columns, growing).where(score > 0).groupBy("_t")
+                 .agg(F.min_by(F.struct(*columns), -F.log(_uniform(columns, seed * 1000 + place)) / score).alias("_c")))
+        for row in picks.collect():
+            centres[row["_t"]].append(tuple(float(x) for x in row["_c"]))
+    moving = {t: sorted(c) for t, c in centres.items()}
+    fits: dict[int, Fit] = {}
+    rounds = 0
+    while moving:
+        rounds += 1
+        rows = (_distances(points, columns, moving)
+                .groupBy("_t", (F.array_position("_d", nearest) - 1).alias("_s"))
+                .agg(F.sum("weight").alias("_w"), F.sum(F.col("weight") * nearest).alias("_cost"),
+                     *[F.sum(F.col("weight") * F.col(c)).alias(f"_m{i}") for i, c in enumerate(columns)])
+                .collect())
+        segments = defaultdict(list)
+        for row in sorted(rows, key=lambda r: r["_s"]):
+            segments[row["_t"]].append(row)
+        for t, before in list(moving.items()):
+            after = [_mean(r, columns) for r in segments[t]]
+            settled = len(after) == len(before) and all(
+                math.isclose(x, y, rel_tol=1e-12, abs_tol=1e-12) for a, b in zip(after, before) for x, y in zip(a, b))
+            if settled:
+                fits[t] = Fit(before, [int(r["_w"]) for r in segments[t]],
+                              math.fsum(r["_cost"] for r in segments[t]), rounds)
+                del moving[t]
+                continue
+            while len(after) < len(before):
+                after.append(_farthest_point(points, columns, after))
+            moving[t] = sorted(after)
+    return [fits[t] for t in range(len(ks))]
 
 
-def _small_fit(points: DataFrame, columns: Sequence[str]) -> Fit:
+def _own_centres(points: DataFrame, columns: Sequence[str]) -> Fit:
     rows = points.orderBy(*columns).collect()
-    centres = [tuple(float(r[c]) for c in columns) for r in rows]
-    return Fit(centres, [int(r["weight"]) for r in rows], 0.0, 0)
+    return Fit([tuple(float(r[c]) for c in columns) for r in rows], [int(r["weight"]) for r in rows], 0.0, 0)
 
 
 def fit_best_many(points: DataFrame, columns: Sequence[str], ks: Sequence[int],
                   restarts: int = 32, seed: int = 1) -> dict[int, Fit]:
     """The best fit for each k in ``ks``, from ``restarts`` k-means++ trials per k.
 
-    All trials of all k run together: inside tasks when the distinct points
-    number at most ``MAX_POINTS_PER_TASK`` (:func:`kmeans_trials_in_tasks`),
-    else as shared Spark jobs (:func:`batched_kmeans`).  For each
-    k the trial with the least cost and no empty segment wins (ties to the
-    earlier trial) and is then brought to an ordered fixed point: centres in
-    ascending lexicographic order, each the mean of its points, every point
-    with its nearest centre (ties to the lower number).  With at most k
-    distinct points, each point is its own centre.
+    The trial with the least cost wins (ties to the earlier one).  Its centres
+    are in ascending lexicographic order, each the mean of its points, every
+    point with its nearest centre (ties to the lower number).  With at most k
+    distinct points, each point is its own centre; without points there are no
+    centres.
     """
     distinct = points.count()
-    out: dict[int, Fit] = {}
-    big = [k for k in ks if k < distinct]
-    for k in ks:
-        if k >= distinct:
-            out[k] = _small_fit(points, columns)
-    if big:
-        trials = [k for k in big for _ in range(restarts)]
-        in_tasks = distinct <= MAX_POINTS_PER_TASK
-        fits = (kmeans_trials_in_tasks(points, columns, trials, seed) if in_tasks
-                else batched_kmeans(points, columns, trials, seed))
-        starts = {}
-        for k in big:
-            group = [f for kk, f in zip(trials, fits) if kk == k]
-            full = [f for f in group if 0 not in f.sizes] or group
-            starts[k] = min(full, key=lambda f: f.cost).centres
-        if in_tasks:
-            out.update(fixed_points_in_tasks(points, columns, starts))
-        else:
-            out.update({k: _fixed_point(points, columns, c) for k, c in starts.items()})
-    return out
+    trials = [k for k in ks if k < distinct for _ in range(restarts)]
+    fits = batched_kmeans(points, columns, trials, seed) if trials else []
+    return {k: min((f for own, f in zip(trials, fits) if own == k), key=lambda f: f.cost)
+            if k < distinct else _own_centres(points, columns) for k in ks}
 
 
 def fit_best(points: DataFrame, columns: Sequence[str], k: int, restarts: int = 32,
              seed: int = 1) -> Fit:
-    """The best of ``restarts`` k-means++ trials, as an ordered fixed point."""
+    """The best of ``restarts`` k-means++ trials."""
     return fit_best_many(points, columns, [k], restarts, seed)[k]

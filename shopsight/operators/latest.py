@@ -4,9 +4,8 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
-from pyspark.sql import types as T
 
 
 def latest_per_key(df: DataFrame, key: str, time_col: str) -> DataFrame:
@@ -26,100 +25,32 @@ def latest_per_key(df: DataFrame, key: str, time_col: str) -> DataFrame:
     return rows.join(newest, on=[key, time_col], how="left_semi").distinct()
 
 
-def _lag_in_partition(key: str, value: str, name: str):
-    """Per sorted partition: previous value within the key, and edge markers."""
-
-    def run(batches):
-        import pandas as pd
-        from pyspark import TaskContext
-
-        pid = TaskContext.get().partitionId()
-        carry = None  # (key, value) of the last row seen in this partition
-        first_batch = True
-        pending = None
-        for pdf in batches:
-            if pdf.empty:
-                continue
-            head_key, head_value = carry if carry is not None else (None, None)
-            keys = pd.Series([head_key] + pdf[key].tolist()[:-1], index=pdf.index, dtype=object)
-            values = pd.Series([head_value] + pdf[value].tolist()[:-1], index=pdf.index, dtype=object)
-            same = (pdf[key].astype(object) == keys) & keys.notna()
-            pdf[name] = values.where(same, None)
-            pdf["_first"] = False
-            if first_batch:
-                pdf.loc[pdf.index[0], "_first"] = True
-                first_batch = False
-            pdf["_last"] = False
-            pdf["_pid"] = pid
-            carry = (pdf[key].iloc[-1], pdf[value].iloc[-1])
-            if pending is not None:
-                yield pending
-            pending = pdf
-        if pending is not None:
-            pending.loc[pending.index[-1], "_last"] = True
-            yield pending
-
-    return run
-
-
-def _apply_edges(name: str, fixes: dict):
-    def run(batches):
-        for pdf in batches:
-            if not pdf.empty and bool(pdf["_first"].iloc[0]):
-                fix = fixes.get(int(pdf["_pid"].iloc[0]))
-                if fix is not None:
-                    pdf.loc[pdf.index[0], name] = fix
-            yield pdf.drop(columns=["_first", "_last", "_pid"])
-
-    return run
+def utc_day(time_col: str) -> Column:
+    """A number that rises with the UTC day, whatever the session's time zone."""
+    return F.floor(F.unix_micros(time_col) / F.lit(86_400_000_000))
 
 
 def previous_in_order(df: DataFrame, key: str, order: Sequence[str], value: str,
-                      name: str, partitions: int | None = None) -> DataFrame:
+                      name: str, part: Column) -> DataFrame:
     """Adds the ``value`` of the row before each row within its ``key``.
 
     Rows are ordered by ``order`` (ascending, NULLs first); the first row of
     a key gets NULL.  ``key`` plus ``order`` should identify a row.
 
-    A window partitioned by ``key`` would put every row of a key into one
-    task, so a key holding a third of the rows would stall the job.  Instead
-    the rows are range-partitioned on (key, order), which splits a large key
-    over many partitions, and sorted within each partition; one pass then
-    takes each row's predecessor inside its partition.  The only rows whose
-    predecessor lives elsewhere are the first rows of partitions: the first
-    and last rows of every partition (at most two per partition, however big
-    the data) are collected, and each partition's first row takes the last
-    row of the nearest non-empty partition before it when the keys match.
-    The partitioned pass is checkpointed to the session's checkpoint folder
-    so both steps read the same rows.
+    ``part`` cuts a key's rows into consecutive parts, such as days, and must
+    never fall as ``order`` rises.  A window by key alone would put all rows of
+    a large key into one task; here a task gets one part.  The last value of
+    each part goes in front of the key's next part, so the windows by key see
+    one row per part.
     """
-    from shopsight.sources.workspace import shared_root
-
-    spark = df.sparkSession
-    shared_root(spark)
-    n = partitions or max(spark.sparkContext.defaultParallelism, 2)
-    sort = [F.col(c).asc_nulls_first() for c in (key, *order)]
-    ranged = df.repartitionByRange(n, *sort).sortWithinPartitions(*sort)
-    value_type = df.schema[value].dataType
-    schema = T.StructType(df.schema.fields + [
-        T.StructField(name, value_type), T.StructField("_first", T.BooleanType()),
-        T.StructField("_last", T.BooleanType()), T.StructField("_pid", T.IntegerType())])
-    lagged = ranged.mapInPandas(_lag_in_partition(key, value, name), schema).checkpoint(eager=True)
-    edges = (lagged.where(F.col("_first") | F.col("_last"))
-                   .select("_pid", "_first", "_last", key, value).collect())
-    last_of = {}
-    first_of = {}
-    for r in edges:
-        if r["_last"]:
-            last_of[r["_pid"]] = (r[key], r[value])
-        if r["_first"]:
-            first_of[r["_pid"]] = r[key]
-    fixes = {}
-    previous = None
-    for pid in sorted(set(last_of) | set(first_of)):
-        if previous is not None and pid in first_of and first_of[pid] == previous[0]:
-            fixes[pid] = previous[1]
-        if pid in last_of:
-            previous = last_of[pid]
-    out_schema = T.StructType(df.schema.fields + [T.StructField(name, value_type)])
-    return lagged.mapInPandas(_apply_edges(name, fixes), out_schema)
+    rows = df.withColumn("_part", part)
+    last = rows.groupBy(key, "_part").agg(F.max_by(F.struct(value), F.struct(*order)).alias("_last"))
+    parts = Window.partitionBy(key).orderBy(F.col("_part").asc_nulls_first())
+    carried = (last.select(key, F.lead("_part").over(parts).alias("_part"), F.col(f"_last.{value}").alias(value),
+                           F.lead(F.lit(True)).over(parts).alias("_carried"))
+               .where("_carried"))
+    within = Window.partitionBy(key, "_part").orderBy(
+        F.col("_carried").desc_nulls_last(), *[F.col(c).asc_nulls_first() for c in order])
+    return (rows.unionByName(carried, allowMissingColumns=True)
+            .withColumn(name, F.lag(value).over(within))
+            .where("_carried is null").select(*df.columns, name))

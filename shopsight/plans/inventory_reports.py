@@ -12,7 +12,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from shopsight.functions.parsing import to_double
-from shopsight.operators.latest import latest_per_key, previous_in_order
+from shopsight.operators.latest import latest_per_key, previous_in_order, utc_day
 from shopsight.operators.quantiles import approx_quantiles
 from shopsight.plans.supply_chain import (CURATED_INVENTORY_COLUMNS, CURATED_INVENTORY_SQL,
                                           CURATED_INVENTORY_WITH_TIME_SQL, CURATED_ORDERS_SQL,
@@ -77,14 +77,15 @@ _HISTORY_ORDER = ("snapshot_time", "stock_level", "warehouse", "product", "reord
 def stock_change_history(raw: DataFrame) -> DataFrame:
     """Per item, the stock change between consecutive distinct snapshots."""
     hist = previous_in_order(_history(raw), "inventory_id", _HISTORY_ORDER, "stock_level",
-                             "previous_stock")
+                             "previous_stock", utc_day("snapshot_time"))
     return hist.select("inventory_id", "snapshot_time", "stock_level", "previous_stock",
                        F.try_subtract("stock_level", "previous_stock").alias("change"))
 
 
 def inventory_reorder_transitions(raw: DataFrame) -> DataFrame:
     """Snapshots where an item newly needs reordering or has recovered."""
-    hist = previous_in_order(_history(raw), "inventory_id", _HISTORY_ORDER, "reorder_flag", "_prev")
+    hist = previous_in_order(_history(raw), "inventory_id", _HISTORY_ORDER, "reorder_flag", "_prev",
+                             utc_day("snapshot_time"))
     transition = (F.when((F.col("reorder_flag") == "Yes") & (F.col("_prev") == "No"), "needs_reorder")
                    .when((F.col("reorder_flag") == "No") & (F.col("_prev") == "Yes"), "recovered"))
     return (hist.select("inventory_id", "snapshot_time", "stock_level", "reorder_level",

@@ -17,7 +17,6 @@ from pyspark.sql import functions as F
 from pyspark.ml.functions import array_to_vector, vector_to_array
 
 from shopsight.functions.parsing import to_double
-from shopsight.operators.aggregates import most_common
 from shopsight.operators.kmeans import (Centre, apply_dictionary, assign_nearest, fit_best,
                                         fit_best_many, label_dictionary, refine, weighted_points)
 from shopsight.plans import sql_text as S
@@ -151,14 +150,12 @@ def segment_profiles(survey: DataFrame, centres: Sequence[Centre],
                      names: Sequence[str] | None = None) -> DataFrame:
     """Per segment of the given centres: size, most common answers, mean satisfaction, name."""
     scored = assign_segments(indexed_rows(survey), centres)
-    base = scored.groupBy("segment").agg(
+    out = scored.groupBy("segment").agg(
         F.count(F.lit(1)).alias("respondents"),
+        F.mode("purchase_frequency", True).alias("top_purchase_frequency"),
+        F.mode("browsing_frequency", True).alias("top_browsing_frequency"),
+        F.mode("cart_completion_frequency", True).alias("top_cart_completion"),
         F.avg(to_double("shopping_satisfaction")).alias("avg_satisfaction"))
-    out = base
-    for col, name in (("purchase_frequency", "top_purchase_frequency"),
-                      ("browsing_frequency", "top_browsing_frequency"),
-                      ("cart_completion_frequency", "top_cart_completion")):
-        out = out.join(most_common(scored, ["segment"], col, name), "segment", "left")
     if names:
         pairs = [x for i, n in enumerate(names) for x in (F.lit(i), F.lit(n))]
         label = F.try_element_at(F.create_map(*pairs), F.col("segment"))

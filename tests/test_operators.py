@@ -20,6 +20,8 @@ def _history_rows(seed=3):
     for item in ("a", "b", "c"):
         for i in range(rng.randint(1, 6)):
             rows.append((item, dt.datetime(2025, 2, 1) + dt.timedelta(days=i), rng.randint(0, 9)))
+    rows.append(("e", dt.datetime(1600, 1, 1), 1))
+    rows.append(("e", dt.datetime(9999, 12, 31, 23, 59), None))
     rows.append(("d", None, 4))
     rows.append(("d", dt.datetime(2025, 3, 1), 7))
     rng.shuffle(rows)
@@ -29,7 +31,7 @@ def _history_rows(seed=3):
 def test_previous_in_order_splits_a_hot_key(spark):
     rows = _history_rows()
     df = spark.createDataFrame(rows, "item string, t timestamp, stock int").repartition(5)
-    got = latest.previous_in_order(df, "item", ["t"], "stock", "prev", partitions=8)
+    got = latest.previous_in_order(df, "item", ["t"], "stock", "prev", latest.utc_day("t"))
     want = []
     by_item = {}
     for r in rows:

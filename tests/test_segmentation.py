@@ -7,6 +7,7 @@ from collections import Counter, defaultdict
 
 import numpy as np
 import pytest
+from pyspark.sql import functions as F
 
 import brute
 from compare import assert_same_bag
@@ -157,14 +158,34 @@ def test_fewer_points_than_k(spark):
     assert fit.centres == [(0.0, 0.0, 0.0), (1.0, 1.0, 1.0)] and fit.sizes == [5, 2]
 
 
-def test_batched_jobs_agree_with_in_task_trials(spark, sf0001):
+def test_trials_settle_with_every_segment_filled(spark, sf0001):
     survey = spark.read.parquet(os.path.join(sf0001, "survey_responses.parquet"))
     points = kmeans.weighted_points(sg.indexed_rows(survey), sg.INDEX_COLUMNS)
-    a = kmeans.batched_kmeans(points, sg.INDEX_COLUMNS, [3] * 8)
-    b = kmeans.kmeans_trials_in_tasks(points, sg.INDEX_COLUMNS, [3] * 8)
-    best_a = min(f.cost for f in a)
-    best_b = min(f.cost for f in b)
-    assert abs(best_a - best_b) <= 0.05 * min(best_a, best_b)
+    rows = points.collect()
+    x = np.repeat([[r[c] for c in sg.INDEX_COLUMNS] for r in rows], [int(r["weight"]) for r in rows], axis=0)
+    for fit in kmeans.batched_kmeans(points, sg.INDEX_COLUMNS, [2, 3, 3, 8]):
+        segments = ((x[:, None, :] - np.array(fit.centres)[None]) ** 2).sum(-1).argmin(1)
+        assert np.isclose(_check_fit(x, fit.centres, fit.sizes, segments), fit.cost)
+
+
+def test_cost_by_k_is_near_the_least(spark, folder):
+    x = _triples(_kept(folder))
+    points = len(np.unique(x, axis=0))
+    got = {r["k"]: r for r in sg.run_segment_cost_by_k(spark, folder).collect()}
+    assert sorted(got) == list(range(2, 9))
+    for k, row in got.items():
+        assert row["segments"] == min(k, points)
+        assert row["cost"] <= 1.05 * (_best_cost(x, k) if k < points else 0.0) + 1e-9
+
+
+def test_survey_without_complete_rows(spark, tmp_path, sf0001):
+    survey = spark.read.parquet(os.path.join(sf0001, "survey_responses.parquet"))
+    empty = survey.withColumn("shopping_satisfaction", F.lit(None).cast("string"))
+    empty.write.parquet(str(tmp_path / "survey_responses.parquet"))
+    assert sg.run_customer_segmentation(spark, str(tmp_path)).count() == 0
+    assert sg.run_segment_centres(spark, str(tmp_path)).count() == 0
+    kept = sg.run_segment_refinement_from_given_centres(spark, str(tmp_path)).collect()
+    assert sorted(tuple(r[1:4]) for r in kept) == list(CENTRES) and {r["size"] for r in kept} == {0}
 
 
 def test_label_dictionary_unseen_label_is_null(spark):
@@ -174,15 +195,3 @@ def test_label_dictionary_unseen_label_is_null(spark):
     probe = spark.createDataFrame([("a",), ("q",)], "x string")
     out = kmeans.apply_dictionary(probe, d, {"x": "i"}).collect()
     assert [r["i"] for r in out] == [2.0, None]
-
-
-def test_fixed_point_in_tasks_matches_spark_rounds(spark, sf0001):
-    survey = spark.read.parquet(os.path.join(sf0001, "survey_responses.parquet"))
-    points = kmeans.weighted_points(sg.indexed_rows(survey), sg.INDEX_COLUMNS)
-    # a deliberately poor start with a centre far from every point, so re-seeding is exercised
-    start = [(0.0, 0.0, 0.0), (0.1, 0.0, 0.0), (50.0, 50.0, 50.0)]
-    spark_fit = kmeans._fixed_point(points, sg.INDEX_COLUMNS, start)
-    task_fit = kmeans.fixed_points_in_tasks(points, sg.INDEX_COLUMNS, {3: start})[3]
-    assert task_fit.sizes == spark_fit.sizes
-    assert np.allclose(task_fit.centres, spark_fit.centres)
-    assert abs(task_fit.cost - spark_fit.cost) <= 1e-9 * max(1.0, spark_fit.cost)
