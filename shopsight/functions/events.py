@@ -42,14 +42,20 @@ def decode_body(body: Column | str = "body") -> Column:
     return F.make_valid_utf8(body.cast("string"))
 
 
-def parse_payload(text: Column) -> Column:
+def read_objects(text: Column) -> Column:
+    """The JSON objects of event text: exactly one, and not NULL, when the text is a valid payload."""
+    # inside brackets, anything but a single object gives no element, a NULL one or several
+    return F.from_json(F.concat(F.lit("["), text, F.lit("]")), T.ArrayType(PAYLOAD_SCHEMA), _PARSE_OPTIONS)
+
+
+def parse_payload(text: Column, objects: Column | None = None) -> Column:
     """Parses event text into a struct of the payload fields plus ``parsed``.
 
     ``parsed`` is true only when the text is one JSON object.  When it is not,
-    every field is NULL.
+    every field is NULL.  ``objects`` is the text's :func:`read_objects`, where
+    the caller has it as a column already.
     """
-    # inside brackets, anything but a single object gives no element, a NULL one or several
-    bodies = F.from_json(F.concat(F.lit("["), text, F.lit("]")), T.ArrayType(PAYLOAD_SCHEMA), _PARSE_OPTIONS)
+    bodies = read_objects(text) if objects is None else objects
     raw = F.get(bodies, F.lit(0))
     parsed = F.coalesce((F.size(bodies) == 1) & raw.isNotNull(), F.lit(False))
     fields = []

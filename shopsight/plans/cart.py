@@ -11,11 +11,11 @@ from __future__ import annotations
 
 import os
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from shopsight.functions.events import (abandonment_reason, decode_body, encode_event,
-                                        parse_payload)
+                                        parse_payload, read_objects)
 from shopsight.functions.parsing import iso_utc_timestamp, to_finite_double
 from shopsight.functions.text import fold_text
 from shopsight.functions.timeparts import utc_date, utc_hour_end, utc_hour_start, utc_month
@@ -166,48 +166,51 @@ def satisfaction_by_reason(messages: DataFrame) -> DataFrame:
 def reason_share_month_over_month(messages: DataFrame) -> DataFrame:
     """Monthly share of each folded reason and its change from the calendar month before.
 
-    Works on the (month, reason) aggregate only: the previous month is found
-    by an equi-join on the month shifted by one.
+    Every (month, reason) count also counts as the month after's earlier value,
+    so the messages are read once and nothing is joined.
     """
     df = messages.select(utc_month("enqueued_time").alias("month"),
                          abandonment_reason("body").alias("abandonment_reason"))
-    counts = _folded_reason_counts(df, ("month",))
-    shares = with_share(counts, "count", ["month"])
-    months = counts.groupBy("month").agg(F.sum("count").alias("_total"))
-    prev = shares.select(F.add_months("month", 1).alias("month"), F.col("reason_key").alias("_pk"),
-                         F.col("share").alias("_ps"))
-    prev_months = months.select(F.add_months("month", 1).alias("month"), F.lit(True).alias("_had"))
-    out = (shares.join(prev, (shares["month"] == prev["month"]) & shares["reason_key"].eqNullSafe(prev["_pk"]),
-                       "left").drop(prev["month"])
-                 .join(prev_months, "month", "left"))
-    previous = F.when(F.col("_had"), F.coalesce("_ps", F.lit(0.0)))
-    return out.select("month", "reason_key", "count", "share", previous.alias("previous_share"),
-                      (F.col("share") - previous).alias("share_change"))
-
-
-def cart_message_quarantine(messages: DataFrame) -> DataFrame:
-    """Messages whose payload cannot be used, with the first problem found.
+    none = F.lit(0).cast("long")
+    counts = _folded_reason_counts(df, ("month",)).select("reason_key", F.inline(F.array(
+        F.struct("month", "count", none.alias("before")),
+        F.struct(F.add_months("month", 1).alias("month"), none.alias("count"),
+                 F.when(F.col("month").isNotNull(), F.col("count")).alias("before")))))
+    month = Window.partitionBy("month")
+    shares = (counts.groupBy("month", "reason_key").agg(F.sum("count").alias("count"), F.sum("before").alias("before"))
+              .withColumn("share", F.try_divide("count", F.sum("count").over(month)))
+              .withColumn("previous_share", F.try_divide("before", F.sum("before").over(month))))
+    return shares.where(F.col("count") > 0).select(
+        "month", "reason_key", "count", "share", "previous_share",
+        (F.col("share") - F.col("previous_share")).alias("share_change"))
+
+
+def with_problem(messages: DataFrame) -> DataFrame:
+    """Adds ``problem``, the first problem of a message's body, NULL for a usable message.
 
     ``empty``, ``bad_utf8``, ``bad_json`` (not one JSON object) or
     ``missing_reason`` (the exact key is absent or null).
     """
-    return (messages.select("seq", "enqueued_time", message_problem().alias("problem"),
-                            decode_body("body").alias("body_text"))
-                    .where(F.col("problem").isNotNull()))
+    text = decode_body("body")
+    # a generated column is computed once, however often the checks and filters below use it
+    read = messages.select("*", F.explode(F.array(read_objects(text))).alias("_objects"))
+    payload = parse_payload(text, F.col("_objects"))
+    return read.withColumn("problem", (
+        F.when(F.octet_length("body") == 0, F.lit("empty"))
+         .when(~F.is_valid_utf8(F.col("body").cast("string")), F.lit("bad_utf8"))
+         .when(~payload.getField("parsed"), F.lit("bad_json"))
+         .when(payload.getField("abandonment_reason").isNull(), F.lit("missing_reason")))).drop("_objects")
 
 
-def message_problem(body: str = "body") -> F.Column:
-    """The first problem of a message body, or NULL for a usable message."""
-    payload = parse_payload(decode_body(body))
-    return (F.when(F.octet_length(body) == 0, F.lit("empty"))
-             .when(~F.is_valid_utf8(F.col(body).cast("string")), F.lit("bad_utf8"))
-             .when(~payload.getField("parsed"), F.lit("bad_json"))
-             .when(payload.getField("abandonment_reason").isNull(), F.lit("missing_reason")))
+def cart_message_quarantine(messages: DataFrame) -> DataFrame:
+    """Messages whose payload cannot be used, with the first problem found (see :func:`with_problem`)."""
+    return (with_problem(messages).where(F.col("problem").isNotNull())
+            .select("seq", "enqueued_time", "problem", decode_body("body").alias("body_text")))
 
 
 def usable_messages(messages: DataFrame) -> DataFrame:
     """Messages that pass the quarantine checks: the same test as a filter, no join."""
-    return messages.where(message_problem().isNull())
+    return with_problem(messages).where(F.col("problem").isNull()).drop("problem")
 
 
 def split_quarantine(messages: DataFrame, quarantine_path: str) -> DataFrame:
@@ -286,9 +289,11 @@ def run_reason_share_month_over_month(spark, source_dir):
 
 
 def run_cart_message_quarantine(spark: SparkSession, source_dir: str) -> DataFrame:
-    """Writes quarantined messages to their own table; returns them."""
-    path = os.path.join(run_folder(spark, "cart_message_quarantine"), "quarantine", "cart_messages")
-    cart_message_quarantine(_messages(spark, source_dir)).write.mode("overwrite").parquet(path)
+    """Writes quarantined messages to their own table and the counts of the others to theirs; returns the former."""
+    root = run_folder(spark, "cart_message_quarantine")
+    path = os.path.join(root, "quarantine", "cart_messages")
+    usable = split_quarantine(_messages(spark, source_dir), path)
+    reason_counts(usable).write.parquet(os.path.join(root, "curated", "reason_counts"))
     return spark.read.parquet(path)
 
 
