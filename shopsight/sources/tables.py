@@ -13,6 +13,8 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import types as T
 
+from shopsight.sources.files import read_promoted_csv
+
 ORDERS_COLUMNS = ("order_id", "warehouse", "region", "product", "order_qty", "order_date",
                   "delivery_date", "delivery_time_days", "status")
 INVENTORY_COLUMNS = ("inventory_id", "warehouse", "product", "stock_level", "reorder_level",
@@ -51,16 +53,23 @@ SCHEMAS = {
 
 
 class TableSource:
-    """A folder holding one Parquet table per name (``<root>/<name>.parquet``)."""
+    """A folder holding one table per name: ``<root>/<name>.parquet``, or ``.csv`` with ``fmt="csv"``.
+
+    CSV extracts have a header row and the columns of the declared schema in
+    their order; each may be a file or a folder of files.
+    """
 
-    def __init__(self, spark: SparkSession, root: str):
+    def __init__(self, spark: SparkSession, root: str, fmt: str = "parquet"):
         self.spark = spark
         self.root = root
+        self.fmt = fmt
 
     def path(self, name: str) -> str:
-        return os.path.join(self.root, f"{name}.parquet")
+        return os.path.join(self.root, f"{name}.{self.fmt}")
 
     def read(self, name: str) -> DataFrame:
+        if self.fmt == "csv":
+            return read_promoted_csv(self.spark, self.path(name), SCHEMAS[name])
         reader = self.spark.read
         if name in SCHEMAS:
             reader = reader.schema(SCHEMAS[name])
