@@ -9,14 +9,15 @@ texts, and takes these expectations as the new probabilities.
 
 from __future__ import annotations
 
-import math
 import os
 import pickle
 import re
 from collections import Counter
-from collections.abc import Iterator
+from collections.abc import Iterable, Iterator
 from functools import lru_cache
+from itertools import chain
 
+import numpy as np
 import pandas as pd
 import sentencepiece
 from pyspark.sql import Column, DataFrame, SparkSession
@@ -34,7 +35,10 @@ TRAINING_TEXTS = 500
 TRAINING_ROUNDS = 2
 #: Added to every piece's expected count.
 SMOOTHING = 0.1
-CACHED_WORDS = 200_000
+#: Words whose probabilities a task remembers, whose texts are scored together, and that are cut at once.
+CACHED_WORDS, WORDS_TOGETHER, WORDS_AT_ONCE = 100_000, 50_000, 1_000
+#: Stands for probabilities too small for a double.
+LEAST = 1e-323
 
 
 def words_of(text: str | None) -> list[str]:
@@ -53,55 +57,101 @@ def vocabulary(path: str) -> set[str]:
     return {p for p in pieces if p == WORD_START or re.fullmatch(WORD_START + r"?[^\W\d_]+", p) and p == p.lower()}
 
 
+def sums_over_cuts(cuts: np.ndarray, chances: np.ndarray, words: int) -> np.ndarray:
+    """For each word and length, the summed probability of all ways to cut its beginning of that length.
+
+    ``cuts`` has a row (word, start, end, piece) for each piece that may occur,
+    ``chances`` a row of probabilities for each of them.
+    """
+    sums = np.zeros((words, cuts[:, 2].max(initial=0) + 1, chances.shape[1]))
+    sums[:, 0] = 1
+    order = np.argsort(cuts[:, 1], kind="stable")
+    starts = np.searchsorted(cuts[order, 1], np.arange(sums.shape[1] + 1))
+    for start, (low, high) in enumerate(zip(starts[:-1], starts[1:])):
+        here = order[low:high]
+        word, end = cuts[here, 0], cuts[here, 2]
+        # a word's pieces with one start have different ends, so no place is added to twice
+        sums[word, end] += sums[word, start] * chances[here]
+    return sums
+
+
 class Model:
-    """Piece probabilities by language; ``table[piece]`` has one for each of ``languages``."""
-
-    def __init__(self, languages: list[str], table: dict[str, tuple[float, ...]], unknown: tuple[float, ...]):
-        self.languages, self.unknown = languages, unknown
-        # beginnings of pieces are marked by an empty entry, so a search ends where no piece goes on
-        self.table = {piece[:i]: () for piece in table for i in range(1, len(piece))} | table
-        self.longest = max(map(len, table), default=1)
-        self.word = lru_cache(CACHED_WORDS)(self._word)
-
-    def forward(self, word: str) -> list[list[float]]:
-        """For each length, every language's probability of the word's beginning of that length."""
-        get, size = self.table.get, len(word)
-        sums = [[1.0] * len(self.languages)] + [[0.0] * len(self.languages)] * size
-        for start in range(size):
-            before = sums[start]
-            for end in range(start + 1, size + 1):
-                found = get(word[start:end])
-                piece = found or (self.unknown if end == start + 1 else None)
-                if piece:
-                    sums[end] = [total + b * p for total, b, p in zip(sums[end], before, piece)]
-                if found is None:
-                    break
-        return sums
-
-    def _word(self, word: str) -> tuple[float, ...]:
-        return tuple(math.log(p) if p > 0 else -745.0 for p in self.forward(word)[-1])
-
-    def predict(self, text: str | None) -> tuple[str, float]:
-        """The likeliest language and its posterior probability, all languages being equally likely before."""
-        words = words_of(text)
-        if not words or not self.languages:
-            return UNDETERMINED, 0.0
-        sums = [math.fsum(x) for x in zip(*map(self.word, words))]
-        most = max(sums)
-        return self.languages[sums.index(most)], 1 / sum(math.exp(x - most) for x in sums)
-
-
-def expected_pieces(word: str, model: Model, language: int) -> Iterator[tuple[str, float]]:
-    """How often each piece is expected in the word, over all ways to cut it."""
-    forward = [x[language] for x in model.forward(word)]
-    if not forward[-1]:
-        return
-    backward = [0.0] * len(word) + [1.0]
-    for start in range(len(word) - 1, -1, -1):
-        for end in range(start + 1, min(len(word), start + model.longest) + 1):
-            if piece := model.table.get(word[start:end]) or (model.unknown if end == start + 1 else None):
-                backward[start] += piece[language] * backward[end]
-                yield word[start:end], forward[start] * piece[language] * backward[end] / forward[-1]
+    """Piece probabilities: a row of ``table`` for each piece and one for other letters, a column for each language."""
+
+    def __init__(self, languages: list[str], pieces: list[str], table: np.ndarray):
+        self.languages, self.table = languages, table
+        # beginnings of pieces are marked by -1, so a search ends where no piece goes on
+        self.ids = {piece[:i]: -1 for piece in pieces for i in range(1, len(piece))}
+        self.ids |= {piece: i for i, piece in enumerate(pieces)}
+        self.rows: dict[str, int] = {}
+        self.logs = np.empty((0, len(languages)))
+
+    def cuts(self, words: list[str]) -> np.ndarray:
+        """A row (word, start, end, piece) for each piece that may occur in the words."""
+        get, other, found = self.ids.get, len(self.table) - 1, []
+        for i, word in enumerate(words):
+            for start in range(len(word)):
+                for end in range(start + 1, len(word) + 1):
+                    piece = get(word[start:end])
+                    if piece is not None and piece >= 0:
+                        found += i, start, end, piece
+                    elif end == start + 1:
+                        found += i, start, end, other
+                    if piece is None:
+                        break
+        return np.array(found, np.int64).reshape(-1, 4)
+
+    def probabilities(self, words: list[str]) -> np.ndarray:
+        """Each word's probability in every language, over all ways to cut it."""
+        cuts = self.cuts(words)
+        return sums_over_cuts(cuts, self.table[cuts[:, 3]], len(words))[range(len(words)), [len(w) for w in words]]
+
+    def add_expected(self, counts: np.ndarray, words: list[str], languages: np.ndarray, times: np.ndarray) -> None:
+        """Adds to ``counts``, shaped like the table, how often each piece is expected in words of given languages."""
+        cuts, sizes = self.cuts(words), np.array([len(w) for w in words], np.int64)
+        word, start, end, piece = cuts.T
+        chances = self.table[piece, languages[word]][:, None]
+        forward = sums_over_cuts(cuts, chances, len(words))[:, :, 0]
+        mirrored = np.stack([word, sizes[word] - end, sizes[word] - start, piece], 1)
+        backward = sums_over_cuts(mirrored, chances, len(words))[:, :, 0]
+        whole = forward[word, sizes[word]]
+        share = forward[word, start] * chances[:, 0] * backward[word, sizes[word] - end]
+        share = np.divide(share, whole, out=np.zeros_like(share), where=whole > 0)
+        np.add.at(counts, (piece, languages[word]), share * times[word])
+
+    def predict(self, texts: Iterable[str | None]) -> Iterator[tuple[str, float]]:
+        """Each text's likeliest language and its posterior probability, all languages being equally likely before."""
+        group, size = [], 0
+        for text in texts:
+            group.append(words_of(text))
+            size += len(group[-1])
+            if size >= WORDS_TOGETHER:
+                yield from self._predict(group)
+                group, size = [], 0
+        yield from self._predict(group)
+
+    def _predict(self, texts: list[list[str]]) -> Iterator[tuple[str, float]]:
+        self._learn(set(chain.from_iterable(texts)))
+        for words in texts:
+            if not words or not self.languages:
+                yield UNDETERMINED, 0.0
+                continue
+            rows = np.fromiter(map(self.rows.__getitem__, words), np.int64, len(words))
+            sums = sum(self.logs[rows[i:i + WORDS_TOGETHER]].sum(0) for i in range(0, len(rows), WORDS_TOGETHER))
+            best = int(sums.argmax())
+            yield self.languages[best], float(1 / np.exp(sums - sums[best]).sum())
+
+    def _learn(self, words: set[str]) -> None:
+        """Makes sure that the words' log probabilities are at hand; forgets others when there are too many."""
+        new = words.difference(self.rows)
+        if len(self.rows) + len(new) > len(self.logs):
+            new, self.rows = words, {}
+            self.logs = np.empty((max(CACHED_WORDS, len(new)), len(self.languages)))
+        new = sorted(new, key=len)
+        for i in range(0, len(new), WORDS_AT_ONCE):
+            part, first = new[i:i + WORDS_AT_ONCE], len(self.rows)
+            self.logs[first:first + len(part)] = np.log(np.maximum(self.probabilities(part), LEAST))
+            self.rows.update(zip(part, range(first, first + len(part))))
 
 
 @lru_cache(maxsize=1)
@@ -131,30 +181,29 @@ def train(texts: DataFrame, pieces: set[str], most: int = TRAINING_TEXTS, rounds
     # few bytes but much work: one part for each core
     words = written(words.groupBy("lang", "word").agg(F.sum("n").alias("n")), "language")
     words = words.repartition(spark.sparkContext.defaultParallelism)
-    even = (1 / max(len(pieces), 1),) * len(languages)
-    model = languages, dict.fromkeys(pieces, even), even
+    pieces = sorted(pieces)
+    table = np.full((len(pieces) + 1, len(languages)), 1 / max(len(pieces), 1))
     for _ in range(rounds):
-        packed = pickle.dumps(model)
+        packed = pickle.dumps((languages, pieces, table))
 
         def expect(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-            own, counts = _loaded(packed), Counter()
+            own = _loaded(packed)
+            counts, number = np.zeros(own.table.shape), {lang: i for i, lang in enumerate(own.languages)}
             for batch in batches:
-                for lang, word, n in zip(batch["lang"], batch["word"], batch["n"]):
-                    for piece, times in expected_pieces(word, own, own.languages.index(lang)):
-                        counts[lang, piece] += n * times
-            yield pd.DataFrame([(*k, n) for k, n in counts.items()], columns=["lang", "piece", "n"])
-
-        found = words.mapInPandas(expect, "lang string, piece string, n double").groupBy("lang", "piece").agg(F.sum("n"))
-        # single letters outside the vocabulary share one entry, so the table is bounded by it
-        found = found.select("lang", F.col("sum(n)").alias("n"), "piece").collect()
-        counts = {p: [SMOOTHING] * len(languages) for p in pieces}
-        unknown = [SMOOTHING] * len(languages)
-        for row in found:
-            counts.get(row["piece"], unknown)[languages.index(row["lang"])] += row["n"]
-        totals = [sum(x) for x in zip(unknown, *counts.values())]
-        share = lambda own: tuple(n / t for n, t in zip(own, totals))
-        model = languages, {p: share(own) for p, own in counts.items()}, share(unknown)
-    return pickle.dumps(model)
+                for i in range(0, len(batch), WORDS_AT_ONCE):
+                    part = batch[i:i + WORDS_AT_ONCE]
+                    own.add_expected(counts, part["word"].tolist(), part["lang"].map(number).to_numpy(np.int64),
+                                     part["n"].to_numpy())
+            piece, lang = counts.nonzero()
+            yield pd.DataFrame({"lang": lang, "piece": piece, "n": counts[piece, lang]})
+
+        # at most one row for each entry of the table
+        found = words.mapInPandas(expect, "lang int, piece int, n double").groupBy("lang", "piece").agg(F.sum("n").alias("n"))
+        counts = np.full(table.shape, SMOOTHING)
+        for row in found.collect():
+            counts[row["piece"], row["lang"]] += row["n"]
+        table = counts / counts.sum(axis=0)
+    return pickle.dumps((languages, pieces, table))
 
 
 def identify_language(docs: DataFrame, model: bytes) -> DataFrame:
@@ -165,7 +214,7 @@ def identify_language(docs: DataFrame, model: bytes) -> DataFrame:
     """
     @F.pandas_udf("lang string, score double")
     def predict(texts: pd.Series) -> pd.DataFrame:
-        return pd.DataFrame([_loaded(model).predict(t) for t in texts], columns=["lang", "score"])
+        return pd.DataFrame(list(_loaded(model).predict(texts)), columns=["lang", "score"])
 
     docs = docs.drop("lang_pred", "score")
     found = docs.withColumn("_language", predict("text"))

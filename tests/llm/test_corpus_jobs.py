@@ -159,13 +159,12 @@ def test_language_of_held_out_texts(spark, sf001):
 
 
 def test_language_sums_all_segmentations():
-    model = language.Model(["x"], {"a": (0.5,), "b": (0.2,), "ab": (0.1,)}, (0.01,))
-    assert model.forward("ab")[-1] == [pytest.approx(0.5 * 0.2 + 0.1)]
-    expected = defaultdict(float)
-    for piece, n in language.expected_pieces("ab", model, 0):
-        expected[piece] += n
-    assert expected == {"a": pytest.approx(0.5), "b": pytest.approx(0.5), "ab": pytest.approx(0.5)}
-    assert model.predict(None) == model.predict("12 !") == (language.UNDETERMINED, 0.0)
+    model = language.Model(["x", "y"], ["a", "ab", "b"], np.array([[0.5, 0.1], [0.1, 0.2], [0.2, 0.3], [0.01, 0.02]]))
+    assert model.probabilities(["ab", "bca"]) == pytest.approx(np.array([[0.5 * 0.2 + 0.1, 0.1 * 0.3 + 0.2], [0.001, 0.0006]]))
+    counts = np.zeros((4, 2))
+    model.add_expected(counts, ["ab", "c"], np.array([0, 1]), np.array([2, 3]))
+    assert counts == pytest.approx(np.array([[1, 0], [1, 0], [1, 0], [0, 3]]))
+    assert list(model.predict([None, "12 !", ""])) == [(language.UNDETERMINED, 0.0)] * 3
 
 
 def test_nearest_vectors_equal_brute_force(spark):
