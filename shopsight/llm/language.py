@@ -25,29 +25,24 @@ from pyspark.sql import functions as F
 
 from shopsight.llm.tables import read_table, written
 
-WORD = re.compile(r"[^\W\d_]+")
+#: A run of letters; longer ones count as several words.
+WORD = re.compile(r"[^\W\d_]{1,64}")
 WORD_START = "▁"
 UNDETERMINED = "und"
-#: Longer words are scored in parts of this many letters.
-LONGEST = 64
 #: Texts that training reads for each language, about; all if there are fewer.
 TRAINING_TEXTS = 500
 TRAINING_ROUNDS = 2
 #: Added to every piece's expected count.
 SMOOTHING = 0.1
 #: Words whose probabilities a task remembers, whose texts are scored together, and that are cut at once.
-CACHED_WORDS, WORDS_TOGETHER, WORDS_AT_ONCE = 100_000, 50_000, 1_000
+CACHED_WORDS, WORDS_TOGETHER, WORDS_AT_ONCE = 200_000, 50_000, 5_000
 #: Stands for probabilities too small for a double.
 LEAST = 1e-323
 
 
 def words_of(text: str | None) -> list[str]:
-    """The text's letter runs in lower case, each marked as a word's start and cut to bounded parts."""
-    out = []
-    for word in WORD.findall((text or "").lower()):
-        out += [WORD_START + word] if len(word) <= LONGEST else [
-            (WORD_START if i == 0 else "") + word[i:i + LONGEST] for i in range(0, len(word), LONGEST)]
-    return out
+    """The text's letter runs in lower case."""
+    return WORD.findall((text or "").lower())
 
 
 def vocabulary(path: str) -> set[str]:
@@ -80,35 +75,44 @@ class Model:
 
     def __init__(self, languages: list[str], pieces: list[str], table: np.ndarray):
         self.languages, self.table = languages, table
-        # beginnings of pieces are marked by -1, so a search ends where no piece goes on
-        self.ids = {piece[:i]: -1 for piece in pieces for i in range(1, len(piece))}
-        self.ids |= {piece: i for i, piece in enumerate(pieces)}
+        # a search tree: each beginning of a piece is a node, found by its parent and last letter
+        starts = {piece[:i] for piece in pieces for i in range(len(piece) + 1)} | {""}
+        nodes = {start: i for i, start in enumerate(sorted(starts))}
+        steps = np.array([(-1, 0), *((nodes[start[:-1]] << 32 | ord(start[-1]), nodes[start]) for start in starts if start)])
+        self.steps, self.targets = steps[np.argsort(steps[:, 0])].T.copy()
+        self.piece_at = np.full(len(nodes), -1)
+        self.piece_at[[nodes[piece] for piece in pieces]] = range(len(pieces))
         self.rows: dict[str, int] = {}
         self.logs = np.empty((0, len(languages)))
 
-    def cuts(self, words: list[str]) -> np.ndarray:
-        """A row (word, start, end, piece) for each piece that may occur in the words."""
-        get, other, found = self.ids.get, len(self.table) - 1, []
-        for i, word in enumerate(words):
-            for start in range(len(word)):
-                for end in range(start + 1, len(word) + 1):
-                    piece = get(word[start:end])
-                    if piece is not None and piece >= 0:
-                        found += i, start, end, piece
-                    elif end == start + 1:
-                        found += i, start, end, other
-                    if piece is None:
-                        break
-        return np.array(found, np.int64).reshape(-1, 4)
+    def cuts(self, words: list[str]) -> tuple[np.ndarray, np.ndarray]:
+        """A row (word, start, end, piece) for each piece that may occur in the words; the words' sizes."""
+        sizes = np.array([len(word) for word in words], np.int64)
+        letters = np.frombuffer("".join(words).encode("utf-32-le"), np.uint32).astype(np.int64)
+        word, ends = np.repeat(np.arange(len(words)), sizes), np.cumsum(sizes)
+        first, ends = (ends - sizes)[word], ends[word]
+        at, node, length, found = np.arange(len(letters)), np.zeros(len(letters), np.int64), 0, []
+        while len(at):
+            step = node << 32 | letters[at + length]
+            place = np.minimum(np.searchsorted(self.steps, step), len(self.steps) - 1)
+            known, node, length = self.steps[place] == step, self.targets[place], length + 1
+            piece = np.where(known, self.piece_at[node], -1)
+            if length == 1:
+                piece[piece < 0] = len(self.table) - 1
+            here, start = piece >= 0, at - first[at]
+            found.append(np.stack([word[at], start, start + length, piece], 1)[here])
+            more = known & (at + length < ends[at])
+            at, node = at[more], node[more]
+        return np.concatenate(found or [np.zeros((0, 4), np.int64)]), sizes
 
     def probabilities(self, words: list[str]) -> np.ndarray:
         """Each word's probability in every language, over all ways to cut it."""
-        cuts = self.cuts(words)
-        return sums_over_cuts(cuts, self.table[cuts[:, 3]], len(words))[range(len(words)), [len(w) for w in words]]
+        cuts, sizes = self.cuts(words)
+        return sums_over_cuts(cuts, self.table[cuts[:, 3]], len(words))[range(len(words)), sizes]
 
     def add_expected(self, counts: np.ndarray, words: list[str], languages: np.ndarray, times: np.ndarray) -> None:
         """Adds to ``counts``, shaped like the table, how often each piece is expected in words of given languages."""
-        cuts, sizes = self.cuts(words), np.array([len(w) for w in words], np.int64)
+        cuts, sizes = self.cuts(words)
         word, start, end, piece = cuts.T
         chances = self.table[piece, languages[word]][:, None]
         forward = sums_over_cuts(cuts, chances, len(words))[:, :, 0]
@@ -150,7 +154,8 @@ class Model:
         new = sorted(new, key=len)
         for i in range(0, len(new), WORDS_AT_ONCE):
             part, first = new[i:i + WORDS_AT_ONCE], len(self.rows)
-            self.logs[first:first + len(part)] = np.log(np.maximum(self.probabilities(part), LEAST))
+            chances = self.probabilities([WORD_START + word for word in part])
+            self.logs[first:first + len(part)] = np.log(np.maximum(chances, LEAST))
             self.rows.update(zip(part, range(first, first + len(part))))
 
 
@@ -192,7 +197,7 @@ def train(texts: DataFrame, pieces: set[str], most: int = TRAINING_TEXTS, rounds
             for batch in batches:
                 for i in range(0, len(batch), WORDS_AT_ONCE):
                     part = batch[i:i + WORDS_AT_ONCE]
-                    own.add_expected(counts, part["word"].tolist(), part["lang"].map(number).to_numpy(np.int64),
+                    own.add_expected(counts, (WORD_START + part["word"]).tolist(), part["lang"].map(number).to_numpy(np.int64),
                                      part["n"].to_numpy())
             piece, lang = counts.nonzero()
             yield pd.DataFrame({"lang": lang, "piece": piece, "n": counts[piece, lang]})
@@ -217,7 +222,8 @@ def identify_language(docs: DataFrame, model: bytes) -> DataFrame:
         return pd.DataFrame(list(_loaded(model).predict(texts)), columns=["lang", "score"])
 
     docs = docs.drop("lang_pred", "score")
-    found = docs.withColumn("_language", predict("text"))
+    # or else a later filter on the prediction would score every text a second time
+    found = docs.withColumn("_language", predict.asNondeterministic()("text"))
     return found.select(*docs.columns, F.col("_language.lang").alias("lang_pred"), F.col("_language.score").alias("score"))
 
 

@@ -79,13 +79,13 @@ def registers(sets: list[np.ndarray]) -> np.ndarray:
     zeros = zeros.astype(np.uint64)
     mantissa = (least << (zeros + np.uint64(1))) >> np.uint64(64 - MANTISSA_BITS)
     packed = ((zeros << np.uint64(MANTISSA_BITS)) | mantissa).astype(np.uint16)
-    source, rng = packed.copy(), np.random.default_rng(7)
-    filled = full.copy()
-    while not filled.all():
-        lender = rng.permutation(BUCKETS)
-        take = ~filled & full[:, lender]
-        packed[take] = source[:, lender][take]
-        filled |= take
+    rng = np.random.default_rng(7)
+    row, empty = np.nonzero(~full)
+    while len(row):
+        lender = rng.permutation(BUCKETS)[empty]
+        lends = full[row, lender]
+        packed[row[lends], empty[lends]] = packed[row[lends], lender[lends]]
+        row, empty = row[~lends], empty[~lends]
     return packed
 
 

@@ -16,7 +16,7 @@ import pyarrow as pa
 
 BASE = 0x9E3779B97F4A7C15
 STEP = np.uint64(0xD6E8FEB86659FD93)
-SLICE_BYTES = 1 << 21
+SLICE_BYTES = 1 << 19
 
 #: Bytes of A-Z mapped to a-z, others kept.
 LOWER = np.array([b + 32 if 65 <= b <= 90 else b for b in range(256)], np.uint8)
@@ -63,7 +63,7 @@ def _powers(base: int, count: int) -> np.ndarray:
 
 
 def text_slices(texts: pa.Array) -> Iterator[tuple[int, np.ndarray, np.ndarray]]:
-    """(first row, bytes, offsets) of slices of about 2 MB; NULL counts as empty, no text is cut."""
+    """(first row, bytes, offsets) of slices of about 512 KB; NULL counts as empty, no text is cut."""
     texts = texts.cast(pa.large_binary()).fill_null(b"")
     if not len(texts):
         return
