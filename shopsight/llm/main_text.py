@@ -202,7 +202,7 @@ class Model:
     def extract(self, html: str | None) -> str:
         page = parse_page(html or "")
         kinds = self.kinds(page)
-        return "\n".join(line for i, line in page.blocks if kinds[i][MAIN] > kinds[i][OTHER])
+        return "\n".join(line for i, line in page.blocks if kinds[i][MAIN] >= kinds[i][OTHER])
 
 
 def page_counts(html: str) -> Iterator[tuple[str, int]]:
@@ -249,7 +249,8 @@ def extract_main_text(pages: DataFrame, model: Model) -> DataFrame:
     def extract(pages: pd.Series) -> pd.Series:
         return pages.map(model.extract)
 
-    return pages.withColumn("text", extract("html"))
+    # or else a later filter on the text would extract it a second time
+    return pages.withColumn("text", extract.asNondeterministic()("html"))
 
 
 def run_main_text(spark: SparkSession, folder: str) -> DataFrame:

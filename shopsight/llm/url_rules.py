@@ -116,7 +116,8 @@ def judge_urls(pages: DataFrame, rules: list[Rule], otherwise: str = ALLOW) -> D
         def look_up(hosts: pd.Series, paths: pd.Series) -> pd.DataFrame:
             return pd.DataFrame([longest_rule(trie.value, *x) for x in zip(hosts, paths)], columns=["rule", "verdict"])
 
-        judged = judged.withColumn("_next", look_up("host", "path")).withColumn("_found", F.expr(
+        # or else each use of the result would look the rules up again
+        judged = judged.withColumn("_next", look_up.asNondeterministic()("host", "path")).withColumn("_found", F.expr(
             "if(coalesce(length(_next.rule), 0) > coalesce(length(_found.rule), 0), _next, _found)")).drop("_next")
     return judged.select(*pages.columns, "host", "path", F.col("_found.rule").alias("rule"),
                          F.coalesce("_found.verdict", F.lit(otherwise)).alias("verdict"))

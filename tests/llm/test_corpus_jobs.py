@@ -217,6 +217,24 @@ def test_main_text(spark):
     assert got == {1: "A & B\nFirst bold text, next line.\nSecond.", 2: "", 3: "", 4: "", 5: ""}
 
 
+def test_main_text_without_a_named_frame(spark):
+    """Pages made up for the test, whose article has no telling name or no frame at all."""
+    first = "The council decided on Monday to rebuild the old bridge over the river, after years of talks."
+    second = "Work starts in spring and will take about two years, said the mayor."
+    menu = '<nav><ul><li><a href="/">Home</a></li><li><a href="/n">News</a></li></ul></nav>'
+    talk = '<div class="comments"><h3>Comments</h3><div class="comment"><p>Great news for all of us!</p></div></div>'
+    article = f"<h1>Bridge</h1><p>{first}</p>%s<p>{second}</p>"
+    pages = {
+        1: f"{menu}<div class=xq>{article % '<ul><li>One</li><li>Two</li></ul>'}{talk}</div><footer>Imprint</footer>",
+        2: f"{menu}{article % ''}<footer>Imprint</footer>",
+        3: f"{menu}<article>{article % '<div class=advert><p>Buy our shoes!</p></div>'}</article>",
+        4: first}
+    model = main_text.train(main_text.labelled_pages(spark))
+    got = {i: model.extract(html).split("\n") for i, html in pages.items()}
+    assert got == {1: ["Bridge", first, "One", "Two", second], 2: ["Bridge", first, second],
+                   3: ["Bridge", first, second], 4: [first]}
+
+
 def test_messages_give_exact_marginals(spark):
     """Sum-product equals adding up all ways to label a small tree."""
     from itertools import product
