@@ -235,6 +235,11 @@ def test_main_text_without_a_named_frame(spark):
                    3: ["Bridge", first, second], 4: [first]}
 
 
+def test_a_stray_quote_does_not_hide_text():
+    page = main_text.parse_page("""<a href="/x"">One</a><p>Body.</p><a href="/y"">Two</a><p title='a > b' id = "c>d">More""")
+    assert [line for _, line in page.blocks] == ["One", "Body.", "Two", "More"]
+
+
 def test_messages_give_exact_marginals(spark):
     """Sum-product equals adding up all ways to label a small tree."""
     from itertools import product
