@@ -28,10 +28,12 @@ from shopsight.llm.tables import read_table
 #: Elements whose content is never text of the page.
 SILENT = "script|style|noscript|template|iframe|svg|textarea|title|select|object"
 #: The attributes of a tag.  A quote opens a value only right after "="; elsewhere it is a character like any other.
-ATTRIBUTES = r"""(?:[\s/]*+[^\s/>][^\s/>=]*+(?:\s*+=\s*+(?:"[^"]*+"|'[^']*+'|[^\s"'>][^\s>]*+)?+)?+)*+[\s/]*+"""
+ATTRIBUTES = r"""(?:[\s/]*+[^\s/>][^\s/>=]*+(?:\s*+=\s*+(?:"[^"]*+"|'[^']*+'|[^\s"'>][^\s>]*+)?+)?+)*+"""
 TOKEN = re.compile(
-    rf"""<(?:!--.*?(?:--!?>|\Z)|({SILENT})(?![^\s/>]).*?(?:</\1(?![^\s/>])[^>]*(?:>|\Z)|\Z)"""
-    rf"""|(/?)([a-z][^\s/>]*+)({ATTRIBUTES})(?:>|\Z)|[!?/][^>]*(?:>|\Z))""",
+    # an svg element may close itself; on the other silent ones the slash means nothing
+    rf"""<(?:!--.*?(?:--!?>|\Z)|svg(?=[\s/]){ATTRIBUTES}[\s/]*/>"""
+    rf"""|({SILENT})(?![^\s/>]).*?(?:</\1(?![^\s/>])[^>]*(?:>|\Z)|\Z)"""
+    rf"""|(/?)([a-z][^\s/>]*+)({ATTRIBUTES}[\s/]*+)(?:>|\Z)|[!?/][^>]*(?:>|\Z))""",
     re.IGNORECASE | re.DOTALL)
 ATTRIBUTE = re.compile(r"""(?<![^\s"'])(class|id|role|data-main)\s*=\s*(?:"([^"]*)"|'([^']*)'|([^\s"'>]+))""",
                        re.IGNORECASE)

@@ -240,6 +240,12 @@ def test_a_stray_quote_does_not_hide_text():
     assert [line for _, line in page.blocks] == ["One", "Body.", "Two", "More"]
 
 
+def test_an_icon_that_closes_itself_does_not_hide_text():
+    icons = """<p>One<svg/><p>Two<SVG class="a>b" width=1 /><svg viewBox='0 0 1 1' /><p>Three"""
+    page = main_text.parse_page(icons + "<svg><text>label</text><svg/></svg><p>Four<svg width=1/>drawn</svg><script/>x</script>.")
+    assert [line for _, line in page.blocks] == ["One", "Two", "Three", "Four."]
+
+
 def test_messages_give_exact_marginals(spark):
     """Sum-product equals adding up all ways to label a small tree."""
     from itertools import product
