@@ -10,6 +10,12 @@ The ``run_*`` functions stream a landed message folder to its end with an
 ``availableNow`` trigger and return the resulting table, for scheduled
 catch-up runs and tests.  Restarting any of them with the same checkpoint
 resumes after the last committed offset: nothing is counted twice.
+
+Their ``files_per_batch`` is how many message files one micro-batch reads at
+most, ``None`` for all that have landed.  It bounds the work between two
+commits and leaves the results as they are, except for the watermarked trend:
+there the watermark moves between micro-batches, so that job sets no limit
+unless asked to.
 """
 
 from __future__ import annotations
@@ -34,7 +40,7 @@ from shopsight.streaming.runner import run_to_end, start_snapshot_query
 
 LANDED_COLUMNS = ("seq", "partition", "partition_key", "enqueued_time") + EVENT_FIELDS + (
     "sent_at", "parsed")
-# Files per micro-batch when a catch-up run works through a landed backlog.
+# Files per micro-batch, unless the caller says otherwise, where the number does not change the result.
 CATCH_UP_FILES_PER_BATCH = 100
 
 
@@ -67,13 +73,14 @@ def start_cart_abandonment_stream(messages: DataFrame, serving: Sequence[Serving
     return queries
 
 
-def run_cart_abandonment_stream(spark: SparkSession, source_dir: str) -> DataFrame:
+def run_cart_abandonment_stream(spark: SparkSession, source_dir: str,
+                                files_per_batch: int | None = CATCH_UP_FILES_PER_BATCH) -> DataFrame:
     """Streams the cart messages of a table folder to their end; returns the serving table."""
     root = run_folder(spark, "cart_abandonment_stream")
     serving = ParquetServingTable(os.path.join(root, "serving", "cart_abandonment"))
     mirror = ParquetServingTable(os.path.join(root, "serving", "cart_abandonment_mirror"))
     messages = read_message_files(spark, TableSource(spark, source_dir).path("cart_messages"),
-                                  CATCH_UP_FILES_PER_BATCH)
+                                  files_per_batch)
     run_to_end(start_cart_abandonment_stream(
         messages, [serving], os.path.join(root, "checkpoints", "counts"), [mirror],
         os.path.join(root, "checkpoints", "mirror"), available_now=True))
@@ -101,11 +108,12 @@ def start_cart_events_landing(messages: DataFrame, events_path: str, checkpoint:
     return writer.start(events_path)
 
 
-def run_cart_events_landing(spark: SparkSession, source_dir: str) -> DataFrame:
+def run_cart_events_landing(spark: SparkSession, source_dir: str,
+                            files_per_batch: int | None = CATCH_UP_FILES_PER_BATCH) -> DataFrame:
     root = run_folder(spark, "cart_events_landing")
     path = os.path.join(root, "events")
     messages = read_message_files(spark, TableSource(spark, source_dir).path("cart_messages"),
-                                  CATCH_UP_FILES_PER_BATCH)
+                                  files_per_batch)
     run_to_end([start_cart_events_landing(messages, path, os.path.join(root, "checkpoints", "landing"),
                                           available_now=True)])
     return spark.read.parquet(path)
@@ -148,11 +156,12 @@ def start_cart_abandonment_dedup(messages: DataFrame, serving: Sequence[ServingT
     return start_snapshot_query(result, serving, checkpoint, available_now=available_now)
 
 
-def run_cart_abandonment_dedup(spark: SparkSession, source_dir: str) -> DataFrame:
+def run_cart_abandonment_dedup(spark: SparkSession, source_dir: str,
+                               files_per_batch: int | None = CATCH_UP_FILES_PER_BATCH) -> DataFrame:
     root = run_folder(spark, "cart_abandonment_dedup")
     serving = ParquetServingTable(os.path.join(root, "serving", "cart_abandonment_dedup"))
     messages = read_message_files(spark, TableSource(spark, source_dir).path("cart_messages"),
-                                  CATCH_UP_FILES_PER_BATCH)
+                                  files_per_batch)
     run_to_end([start_cart_abandonment_dedup(messages, [serving],
                                              os.path.join(root, "checkpoints", "dedup"),
                                              available_now=True)])
@@ -185,11 +194,19 @@ def start_abandonment_trend_watermarked(messages: DataFrame, path: str, checkpoi
     return writer.start(path)
 
 
-def run_abandonment_trend_watermarked_stream(spark: SparkSession, source_dir: str) -> DataFrame:
+def run_abandonment_trend_watermarked_stream(spark: SparkSession, source_dir: str,
+                                             files_per_batch: int | None = None) -> DataFrame:
+    """Streams the cart messages of a table folder to their end; returns the hours that are final.
+
+    By default all landed files are one micro-batch, in which no event is late,
+    so the counts depend neither on the number of files nor on their order.
+    With ``files_per_batch`` the watermark moves after that many files, and
+    later micro-batches drop the events of hours it has passed.
+    """
     root = run_folder(spark, "abandonment_trend_watermarked")
     path = os.path.join(root, "trend")
     messages = read_message_files(spark, TableSource(spark, source_dir).path("cart_messages"),
-                                  CATCH_UP_FILES_PER_BATCH)
+                                  files_per_batch)
     run_to_end([start_abandonment_trend_watermarked(messages, path,
                                                     os.path.join(root, "checkpoints", "trend"),
                                                     available_now=True)])
@@ -216,7 +233,8 @@ def segment_reason_result(messages: DataFrame, dictionary: DataFrame, centres: S
 
 
 def run_segment_reason_counts_stream(spark: SparkSession, source_dir: str,
-                                     centres: Sequence[Centre] | None = None) -> DataFrame:
+                                     centres: Sequence[Centre] | None = None,
+                                     files_per_batch: int | None = CATCH_UP_FILES_PER_BATCH) -> DataFrame:
     from shopsight.plans.segmentation import DEFAULT_CENTRES
 
     root = run_folder(spark, "segment_reason_counts_stream")
@@ -224,7 +242,7 @@ def run_segment_reason_counts_stream(spark: SparkSession, source_dir: str,
     # fitted once; checkpointed so the stream never rescans the survey
     dictionary = fitted_dictionary(complete_rows(src.survey())).checkpoint(eager=True)
     serving = ParquetServingTable(os.path.join(root, "serving", "segment_reasons"))
-    messages = read_message_files(spark, src.path("cart_messages"), CATCH_UP_FILES_PER_BATCH)
+    messages = read_message_files(spark, src.path("cart_messages"), files_per_batch)
     result = segment_reason_result(messages, dictionary, centres or DEFAULT_CENTRES)
     run_to_end([start_snapshot_query(result, [serving], os.path.join(root, "checkpoints", "segments"),
                                      available_now=True)])
@@ -242,12 +260,13 @@ def publish_survey_events(survey: DataFrame, path: str) -> None:
     messages.write.mode("overwrite").parquet(path)
 
 
-def run_survey_replay_stream_counts(spark: SparkSession, source_dir: str) -> DataFrame:
+def run_survey_replay_stream_counts(spark: SparkSession, source_dir: str,
+                                    files_per_batch: int | None = CATCH_UP_FILES_PER_BATCH) -> DataFrame:
     root = run_folder(spark, "survey_replay_stream_counts")
     landed = os.path.join(root, "broker", "survey_events")
     publish_survey_events(TableSource(spark, source_dir).survey(), landed)
     serving = ParquetServingTable(os.path.join(root, "serving", "cart_abandonment"))
-    messages = read_message_files(spark, landed, CATCH_UP_FILES_PER_BATCH)
+    messages = read_message_files(spark, landed, files_per_batch)
     run_to_end(start_cart_abandonment_stream(messages, [serving],
                                              os.path.join(root, "checkpoints", "counts"),
                                              available_now=True))

@@ -1,4 +1,9 @@
-"""Streaming curation of orders and upserts of inventory snapshots."""
+"""Streaming curation of orders and upserts of inventory snapshots.
+
+The ``run_*`` functions stream a folder to its end.  Their ``files_per_batch``
+is how many files one micro-batch reads at most, ``None`` for all that have
+landed; it bounds the work between two commits and leaves the results as they are.
+"""
 
 from __future__ import annotations
 
@@ -16,7 +21,7 @@ from shopsight.sources.tables import INVENTORY_RAW_SCHEMA, ORDERS_RAW_SCHEMA, Ta
 from shopsight.sources.workspace import run_folder
 from shopsight.streaming.runner import run_to_end
 
-# Files per micro-batch when a catch-up run works through a landed backlog.
+# Files per micro-batch, unless the caller says otherwise.
 CATCH_UP_FILES_PER_BATCH = 100
 
 
@@ -47,11 +52,12 @@ def start_orders_stream_curate(raw_stream: DataFrame, curated_path: str, checkpo
     return writer.start(curated_path)
 
 
-def run_orders_stream_curate(spark: SparkSession, source_dir: str) -> DataFrame:
+def run_orders_stream_curate(spark: SparkSession, source_dir: str,
+                             files_per_batch: int | None = CATCH_UP_FILES_PER_BATCH) -> DataFrame:
     root = run_folder(spark, "orders_stream_curate")
     path = os.path.join(root, "curated", "orders")
     raw = read_raw_stream(spark, TableSource(spark, source_dir).path("orders_raw"), ORDERS_RAW_SCHEMA,
-                          files_per_batch=CATCH_UP_FILES_PER_BATCH)
+                          files_per_batch=files_per_batch)
     run_to_end([start_orders_stream_curate(raw, path, os.path.join(root, "checkpoints", "orders"),
                                            available_now=True)])
     return spark.read.parquet(path)
@@ -162,11 +168,12 @@ def start_inventory_stream_upsert(raw_stream: DataFrame, state_root: str, checkp
     return writer.start()
 
 
-def run_inventory_stream_upsert(spark: SparkSession, source_dir: str) -> DataFrame:
+def run_inventory_stream_upsert(spark: SparkSession, source_dir: str,
+                                files_per_batch: int | None = CATCH_UP_FILES_PER_BATCH) -> DataFrame:
     root = run_folder(spark, "inventory_stream_upsert")
     state = os.path.join(root, "current", "inventory")
     raw = read_raw_stream(spark, TableSource(spark, source_dir).path("inventory_raw"),
-                          INVENTORY_RAW_SCHEMA, files_per_batch=CATCH_UP_FILES_PER_BATCH)
+                          INVENTORY_RAW_SCHEMA, files_per_batch=files_per_batch)
     run_to_end([start_inventory_stream_upsert(raw, state, os.path.join(root, "checkpoints", "upsert"),
                                               available_now=True)])
     return read_current_inventory(spark, state)

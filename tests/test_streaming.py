@@ -183,6 +183,25 @@ def test_watermarked_trend_is_final_and_counts_match(spark, folder):
         assert n <= batch[(start, reason)]
 
 
+def test_watermarked_trend_of_many_files_is_that_of_one(spark, data_root, scratch):
+    """The newest messages land first, in many more files than the other jobs read at once."""
+    source = os.path.join(data_root, "sf0.001")
+    newest_first = pq.read_table(os.path.join(source, "cart_messages.parquet")).sort_by([("enqueued_time", "descending")])
+    landing = os.path.join(scratch, "cart_messages.parquet")
+    os.makedirs(landing)
+    for i, start in enumerate(range(0, newest_first.num_rows, 3)):
+        path = os.path.join(landing, f"part-{i:03d}.parquet")
+        pq.write_table(newest_first.slice(start, 3), path)
+        os.utime(path, (1_700_000_000 + i, 1_700_000_000 + i))
+    # a watermark drops events from the second micro-batch after the one that moved it
+    assert len(os.listdir(landing)) > 2 * cart_streams.CATCH_UP_FILES_PER_BATCH
+    want = spark_rows(cart_streams.run_abandonment_trend_watermarked_stream(spark, source))
+    assert_same_bag(cart_streams.run_abandonment_trend_watermarked_stream(spark, scratch), want)
+    limited = cart_streams.run_abandonment_trend_watermarked_stream(
+        spark, scratch, files_per_batch=cart_streams.CATCH_UP_FILES_PER_BATCH)
+    assert limited.count() < len(want)
+
+
 def test_inventory_upsert_with_many_buckets_touches_few(spark, folder, scratch):
     # many buckets: each small batch rewrites only the buckets it touches
     files = _split(os.path.join(folder, "inventory_raw.parquet"), os.path.join(scratch, "parts"), 6)
