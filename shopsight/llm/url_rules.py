@@ -98,6 +98,17 @@ def path_of(url: str) -> Column:
     return F.regexp_extract(F.coalesce(url, F.lit("")), r"(?s)^.*?://[^/?#]*([^?#]*)", 1)
 
 
+def _overrides(later: str, found: str) -> Column:
+    """Whether a later trie's rule stands against the one found so far, as it would if both were in one trie.
+
+    The longer rule does, of two equally long ones that with the longer host;
+    a rule that comes again does unless the verdict is ``block`` already.
+    """
+    size = "struct(length({0}.rule), length(substring_index({0}.rule, '/', 1)))".format
+    return F.expr(f"{later}.rule is not null and ({found}.rule is null or if({later}.rule = {found}.rule, "
+                  f"{found}.verdict != '{BLOCK}', {size(later)} > {size(found)}))")
+
+
 def judge_urls(pages: DataFrame, rules: list[Rule], otherwise: str = ALLOW) -> DataFrame:
     """``pages`` with host, path, rule and verdict of its ``url``.
 
@@ -117,8 +128,8 @@ def judge_urls(pages: DataFrame, rules: list[Rule], otherwise: str = ALLOW) -> D
             return pd.DataFrame([longest_rule(trie.value, *x) for x in zip(hosts, paths)], columns=["rule", "verdict"])
 
         # or else each use of the result would look the rules up again
-        judged = judged.withColumn("_next", look_up.asNondeterministic()("host", "path")).withColumn("_found", F.expr(
-            "if(coalesce(length(_next.rule), 0) > coalesce(length(_found.rule), 0), _next, _found)")).drop("_next")
+        judged = judged.withColumn("_next", look_up.asNondeterministic()("host", "path")).withColumn(
+            "_found", F.when(_overrides("_next", "_found"), F.col("_next")).otherwise(F.col("_found"))).drop("_next")
     return judged.select(*pages.columns, "host", "path", F.col("_found.rule").alias("rule"),
                          F.coalesce("_found.verdict", F.lit(otherwise)).alias("verdict"))
 

@@ -151,6 +151,18 @@ def test_url_rules(spark):
     assert (got[0].host, got[0].path) == ("a.org", "/x")
 
 
+def test_rules_in_several_tries_judge_as_in_one(spark, monkeypatch):
+    rules = [("a.org", "/x", "allow"), ("a.org", "/x", "block"), ("b.org", "/", "block"), ("B.org", "/", "allow"),
+             ("www.c.org", "/", "allow"), ("c.org", "/page", "block"), ("d.org", "/page", "block"), ("www.d.org", "/", "allow"),
+             ("org", "/", "block")]
+    cases = [("http://a.org/x", "block", "a.org/x"), ("http://b.org/", "block", "b.org/"), ("http://e.org/", "block", "org/"),
+             ("http://www.c.org/page", "allow", "www.c.org/"), ("http://www.d.org/page", "allow", "www.d.org/")]
+    pages = spark.createDataFrame([(url,) for url, _, _ in cases], "url string").coalesce(1)
+    for size in (100, 2, 1):
+        monkeypatch.setattr(url_rules, "TRIE_RULES", size)
+        assert [(r.url, r.verdict, r.rule) for r in url_rules.judge_urls(pages, rules).collect()] == cases
+
+
 def test_language_of_held_out_texts(spark, sf001):
     docs = spark.read.parquet(f"{sf001}/documents.parquet")
     labels = {r.doc_id: r.lang for r in docs.collect()}
