@@ -99,11 +99,16 @@ def _search(k: int):
         square = lambda rows: np.stack([np.pad(x, (0, width - len(x))) for x in rows]).astype(np.int64)
         index, found = BitSlicedIndex(square(vectors["parts"])), []
         for query_id, query in zip(queries["query_id"], square(queries["parts"])):
-            among = index.all.copy()
-            own = slice(*np.searchsorted(ids, [query_id, query_id + 1]))
-            for row in range(own.start, own.stop):
-                among[row >> 6] &= ~np.uint64(1 << (row & 63))
-            best = index.top(query, k, among)
+            among, own, best, missing = index.all.copy(), np.array([query_id]), np.zeros(0, np.int64), k
+            while missing:  # an id with several vectors may take several of the best rows
+                for start, end in zip(np.searchsorted(ids, own), np.searchsorted(ids, own, "right")):
+                    rows = np.arange(start, end, dtype=np.uint64)
+                    np.bitwise_and.at(among, rows >> 6, ~(np.uint64(1) << (rows & 63)))
+                rows = index.top(query, missing, among)
+                if not len(rows):
+                    break
+                own = np.unique(ids[rows])
+                best, missing = np.concatenate([best, rows]), missing - len(own)
             found.append(np.column_stack([np.full(len(best), query_id), ids[best], index.vectors[best] @ query]))
         return pd.DataFrame(np.concatenate(found), columns=["query_id", "vec_id", "score"])
     return search

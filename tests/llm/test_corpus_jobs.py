@@ -193,6 +193,15 @@ def test_nearest_vectors_equal_brute_force(spark):
     assert got == want
 
 
+def test_an_id_with_several_vectors_takes_one_place(spark):
+    rows = [(0, [1.0, 0.0])] + [(1, [9.0, float(i)]) for i in range(100)] + [(2, [8.0, float(i)]) for i in range(70)]
+    rows += [(i, [float(8 - i), 0.0]) for i in range(3, 7)]
+    vectors = spark.createDataFrame(rows, "vec_id long, embedding array<double>")
+    for k, want in ((3, [1, 2, 3]), (5, [1, 2, 3, 4, 5]), (9, [1, 2, 3, 4, 5, 6])):
+        got = similar_vectors.nearest_vectors(vectors, vectors.where("vec_id = 0"), k).orderBy("rank").collect()
+        assert [r.vec_id for r in got] == want and [r.score for r in got[:3]] == [9 << 16, 8 << 16, 5 << 16]
+
+
 def test_shards_are_even_and_keep_copies_together(spark):
     docs = spark.createDataFrame([(i, "x" * (i % 90) if i % 3 else "copy of a text") for i in range(3000)]
                                  + [(None, None), (5, "a"), (5, "a")], "doc_id long, text string")
