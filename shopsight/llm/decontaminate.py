@@ -20,7 +20,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from shopsight.llm.tables import read_table
+from shopsight.llm.tables import read_table, written
 from shopsight.llm.words import Words, byte_class, text_slices, words_of
 
 #: Words are runs of 0-9, a-z and characters beyond ASCII.
@@ -159,8 +159,9 @@ def mark_passages(docs: DataFrame, benchmark: DataFrame) -> DataFrame:
     A passage is any 13 consecutive words of an item, or a whole item of fewer.
     NULL texts and texts without words have no hits; items without words match
     nothing; an item without an id marks words but is not named.  Repeated items
-    count once by id.  The benchmark is indexed in parts of at most 16 MB of
-    text, each broadcast and matched in a pass of its own.
+    count once by id.  The benchmark is indexed in parts of about 8 MB of text,
+    each broadcast and matched in a pass of its own; what a pass found is written
+    before the next one, so that tasks hold a single index however many there are.
     """
     spark = docs.sparkSession
     items = benchmark.select(F.col("item_id").cast("string").alias("item_id"), "text")
@@ -170,6 +171,8 @@ def mark_passages(docs: DataFrame, benchmark: DataFrame) -> DataFrame:
     marked = docs.select(*own, F.lit(0).cast("long").alias("n_words"), F.lit(None).cast("array<int>").alias("hits"),
                          F.lit(None).cast("array<string>").alias("items"))
     for part in range(parts):
+        if part:
+            marked = written(marked, "decontamination")
         index = Index()
         for item in items.where(F.expr(f"pmod(xxhash64(text), {parts}) = {part}")).toLocalIterator():
             index.add(item["item_id"], item["text"])

@@ -82,6 +82,16 @@ def test_decontamination_equals_window_search(spark, docs):
     assert got[8, "long " * 30_000].n_words == 30_000
 
 
+def test_a_benchmark_in_parts_is_matched_one_index_at_a_time(spark, docs, monkeypatch):
+    items = spark.createDataFrame([(i, " ".join(words(300, 1)[20 * i:20 * i + 20])) for i in range(12)],
+                                  "item_id long, text string")
+    whole = sorted(map(str, decontaminate.mark_passages(docs, items).collect()))
+    monkeypatch.setattr(decontaminate, "INDEX_BYTES", 1000)
+    parts = decontaminate.mark_passages(docs, items)
+    assert parts._jdf.queryExecution().optimizedPlan().toString().count("MapInArrow") == 1
+    assert sorted(map(str, parts.collect())) == whole
+
+
 @pytest.mark.parametrize("length", [12, 13, 14, 40])
 def test_a_shared_passage_of_thirteen_words_is_never_missed(length):
     index = decontaminate.Index()
