@@ -33,8 +33,10 @@ END_OF_DOCUMENT = 2
 #: How byte-level BPE splits a text before merging.
 SPLIT = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
 SPECIAL = "<|endoftext|>"
-#: Branches tried beyond the best-fit packing, and fillings looked at for each.
-BRANCHES, FILLINGS = 2_000, 500
+#: Branches tried beyond the best-fit packing: at least so many, and so many for each distinct length.
+BRANCHES, LENGTH_BRANCHES = 2_000, 4
+#: Fillings looked at for each branch.
+FILLINGS = 500
 
 Filling = tuple[int, ...]
 Step = tuple[int, Filling]  # how many sequences, and the lengths in each
@@ -99,8 +101,15 @@ def sequences(steps: list[Step]) -> int:
     return sum(times for times, _ in steps)
 
 
-def plan_packing(counts: list[int], capacity: int, branches: int = BRANCHES) -> list[Step]:
-    """A packing of ``counts[length]`` pieces of each length into few sequences of ``capacity``."""
+def plan_packing(counts: list[int], capacity: int, branches: int | None = None) -> list[Step]:
+    """A packing of ``counts[length]`` pieces of each length into few sequences of ``capacity``.
+
+    The search ends at the least number that the pieces' total length allows, or
+    after ``branches``; by default these grow with the number of distinct lengths,
+    as a packing takes about as many steps.
+    """
+    if branches is None:
+        branches = max(BRANCHES, LENGTH_BRANCHES * sum(n > 0 for n in counts))
     total = sum(x * n for x, n in enumerate(counts))
     least = -(-total // capacity)
     best = best_fit(counts, capacity)

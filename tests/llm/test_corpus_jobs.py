@@ -150,6 +150,13 @@ def test_plans_place_every_piece_and_beat_best_fit():
     assert pack_sequences.plan_packing([0] * 11, 10) == []
 
 
+def test_the_search_for_a_packing_reaches_the_last_of_many_lengths(monkeypatch):
+    left, search = [], pack_sequences.fillings
+    monkeypatch.setattr(pack_sequences, "fillings", lambda counts, size: left.append(sum(counts)) or search(counts, size))
+    plan = pack_sequences.plan_packing([0] * 2501 + [1] * 2500, 5001)
+    assert pack_sequences.sequences(plan) == 2500 and min(left) < 10
+
+
 def test_url_rules(spark):
     cases = [("http://a.ORG/x?y", "allow", "org/"), ("https://www.example.org/es/1", "block", "example.org/es/"),
              ("https://example.org/en/12", "block", "example.org/en/1"), ("http://notexample.org/es/", "allow", "org/"),
