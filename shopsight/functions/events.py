@@ -43,9 +43,25 @@ def decode_body(body: Column | str = "body") -> Column:
 
 
 def read_objects(text: Column) -> Column:
-    """The JSON objects of event text: exactly one, and not NULL, when the text is a valid payload."""
-    # inside brackets, anything but a single object gives no element, a NULL one or several
-    return F.from_json(F.concat(F.lit("["), text, F.lit("]")), T.ArrayType(PAYLOAD_SCHEMA), _PARSE_OPTIONS)
+    """What event text holds: a valid payload's object and an end mark, as two elements.
+
+    The mark follows the text inside brackets.  It is a digest of the text, so the
+    text cannot hold it and close the brackets itself.
+    """
+    listed = F.concat(F.lit("["), text, F.lit(f',{{"{SENT_AT_FIELD}":"'), F.md5(text), F.lit('"}]'))
+    return F.from_json(listed, T.ArrayType(PAYLOAD_SCHEMA), _PARSE_OPTIONS)
+
+
+def _top_level_numbers(text: Column) -> Column:
+    """An object's text without braces, strings and nested values: the payload's keys and its numbers are left."""
+    keys = "|".join(PAYLOAD_SCHEMA.fieldNames())
+    no_escapes = F.regexp_replace(text, r"\\.", "_")
+    no_strings = F.regexp_replace(no_escapes, rf'("(?:{keys})"\s*+:)|"[^"]*+"', "$1")
+    inside = F.regexp_replace(no_strings, r"^\s*\{|\}\s*$", "")
+    # each round removes the innermost brackets; the JSON reader allows a depth of 1,000
+    depth = F.least(F.length(F.regexp_replace(inside, r"[^\[{]", "")), F.lit(1000))
+    rounds = F.when(depth > 0, F.sequence(F.lit(1), depth)).otherwise(F.array().cast("array<int>"))
+    return F.aggregate(rounds, inside, lambda left, _: F.regexp_replace(left, r"[\[{][^\[\]{}]*+[\]}]", ""))
 
 
 def parse_payload(text: Column, objects: Column | None = None) -> Column:
@@ -55,16 +71,17 @@ def parse_payload(text: Column, objects: Column | None = None) -> Column:
     every field is NULL.  ``objects`` is the text's :func:`read_objects`, where
     the caller has it as a column already.
     """
-    bodies = read_objects(text) if objects is None else objects
-    raw = F.get(bodies, F.lit(0))
-    parsed = F.coalesce((F.size(bodies) == 1) & raw.isNotNull(), F.lit(False))
+    objects = read_objects(text) if objects is None else objects
+    raw = F.get(objects, F.lit(0))
+    marked = F.get(objects, F.lit(1)).getField(SENT_AT_FIELD) == F.md5(text)
+    parsed = F.coalesce((F.size(objects) == 2) & raw.isNotNull() & marked, F.lit(False))
     fields = []
     for name in PAYLOAD_SCHEMA.fieldNames():
         value = raw.getField(name)
         # the reader rewrites numbers (4.50 becomes 4.5), so their own text is taken from the message
-        token = F.regexp_extract(text, rf'(?<!\\)"{name}"\s*:\s*({_NUMBER})\s*[,}}]', 1)
-        value = F.when(value.rlike(f'^"?{_NUMBER}"?$') & (token != ""), token).otherwise(value)
-        fields.append(F.when(parsed, value).alias(name))
+        token = F.regexp_extract(_top_level_numbers(text), rf'(?s)^.*"{name}"\s*:\s*([^\s,]*)', 1)
+        number = F.when(token.rlike(f"^{_NUMBER}$"), token).otherwise(value)
+        fields.append(F.when(parsed, F.when(value.rlike(f'^"?{_NUMBER}"?$'), number).otherwise(value)).alias(name))
     return F.struct(*fields, parsed.alias("parsed"))
 
 

@@ -19,6 +19,12 @@ def test_payloads_are_one_json_object(spark):
         "{'satisfaction': '3'}": None, '{"satisfaction": "3"} more': None, '{"satisfaction": "3"}{"satisfaction": "3"}': None,
         '{"satisfaction": "3"}}': None, '{"a": 1},{"b": 2}': None, '["3"]': None, "null": None, "": None,
         '{"satisfaction": "3"': None, '{"satisfaction": 4.50}': "4.50", '{"satisfaction": 1.5e3}': "1.5e3",
+        '{"satisfaction": "3"}]': None, '{"satisfaction": "3"}] more': None, '{"satisfaction": "3"}],[{"satisfaction": "3"}': None,
+        '{"satisfaction": "3"},': None, ',{"satisfaction": "3"}': None, '{"satisfaction": "3"},{"sent_at": "3"}]': None,
+        '{"x": {"satisfaction": 9}, "satisfaction": "4"}': "4", '{"satisfaction": "4", "x": {"satisfaction": 9}}': "4",
+        '{"x": [{"satisfaction": 9.50}, 1], "satisfaction": 4.50, "y": {"z": {"satisfaction": 8}}}': "4.50",
+        '{"x": "{[", "satisfaction": 4.0, "y": "a, satisfaction: 7"}': "4.0", '{"satisfaction": 4.0, "satisfaction": "5"}': "5",
+        r'{"x": "\\\"satisfaction\": 7.0, ", "satisfaction": "4"}': "4", '{"satisfaction": {"a": 1}}': '{"a":1}',
         '{"satisfaction": NaN}': "NaN", r'{"satisfaction": "\"NaN\""}': '"NaN"', '{"satisfaction": " 3 "}': " 3 "}
     rows = spark.createDataFrame([(text,) for text in cases], "text string")
     got = rows.select("text", parse_payload(F.col("text")).alias("p")).collect()
