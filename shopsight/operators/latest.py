@@ -19,10 +19,15 @@ def latest_per_key(df: DataFrame, key: str, time_col: str) -> DataFrame:
     a key holding a large share of all rows is spread over many join
     partitions instead of landing in one task.
     """
+    # only the few newest rows are searched for repeats
+    return latest_rows(df, key, time_col).distinct()
+
+
+def latest_rows(df: DataFrame, key: str, time_col: str) -> DataFrame:
+    """Like :func:`latest_per_key`, with exact repeats kept."""
     rows = df.where(F.col(time_col).isNotNull())
     newest = rows.groupBy(key).agg(F.max(time_col).alias(time_col))
-    # only the few newest rows are searched for repeats
-    return rows.join(newest, on=[key, time_col], how="left_semi").distinct()
+    return rows.join(newest, on=[key, time_col], how="left_semi")
 
 
 def utc_day(time_col: str) -> Column:

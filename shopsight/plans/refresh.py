@@ -13,10 +13,11 @@ from pyspark.sql import DataFrame, SparkSession
 
 from shopsight.plans.recommendations import publish_recommendation_effectiveness
 from shopsight.plans.segmentation import publish_segments
-from shopsight.plans.supply_chain import curate_inventory, curate_orders, publish_curated
-from shopsight.sources.files import promote
+from shopsight.operators.latest import latest_rows
+from shopsight.plans.supply_chain import CURATED_ORDERS_SQL, ORDER_KEYS, curate_inventory, curate_orders, publish_curated
+from shopsight.sources.files import promote, read_extract_csv, write_extract_csv
 from shopsight.sources.serving import ParquetServingTable, ServingTable
-from shopsight.sources.tables import TableSource
+from shopsight.sources.tables import INVENTORY_RAW_SCHEMA, ORDERS_RAW_SCHEMA, TableSource
 from shopsight.sources.workspace import run_folder
 
 RAW_TABLES = ("orders_raw", "inventory_raw", "survey_responses")
@@ -51,6 +52,16 @@ def merge_orders(curated: DataFrame, new_raw: DataFrame) -> DataFrame:
     return kept.unionByName(arrivals)
 
 
+def newest_arrivals(arrivals: DataFrame) -> DataFrame:
+    """Of several later extracts, each order's rows in the last extract that has it, without ``received_at``.
+
+    Merging these once leaves what merging the extracts one after another would.
+    Rows without a key are no orders and replace none.
+    """
+    return (latest_rows(arrivals.dropna(subset=list(ORDER_KEYS)), "order_id", "received_at")
+            .drop("received_at"))
+
+
 def newest_orders(spark: SparkSession, curated_root: str) -> str:
     """The folder of the merge that was committed last, or the curated orders if there was none."""
     pattern = spark.sparkContext._jvm.org.apache.hadoop.fs.Path(os.path.join(curated_root, "orders_v=*", "_SUCCESS"))
@@ -72,6 +83,33 @@ def publish_merged_orders(spark: SparkSession, curated_root: str, new_raw: DataF
     return path
 
 
+def run_orders_upsert_merge(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Curates ``orders_raw``, merges all ``orders_arrivals`` into it and returns the merged table."""
+    source = TableSource(spark, source_dir)
+    curated_root = os.path.join(run_folder(spark, "orders_upsert_merge"), "curated")
+    publish_curated(curate_orders(source.orders_raw()), curated_root, "orders")
+    return spark.read.parquet(publish_merged_orders(spark, curated_root, newest_arrivals(source.orders_arrivals()), "1"))
+
+
+def curate_csv_extracts(spark: SparkSession, extracts: str, curated_root: str) -> str:
+    """Replaces the curated orders and inventory with those of the CSV extracts; returns the orders' folder.
+
+    ``extracts`` holds ``orders_raw.csv`` and ``inventory_raw.csv``, each a file or a folder of files.
+    """
+    orders = read_extract_csv(spark, os.path.join(extracts, "orders_raw.csv"), ORDERS_RAW_SCHEMA)
+    inventory = read_extract_csv(spark, os.path.join(extracts, "inventory_raw.csv"), INVENTORY_RAW_SCHEMA)
+    publish_curated(curate_inventory(inventory), curated_root, "inventory")
+    return publish_curated(curate_orders(orders), curated_root, "orders")
+
+
+def run_curate_csv_extracts(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Writes both raw tables as CSV extracts, curates these and returns the curated orders."""
+    source, root = TableSource(spark, source_dir), run_folder(spark, "curate_csv_extracts")
+    for name in ("orders_raw", "inventory_raw"):
+        write_extract_csv(source.read(name), os.path.join(root, "raw", f"{name}.csv"))
+    return spark.read.parquet(curate_csv_extracts(spark, os.path.join(root, "raw"), os.path.join(root, "curated")))
+
+
 def daily_batch_refresh(spark: SparkSession, raw_root: str, zone_root: str,
                         serving: dict[str, ServingTable] | None = None) -> DataFrame:
     """Promotes the raw extracts, curates, recomputes metrics and segments, replaces serving tables.
@@ -121,3 +159,15 @@ def run_daily_batch_refresh(spark: SparkSession, source_dir: str) -> DataFrame:
 # ---------------------------------------------------------------- reference SQL (DuckDB)
 
 ZONE_PROMOTION_SQL = "SELECT * FROM orders_raw"
+
+CSV_EXTRACT_ORDERS_SQL = "WITH orders_raw AS (SELECT " + ", ".join(
+    f"nullif({name}, '') AS {name}" for name in ORDERS_RAW_SCHEMA.names) + f""" FROM orders_raw)
+SELECT * FROM ({CURATED_ORDERS_SQL})"""
+
+_ARRIVED = CURATED_ORDERS_SQL.replace("FROM orders_raw", "FROM arrived")
+MERGED_ORDERS_SQL = f"""WITH keyed AS (SELECT * FROM orders_arrivals
+    WHERE order_id IS NOT NULL AND warehouse IS NOT NULL AND region IS NOT NULL),
+  arrived AS (SELECT * EXCLUDE (received_at) FROM keyed
+    WHERE (order_id, received_at) IN (SELECT order_id, max(received_at) FROM keyed GROUP BY 1))
+SELECT * FROM ({CURATED_ORDERS_SQL}) WHERE order_id NOT IN (SELECT order_id FROM keyed)
+UNION ALL SELECT * FROM ({_ARRIVED})"""

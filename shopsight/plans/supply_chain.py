@@ -47,12 +47,13 @@ def _keys_present(keys) -> F.Column:
     return cond
 
 
-def curate_orders(raw: DataFrame, delay_days: int = DELAY_LIMIT_DAYS) -> DataFrame:
+def curate_orders(raw: DataFrame, delay_days: int = DELAY_LIMIT_DAYS, carry: tuple[str, ...] = ()) -> DataFrame:
     """Typed, cleaned orders with a ``delivery_status`` flag.
 
     Keeps rows whose order id, warehouse and region are present; fills unknown
     quantities and day counts with 0; ``Delayed`` when more than
-    ``delay_days`` days, else ``On-Time``.
+    ``delay_days`` days, else ``On-Time``.  ``carry`` names further input
+    columns to pass through unchanged.
     """
     qty = F.coalesce(to_int("order_qty"), F.lit(0))
     days = F.coalesce(to_int("delivery_time_days"), F.lit(0))
@@ -67,6 +68,7 @@ def curate_orders(raw: DataFrame, delay_days: int = DELAY_LIMIT_DAYS) -> DataFra
         days.alias("delivery_time_days"),
         normalize_code("status").alias("status"),
         delivery_status(days, delay_days).alias("delivery_status"),
+        *carry,
     )
 
 

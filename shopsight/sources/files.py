@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 # CSV options that keep a raw extract exactly as written: no trimming, and a
@@ -33,6 +34,24 @@ def read_csv(spark: SparkSession, path: str, schema: T.StructType | None = None,
     return reader.csv(path)
 
 
+# CSV extracts as they are exchanged: every text quoted and kept exactly, quotes doubled, nothing escaped otherwise.
+_EXTRACT_CSV = {"header": "true", "escape": '"', "lineSep": "\n", "nullValue": "", "emptyValue": "",
+                "ignoreLeadingWhiteSpace": "false", "ignoreTrailingWhiteSpace": "false"}
+#: A file whose values may hold line breaks is read by one task, so no file is longer.
+ROWS_PER_FILE = 500_000
+
+
+def write_extract_csv(df: DataFrame, path: str) -> None:
+    """Replaces the folder at ``path`` with CSV files of text columns; NULL and empty text are both empty fields."""
+    (df.write.mode("overwrite").options(**_EXTRACT_CSV, quoteAll="true", maxRecordsPerFile=str(ROWS_PER_FILE)).csv(path))
+
+
+def read_extract_csv(spark: SparkSession, path: str, schema: T.StructType) -> DataFrame:
+    """Reads CSV extracts with a header line, all columns as text; an empty field is NULL."""
+    rows = spark.read.options(**_EXTRACT_CSV, multiLine="true").schema(schema).csv(path)
+    return rows.select(*(F.nullif(F.col(name), F.lit("")).alias(name) for name in schema.names))
+
+
 def strip_header_names(df: DataFrame) -> DataFrame:
     """Renames columns whose header carries outer spaces (``"Rating_Accuracy "``).
 

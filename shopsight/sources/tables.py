@@ -44,7 +44,10 @@ CART_MESSAGES_SCHEMA = T.StructType([
     T.StructField("body", T.BinaryType()),
 ])
 
+ORDERS_ARRIVALS_SCHEMA = T.StructType([T.StructField("received_at", T.TimestampType()), *ORDERS_RAW_SCHEMA.fields])
+
 SCHEMAS = {
+    "orders_arrivals": ORDERS_ARRIVALS_SCHEMA,
     "orders_raw": ORDERS_RAW_SCHEMA,
     "inventory_raw": INVENTORY_RAW_SCHEMA,
     "survey_responses": SURVEY_SCHEMA,
@@ -78,6 +81,9 @@ class TableSource:
     def orders_raw(self) -> DataFrame:
         return self.read("orders_raw")
 
+    def orders_arrivals(self) -> DataFrame:
+        return self.read("orders_arrivals")
+
     def inventory_raw(self) -> DataFrame:
         return self.read("inventory_raw")
 

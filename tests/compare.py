@@ -7,7 +7,7 @@ import math
 import os
 from collections import Counter
 
-RAW_TABLES = ("orders_raw", "inventory_raw", "survey_responses", "cart_messages")
+RAW_TABLES = ("orders_raw", "inventory_raw", "survey_responses", "cart_messages", "orders_arrivals")
 
 
 def normalize(value):

@@ -58,7 +58,7 @@ def test_read_csv_all_text(spark, scratch):
         f.write("ORD-2,WH-B\n")
     df = files.read_csv(spark, path, ORDERS_RAW_SCHEMA)
     rows = spark_rows(df)
-    assert rows[0][1] == "WH-A" or rows[0][1] == " WH-A "
+    assert rows[0][1] == " WH-A "
     assert rows[0][2] is None and rows[1][2] is None
     assert all(f.dataType.simpleString() == "string" for f in df.schema.fields)
 
@@ -102,3 +102,12 @@ def test_console_sink_prints_counts(spark, data_root, scratch):
         assert q.lastProgress["numInputRows"] > 0
     finally:
         q.stop()
+
+
+def test_csv_extracts_keep_every_text(spark, scratch):
+    texts = [" a ", "\t", '"', '""', "\\", '\\"', "a,b", "a\nb", "\r\n", "\r", "\\N", "#x", "order_id", "\u00e9\u2028", "'", "0"]
+    rows = [(x, *["", None] * 4) for x in texts] + [(None,) * 9]
+    path = os.path.join(scratch, "extract.csv")
+    files.write_extract_csv(spark.createDataFrame(rows, ORDERS_RAW_SCHEMA).repartition(3), path)
+    got = files.read_extract_csv(spark, path, ORDERS_RAW_SCHEMA).collect()
+    assert sorted(map(tuple, got), key=str) == sorted([(x, *[None] * 8) for x in [*texts, None]], key=str)

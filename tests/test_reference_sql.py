@@ -4,12 +4,16 @@ from __future__ import annotations
 
 import pytest
 
-from compare import assert_same_bag, duckdb_rows
-from shopsight.plans import (cart, inventory_reports, orders_reports, recommendations, refresh,
+from compare import RAW_TABLES, assert_same_bag, duckdb_rows
+from shopsight.plans import (cart, inventory_reports, orders_reports, order_history, recommendations, refresh,
                              segmentation, supply_chain, survey)
 from shopsight.streaming import cart_streams, supply_streams
 
 PAIRS = {
+    "stock_at_order_time": (order_history.run_stock_at_order_time, order_history.STOCK_AT_ORDER_TIME_SQL),
+    "order_change_history": (order_history.run_order_change_history, order_history.ORDER_CHANGE_HISTORY_SQL),
+    "orders_upsert_merge": (refresh.run_orders_upsert_merge, refresh.MERGED_ORDERS_SQL),
+    "curate_csv_extracts": (refresh.run_curate_csv_extracts, refresh.CSV_EXTRACT_ORDERS_SQL),
     "curate_orders": (supply_chain.run_curate_orders, supply_chain.CURATED_ORDERS_SQL),
     "curate_inventory": (supply_chain.run_curate_inventory, supply_chain.CURATED_INVENTORY_SQL),
     "orders_quarantine": (supply_chain.run_orders_quarantine, supply_chain.ORDERS_QUARANTINE_SQL),
@@ -111,7 +115,7 @@ def test_reference_sql_types_match(spark, sf0001, name):
 
     job, sql = PAIRS[name]
     con = duckdb.connect()
-    for t in ("orders_raw", "inventory_raw", "survey_responses", "cart_messages"):
+    for t in RAW_TABLES:
         con.execute(f"CREATE VIEW {t} AS SELECT * FROM read_parquet('{os.path.join(sf0001, t + '.parquet')}')")
     rel = con.sql(sql)
     spark_types = [f.dataType.simpleString() for f in job(spark, sf0001).schema.fields]
