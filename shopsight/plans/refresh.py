@@ -15,7 +15,7 @@ from shopsight.plans.recommendations import publish_recommendation_effectiveness
 from shopsight.plans.segmentation import publish_segments
 from shopsight.operators.latest import latest_rows
 from shopsight.plans.supply_chain import CURATED_ORDERS_SQL, ORDER_KEYS, curate_inventory, curate_orders, publish_curated
-from shopsight.sources.files import promote, read_extract_csv, write_extract_csv
+from shopsight.sources.files import newest_complete, promote, read_extract_csv, write_extract_csv
 from shopsight.sources.serving import ParquetServingTable, ServingTable
 from shopsight.sources.tables import INVENTORY_RAW_SCHEMA, ORDERS_RAW_SCHEMA, TableSource
 from shopsight.sources.workspace import run_folder
@@ -64,10 +64,7 @@ def newest_arrivals(arrivals: DataFrame) -> DataFrame:
 
 def newest_orders(spark: SparkSession, curated_root: str) -> str:
     """The folder of the merge that was committed last, or the curated orders if there was none."""
-    pattern = spark.sparkContext._jvm.org.apache.hadoop.fs.Path(os.path.join(curated_root, "orders_v=*", "_SUCCESS"))
-    store = pattern.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
-    done = [(mark.getModificationTime(), mark.getPath().getParent().toString()) for mark in store.globStatus(pattern) or ()]
-    return max(done)[1] if done else os.path.join(curated_root, "orders")
+    return newest_complete(spark, os.path.join(curated_root, "orders_v=*")) or os.path.join(curated_root, "orders")
 
 
 def publish_merged_orders(spark: SparkSession, curated_root: str, new_raw: DataFrame,

@@ -90,3 +90,11 @@ def promote(df: DataFrame, path: str, fmt: str = "parquet") -> None:
 def read_promoted_csv(spark: SparkSession, path: str, schema: T.StructType) -> DataFrame:
     """Reads back a CSV copy written by :func:`promote`."""
     return spark.read.options(**_RAW_CSV_READ).schema(schema).csv(path)
+
+
+def newest_complete(spark: SparkSession, versions: str) -> str | None:
+    """Of the folders that match the pattern ``versions``, the one that was completely written last."""
+    pattern = spark.sparkContext._jvm.org.apache.hadoop.fs.Path(f"{versions}/_SUCCESS")
+    store = pattern.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
+    done = [(mark.getModificationTime(), mark.getPath().getParent().toString()) for mark in store.globStatus(pattern) or ()]
+    return max(done)[1] if done else None

@@ -2,8 +2,13 @@
 
 from __future__ import annotations
 
+import time
+import uuid
+
 from pyspark.sql import DataFrame, SparkSession
 
+from shopsight.sources.files import newest_complete
+
 
 class ServingTable:
     """A table that a job replaces whole."""
@@ -16,16 +21,27 @@ class ServingTable:
 
 
 class ParquetServingTable(ServingTable):
-    """A serving table kept as a Parquet folder."""
+    """A serving table kept as Parquet, one folder for each version under ``path``.
+
+    Readers take the version that was completed last, so while the table is being
+    replaced they see the old one.  Of the versions that this object wrote itself,
+    the last two stay, the older one for those still reading it.
+    """
 
     def __init__(self, path: str):
         self.path = path
+        self._own: list[str] = []
 
     def replace(self, df: DataFrame) -> None:
-        df.write.mode("overwrite").parquet(self.path)
+        spark = df.sparkSession
+        self._own.append(f"{self.path}/version-{time.time_ns():020d}-{uuid.uuid4().hex}")
+        df.write.parquet(self._own[-1])
+        while len(self._own) > 2:
+            old = spark.sparkContext._jvm.org.apache.hadoop.fs.Path(self._own.pop(0))
+            old.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()).delete(old, True)
 
     def read(self, spark: SparkSession) -> DataFrame:
-        return spark.read.parquet(self.path)
+        return spark.read.parquet(newest_complete(spark, f"{self.path}/version-*") or self.path)
 
 
 class JdbcServingTable(ServingTable):

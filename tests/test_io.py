@@ -4,6 +4,8 @@ from __future__ import annotations
 
 import os
 
+import pytest
+
 from compare import assert_same_bag, spark_rows
 from shopsight.plans import refresh, supply_chain
 from shopsight.sources import files
@@ -47,7 +49,7 @@ def test_curated_tables_are_siblings(spark, sf0001, scratch):
                                  ParquetServingTable(os.path.join(scratch, "serving", "orders")))
     supply_chain.publish_curated(supply_chain.curate_orders(src.orders_raw()), root, "orders")
     assert spark.read.parquet(inv).count() == supply_chain.curate_inventory(src.inventory_raw()).count()
-    assert spark.read.parquet(os.path.join(scratch, "serving", "orders")).count() > 0
+    assert ParquetServingTable(os.path.join(scratch, "serving", "orders")).read(spark).count() > 0
 
 
 def test_read_csv_all_text(spark, scratch):
@@ -111,3 +113,19 @@ def test_csv_extracts_keep_every_text(spark, scratch):
     files.write_extract_csv(spark.createDataFrame(rows, ORDERS_RAW_SCHEMA).repartition(3), path)
     got = files.read_extract_csv(spark, path, ORDERS_RAW_SCHEMA).collect()
     assert sorted(map(tuple, got), key=str) == sorted([(x, *[None] * 8) for x in [*texts, None]], key=str)
+
+
+def test_a_reader_sees_one_whole_version_while_a_table_is_replaced(spark, scratch):
+    table = ParquetServingTable(os.path.join(scratch, "table"))
+    table.replace(spark.range(10))
+    reader = table.read(spark)
+    # the new version is made from the old one, and a failed one is never seen
+    table.replace(reader.selectExpr("id + 100 as id"))
+    assert {r.id for r in reader.collect()} == set(range(10))
+    with pytest.raises(Exception):
+        table.replace(spark.range(5).selectExpr("if(id = 4, raise_error('made up'), id) as id"))
+    assert {r.id for r in ParquetServingTable(table.path).read(spark).collect()} == set(range(100, 110))
+    for n in (1, 2, 3):
+        table.replace(spark.range(n))
+        assert table.read(spark).count() == n
+    assert len(os.listdir(table.path)) == 2
