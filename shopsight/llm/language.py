@@ -25,7 +25,7 @@ from pyspark.sql import functions as F
 
 from shopsight.llm.tables import read_table, written
 
-#: A run of letters; longer ones count as several words.
+#: A run of letters, maybe with signs like \u00b2 among them; longer ones count as several words.
 WORD = re.compile(r"[^\W\d_]{1,64}")
 WORD_START = "▁"
 UNDETERMINED = "und"
@@ -42,7 +42,8 @@ LEAST = 1e-323
 
 def words_of(text: str | None) -> list[str]:
     """The text's letter runs in lower case."""
-    return WORD.findall((text or "").lower())
+    words = WORD.findall((text or "").lower())
+    return [word for word in words if word.isalpha() or any(map(str.isalpha, word))]
 
 
 def vocabulary(path: str) -> set[str]:

@@ -13,7 +13,8 @@ from __future__ import annotations
 
 import math
 import re
-from collections import Counter
+from bisect import bisect
+from collections import Counter, defaultdict
 from collections.abc import Iterator
 from dataclasses import dataclass, field
 from html import unescape
@@ -23,7 +24,7 @@ import pandas as pd
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from shopsight.llm.tables import read_table
+from shopsight.llm.tables import read_table, some_of
 
 #: Elements whose content is never text of the page.
 SILENT = "script|style|noscript|template|iframe|svg|textarea|title|select|object"
@@ -48,8 +49,8 @@ ENDS = {"li": ({"li"}, {"ul", "ol", "menu"}), "dt": ({"dt", "dd"}, {"dl"}), "dd"
         "option": ({"option"}, {"select"})}
 OTHER, MAIN, FRAME = KINDS = (0, 1, 2)
 SMOOTHING = 0.5
-#: Features that a model keeps, the most frequent ones.
-MOST_FEATURES = 50_000
+#: Labelled pages that training reads, about; all if there are fewer.
+TRAINING_PAGES = 10_000
 
 
 @dataclass(slots=True)
@@ -83,6 +84,8 @@ def parse_page(html: str) -> Page:
     """The tree of ``html``, whose tags may be unclosed or misplaced."""
     page, open_, text, link, at = Page(), [0], [], 0, 0
     elements = page.elements
+    # for each tag, where its open elements stand in open_
+    depths: dict[str, list[int]] = defaultdict(list)
 
     def add(raw: str) -> None:
         raw = unescape(raw) if "&" in raw else raw
@@ -97,16 +100,16 @@ def parse_page(html: str) -> Page:
                 page.blocks.append((open_[-1], line))
             text.clear()
 
+    def cut(depth: int) -> None:
+        while len(open_) > depth:
+            depths[elements[open_.pop()].tag].pop()
+
     def close(tags: set[str], bounds: set[str]) -> None:
         """Closes the outermost open element of ``tags`` above the nearest of ``bounds``."""
-        depth = len(open_)
-        for i in range(len(open_) - 1, 0, -1):
-            tag = elements[open_[i]].tag
-            if tag in tags:
-                depth = i
-            elif tag in bounds:
-                break
-        del open_[depth:]
+        bound = max((depths[tag][-1] for tag in bounds if depths[tag]), default=0)
+        above = [depths[tag][bisect(depths[tag], bound)] for tag in tags if depths[tag] and depths[tag][-1] > bound]
+        if above:
+            cut(min(above))
 
     for match in TOKEN.finditer(html):
         if match.start() > at:
@@ -124,12 +127,11 @@ def parse_page(html: str) -> Page:
             end_block()
             link = 0
             if ending:
-                if any(elements[i].tag == tag for i in open_[1:]):
-                    while elements[open_.pop()].tag != tag:
-                        pass
+                if depths[tag]:
+                    cut(depths[tag][-1])
                 continue
             if elements[open_[-1]].tag == "p":
-                open_.pop()
+                cut(len(open_) - 1)
             if tag in ENDS:
                 close(*ENDS[tag])
             if tag in ("html", "body"):
@@ -142,6 +144,7 @@ def parse_page(html: str) -> Page:
             elements.append(Element(tag, open_[-1], names, int(label) if label in ("0", "1") else None))
             elements[open_[-1]].paragraphs += tag == "p"
             if tag not in EMPTY:
+                depths[tag].append(len(open_))
                 open_.append(len(elements) - 1)
     if at < len(html):
         add(html[at:])
@@ -224,16 +227,15 @@ def page_counts(html: str) -> Iterator[tuple[str, int]]:
         yield f">{before}", element.label
 
 
-def train(pages: DataFrame) -> Model:
-    """A model from labelled pages, a table with a column ``html``."""
+def train(pages: DataFrame, most: int = TRAINING_PAGES) -> Model:
+    """A model from about ``most`` labelled pages, chosen by a hash of the column ``html``."""
     def count(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         counts = Counter(x for batch in batches for html in batch["html"] if html for x in page_counts(html))
         yield pd.DataFrame([(*x, n) for x, n in counts.items()], columns=["name", "label", "n"])
 
-    counts = pages.select("html").mapInPandas(count, "name string, label int, n long").groupBy("name").agg(
+    counts = some_of(pages.select("html"), "html", most).mapInPandas(count, "name string, label int, n long").groupBy("name").agg(
         *(F.sum(F.when(F.col("label") == i, F.col("n")).otherwise(0)).alias(f"n{i}") for i in KINDS))
-    most = counts.orderBy(F.desc(F.col("n0") + F.col("n1") + F.col("n2")), "name").limit(MOST_FEATURES)
-    return Model({row["name"]: (row["n0"], row["n1"], row["n2"]) for row in most.collect()})
+    return Model({row["name"]: (row["n0"], row["n1"], row["n2"]) for row in counts.collect()})
 
 
 def labelled_pages(spark: SparkSession) -> DataFrame:

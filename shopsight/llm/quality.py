@@ -23,7 +23,7 @@ import pandas as pd
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from shopsight.llm.tables import read_table
+from shopsight.llm.tables import read_table, some_of
 
 #: Good examples, and unlabelled texts, that training reads, about; all if there are fewer.
 TRAINING_TEXTS = 20_000
@@ -134,12 +134,6 @@ def fit(good: np.ndarray, unlabelled: np.ndarray) -> Model:
     return Model(cuts, least_risk(*rows, size, prior), prior)
 
 
-def some_of(rows: DataFrame, by: str, most: int = TRAINING_TEXTS) -> DataFrame:
-    """About ``most`` of the rows, chosen by a hash of the column ``by``; all if there are fewer."""
-    share = min(1.0, most / max(rows.count(), 1))
-    return rows.where(F.expr(f"pmod(xxhash64({by}), 1000000)") < share * 1000000)
-
-
 def train(good: DataFrame, unlabelled: DataFrame, most: int = TRAINING_TEXTS) -> Model | None:
     """A model trained on two tables with a column text; None if either is empty.
 
@@ -187,6 +181,6 @@ def run_quality(spark: SparkSession, folder: str) -> DataFrame:
     known = docs.where(~held_out())
     good = read_table(spark, folder, "labels").where((F.col("quality") == 1) & ~held_out()).select("doc_id")
     # so few ids that the documents need not be shuffled to meet them
-    examples = known.join(F.broadcast(some_of(good, "doc_id")), "doc_id", "left_semi")
+    examples = known.join(F.broadcast(some_of(good, "doc_id", TRAINING_TEXTS)), "doc_id", "left_semi")
     return score_quality(docs, train(examples, known)).select(
         "doc_id", held_out().alias("held_out"), "score", (F.col("score") >= 0.5).cast("int").alias("predicted"))
