@@ -11,9 +11,10 @@ reach the threshold are compared on their full sets.
 Exact copies are first merged into classes, and only classes are compared.  In
 each band bucket every class meets the bucket's most popular member, which joins
 nearly all of a large group of copies at one pair per member.  Buckets that still
-hold several groups are then compared in blocks of bounded size, which report
-only the links that join groups.  So no bucket is capped and no pair of a bucket
-goes unchecked unless its two sides are already known to be connected.
+hold several groups are then compared in blocks of bounded size: first by their
+registers, and those with a likely partner in another group by their full sets.
+Only links that join groups are reported.  So no bucket is capped and no pair of a
+bucket goes unchecked unless its two sides are already known to be connected.
 """
 
 from __future__ import annotations
@@ -27,7 +28,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from shopsight.llm.tables import read_table, written
+from shopsight.llm.tables import few_texts, read_table, written
 from shopsight.llm.words import byte_class, text_slices, words_of
 
 #: Words are runs of anything but spaces, tabs and line breaks.
@@ -39,8 +40,8 @@ ZERO_BITS, MANTISSA_BITS = 6, 10
 CHANCE = 0.18 / 2 ** MANTISSA_BITS
 #: An estimate from 128 registers lies this far below the truth less than once in 10^7 pairs.
 ESTIMATE_MARGIN = 0.2
-#: Shingles in one block of a bucket (8 bytes each).
-BLOCK_SHINGLES = 500_000
+#: Members in one block of a bucket.
+BLOCK_MEMBERS = 400
 
 
 def shingle_sets(texts: pa.Array, words: int) -> Iterator[np.ndarray]:
@@ -91,7 +92,7 @@ def registers(sets: list[np.ndarray]) -> np.ndarray:
 
 def _sketches(words: int):
     def sketch(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
+        for batch in few_texts(batches):
             sets = list(shingle_sets(batch["text"], words))
             kept = [s for s in sets if len(s)]
             bands = iter(registers(kept).view(np.int64).tolist() if kept else [])
@@ -105,7 +106,7 @@ def _sketches(words: int):
 
 def _full_sets(words: int):
     def full(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
+        for batch in few_texts(batches):
             sets = [s for s in shingle_sets(batch["text"], words) if len(s)]
             yield pa.RecordBatch.from_arrays([
                 pa.array([set_id(s) for s in sets], pa.int64()),
@@ -135,6 +136,28 @@ def components(links: DataFrame) -> DataFrame:
             return labels
 
 
+def _likely(least: float):
+    """For one pair of blocks, the members that may link with one of another group.
+
+    Several bands can bring the same two members together; only the first of them
+    compares the two.
+    """
+    def likely(block: pd.DataFrame) -> pd.DataFrame:
+        bands = np.stack(block["bands"].to_numpy())
+        lanes, band = bands.view(np.uint16), int(block["key"].iloc[0]) % bands.shape[1]
+        group, own = block["component"].to_numpy(), block["own"].to_numpy()
+        found = np.zeros(len(block), bool)
+        rows, others = (np.flatnonzero(own == block[side].iloc[0]) for side in ("i", "j"))
+        for row in rows:
+            near = others[group[others] != group[row]]
+            near = near[(bands[near, band] == bands[row, band]) & ~(bands[near, :band] == bands[row, :band]).any(1)]
+            near = near[(lanes[near] == lanes[row]).sum(1) >= least * BUCKETS]
+            found[near] = True
+            found[row] |= len(near) > 0
+        return block.loc[found, ["key", "i", "j", "node", "component"]]
+    return likely
+
+
 def _block_links(similarity: float):
     percent = round(similarity * 100)
 
@@ -203,26 +226,31 @@ def near_duplicates(docs: DataFrame, words: int = 5, similarity: float = 0.8) ->
 
 def _linked(docs: DataFrame, classes: DataFrame, words: int, similarity: float) -> DataFrame:
     """(node, component) of every class that is linked to another one."""
-    entries = classes.select("node", F.posexplode("bands").alias("band", "key"))
-    sizes = entries.groupBy("band", "key").agg(F.count("*").alias("size")).where("size > 1")
-    members = written(entries.join(sizes, ["band", "key"]), "near-duplicates")
+    # a bucket's key ends with the number of its band; both looks at the entries share one exchange
+    keys = F.transform("bands", lambda key, band: F.shiftleft(F.xxhash64(key), 5).bitwiseOR(band.cast("long")))
+    entries = classes.select("node", F.explode(keys).alias("key")).repartition("key")
+    sizes = entries.groupBy("key").agg(F.count("*").alias("size")).where("size > 1")
+    members = written(entries.join(sizes, "key"), "near-duplicates")
     popular = members.groupBy("node").agg(F.sum("size").alias("popularity"))
-    hubs = (members.join(popular, "node").groupBy("band", "key")
+    shared = written(classes.join(popular, "node"), "near-duplicates")
+    hubs = (members.join(shared.select("node", "popularity"), "node").groupBy("key")
             .agg(F.max(F.struct("popularity", "node"))["node"].alias("hub")))
-    members = members.join(hubs, ["band", "key"])
-    wanted = popular.join(classes.select("node", "doc_id"), "node").select("node", F.col("doc_id").alias("id"))
-    wanted = written(wanted, "near-duplicates")
-    texts = docs.join(wanted.select("id").distinct(), docs.doc_id.eqNullSafe(F.col("id")), "left_semi")
-    sets = texts.mapInArrow(_full_sets(words), "node long, shingles array<long>")
-    sets = written(sets.join(wanted, "node", "left_semi").dropDuplicates(["node"]), "near-duplicates")
-
-    bands = classes.select("node", "bands")
-    pairs = members.where("node <> hub").select("node", "hub").distinct()
+    members = written(members.join(hubs, "key").where("node <> hub"), "near-duplicates")
+
+    def sets_of(nodes: DataFrame) -> DataFrame:
+        """(node, shingles) of at least these classes, from one document of each; repeated documents repeat them."""
+        ids = nodes.join(shared, "node").select(F.col("doc_id").alias("id")).distinct()
+        texts = docs.join(ids, docs.doc_id.eqNullSafe(F.col("id")), "left_semi")
+        return written(texts.mapInArrow(_full_sets(words), "node long, shingles array<long>"), "near-duplicates")
+
+    least = (similarity - ESTIMATE_MARGIN) * (1 - CHANCE) + CHANCE
+    bands = shared.select("node", "bands")
+    pairs = members.select("node", "hub").distinct()
     pairs = (pairs.join(bands, "node")
              .join(bands.select(F.col("node").alias("hub"), F.col("bands").alias("hub_bands")), "hub")
-             .withColumn("equal", _equal_registers("bands", "hub_bands") / BUCKETS)
-             .where((F.col("equal") - CHANCE) / (1 - CHANCE) >= similarity - ESTIMATE_MARGIN)
-             .select("node", "hub"))
+             .where(_equal_registers("bands", "hub_bands") >= least * BUCKETS).select("node", "hub"))
+    pairs = written(pairs, "near-duplicates")
+    sets = sets_of(pairs.select("node").union(pairs.select("hub")).distinct())
     percent = round(similarity * 100)
     links = (pairs.join(sets, "node")
              .join(sets.select(F.col("node").alias("hub"), F.col("shingles").alias("others")), "hub")
@@ -233,20 +261,21 @@ def _linked(docs: DataFrame, classes: DataFrame, words: int, similarity: float)
     groups = components(links)
 
     # every member has met its bucket's hub; what is left are buckets whose others are in several groups
-    others = (members.where("node <> hub").join(groups, "node", "left")
-              .select("band", "key", "node", F.coalesce("component", "node").alias("component"))
-              .join(sets.select("node", F.size("shingles").alias("n")), "node"))
-    mixed = (others.groupBy("band", "key")
-             .agg(F.min("component").alias("low"), F.max("component").alias("high"),
-                  F.ceil(F.sum("n") / BLOCK_SHINGLES).cast("int").alias("blocks"))
+    others = (members.join(groups, "node", "left")
+              .select("key", "node", F.coalesce("component", "node").alias("component")))
+    mixed = (others.groupBy("key").agg(F.min("component").alias("low"), F.max("component").alias("high"),
+                                       F.ceil(F.count("*") / BLOCK_MEMBERS).alias("blocks"))
              .where("low <> high").drop("low", "high"))
     # a row of block i goes to the pairs of blocks (i, 0) ... (i, last), each pair named by its lower block first
-    blocks = (others.join(mixed, ["band", "key"])
+    blocks = (others.join(mixed, "key").join(bands, "node")
               .withColumn("own", F.expr("pmod(xxhash64(node), blocks)"))
               .withColumn("other", F.explode(F.expr("sequence(0L, blocks - 1L)")))
-              .select("band", "key", F.least("own", "other").alias("i"), F.greatest("own", "other").alias("j"),
-                      "node", "component").join(sets, "node"))
-    more = blocks.groupBy("band", "key", "i", "j").applyInPandas(_block_links(similarity), "a long, b long")
+              .select("key", F.least("own", "other").alias("i"), F.greatest("own", "other").alias("j"),
+                      "own", "node", "component", "bands"))
+    likely = blocks.groupBy("key", "i", "j").applyInPandas(_likely(least), "key long, i long, j long, node long, component long")
+    likely = written(likely, "near-duplicates")
+    more = (likely.join(sets_of(likely.select("node").distinct()), "node")
+            .groupBy("key", "i", "j").applyInPandas(_block_links(similarity), "a long, b long"))
     more = written(more, "near-duplicates")
     return groups if more.isEmpty() else components(links.union(more))
 
