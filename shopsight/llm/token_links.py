@@ -4,7 +4,7 @@ Both tokenizers cut the same bytes.  Where a token of each ends, the text falls
 into groups, and the two last tokens of a group are linked.  How often a pair of
 ids is linked in the whole corpus tells how well the two fit each other.
 
-The first pass over the documents counts pairs in each task.  One of two linked
+The first pass over the documents tokenises them and counts the pairs of each task.  One of two linked
 tokens ends with the other's bytes, so there are fewer different pairs than both
 vocabularies have bytes, whatever the corpus.  The distinct ones get a minimal
 perfect hash: n pairs have the numbers 0 to n - 1, and a pair's number is computed
@@ -12,8 +12,8 @@ rather than searched.  The counts become dense vectors of n numbers, which are
 summed in a tree.  The second pass links each document again and looks its pairs
 up, checking each against the pair that has its number.
 
-Tokenising costs far more than linking, so both passes read ids that were written
-once.
+Tokenising costs far more than linking, so the second pass reads the ids that the
+first one wrote.
 """
 
 from __future__ import annotations
@@ -31,7 +31,7 @@ from pyspark.sql import functions as F
 
 from shopsight.llm.pack_sequences import encoding, ranks_file
 from shopsight.llm.language import vocabulary_file
-from shopsight.llm.tables import read_table, written
+from shopsight.llm.tables import few_texts, read_table, written
 from shopsight.llm.words import mix
 
 #: Ids of the first tokenizer that are linked at once.
@@ -83,14 +83,25 @@ class PerfectHash:
         return np.where(self.keys[numbers] == keys, numbers, -1)
 
 
+def id_type(lengths: list[np.ndarray]) -> np.dtype:
+    """How ids are written: as the smallest numbers that hold those of both vocabularies."""
+    return np.min_scalar_type(max(map(len, lengths)) - 1)
+
+
+def id_offsets(column: pa.BinaryArray, size: int) -> np.ndarray:
+    """Where each row's ids, of ``size`` bytes each, begin and end in the column's buffer."""
+    return np.frombuffer(column.buffers()[1], np.int32)[column.offset:column.offset + len(column) + 1] // size
+
+
 class Tokens:
     """The ids of some texts by both tokenizers, one text after another, and where the texts' ids begin in each."""
 
     def __init__(self, batch: pa.RecordBatch, lengths: list[np.ndarray]):
-        self.ids, self.first = [], []
+        self.ids, self.first, kind = [], [], id_type(lengths)
         for column in (batch["a"], batch["b"]):
-            offsets = column.offsets.to_numpy()
-            self.ids.append(column.values.to_numpy()[offsets[0]:offsets[-1]].astype(np.int64))
+            offsets = id_offsets(column, kind.itemsize)
+            ids = np.frombuffer(column.buffers()[2] or b"", np.uint8)[:offsets[-1] * kind.itemsize].view(kind)
+            self.ids.append(ids[offsets[0]:offsets[-1]].astype(np.int64))
             self.first.append(offsets - offsets[0])
         # each text has the same bytes in both, so ends agree across texts as well
         ends = [np.cumsum(size[ids]) for size, ids in zip(lengths, self.ids)]
@@ -124,7 +135,7 @@ def _signs(size: int, ending: str) -> np.ndarray:
 def slices(batches: Iterator[pa.RecordBatch], lengths: list[np.ndarray]) -> Iterator[tuple[pa.RecordBatch, Tokens]]:
     """The batches in slices of about TOKENS_TOGETHER ids; no text is cut."""
     for batch in batches:
-        offsets, row = batch["a"].offsets.to_numpy(), 0
+        offsets, row = id_offsets(batch["a"], id_type(lengths).itemsize) if len(batch) else None, 0
         while row < len(batch):
             end = max(row + 1, int(np.searchsorted(offsets, offsets[row] + TOKENS_TOGETHER, "right")) - 1)
             part = batch.slice(row, end - row)
@@ -132,12 +143,21 @@ def slices(batches: Iterator[pa.RecordBatch], lengths: list[np.ndarray]) -> Iter
             row = end
 
 
-def tokenise(docs: DataFrame, ranks: bytes, model: bytes) -> DataFrame:
-    """(doc_id, a, b): each text's ids by both tokenizers; none if the text is NULL or empty or the second changes it."""
+def tokenise(docs: DataFrame, ranks: bytes, model: bytes, lengths: list[np.ndarray]) -> DataFrame:
+    """(doc_id, a, b, pairs, n): each text's ids by both tokenizers, as bytes, and each task's linked pairs with counts.
+
+    A text that is NULL or empty, or that the second tokenizer changes, has no ids.
+    The pairs are in rows of their own, one for each task; ``pairs`` is NULL in all others.
+    """
     def encode(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        first, second = encoding(ranks), _pieces(model)
-        spelled = piece_bytes(second)
-        for batch in batches:
+        first, second, kind = encoding(ranks), _pieces(model), id_type(lengths)
+        spelled, pairs, counts = piece_bytes(second), np.zeros(0, np.int64), np.zeros(0, np.int64)
+
+        def rows(*columns: pa.Array | list) -> pa.RecordBatch:
+            return pa.RecordBatch.from_arrays([pa.array(c, t) for c, t in zip(columns, [pa.int64(), *[pa.binary()] * 4])],
+                                              ["doc_id", "a", "b", "pairs", "n"])
+
+        for batch in few_texts(batches):
             found = [], []
             for text in batch["text"]:
                 text = text.as_py() or ""
@@ -145,12 +165,16 @@ def tokenise(docs: DataFrame, ranks: bytes, model: bytes) -> DataFrame:
                 # byte-level tokens always keep the text
                 if b"".join(map(spelled.__getitem__, ids)) != (" " + text).encode():
                     text, ids = "", []
-                found[0].append(np.array(first.encode_ordinary(" " + text) if text else [], np.int32))
-                found[1].append(np.array(ids, np.int32))
-            yield pa.RecordBatch.from_arrays([batch["doc_id"], *(pa.array(ids, pa.list_(pa.int32())) for ids in found)],
-                                             ["doc_id", "a", "b"])
+                found[0].append(np.array(first.encode_ordinary(" " + text) if text else [], kind).tobytes())
+                found[1].append(np.array(ids, kind).tobytes())
+            out = rows(batch["doc_id"], *found, *[[None] * len(batch)] * 2)
+            own = np.unique(Tokens(out, lengths).pairs, return_counts=True)
+            pairs, place = np.unique(np.concatenate([pairs, own[0]]), return_inverse=True)
+            counts = np.bincount(place, np.concatenate([counts, own[1]]), len(pairs)).astype(np.int64)
+            yield out
+        yield rows([None], [b""], [b""], [pairs.tobytes()], [counts.tobytes()])
 
-    return docs.mapInArrow(encode, "doc_id long, a array<int>, b array<int>")
+    return docs.mapInArrow(encode, "doc_id long, a binary, b binary, pairs binary, n binary")
 
 
 @lru_cache(maxsize=1)
@@ -179,22 +203,25 @@ def _summed(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         yield pa.RecordBatch.from_arrays([pa.array([total.tobytes()], pa.binary())], ["counts"])
 
 
-def count_links(tokens: DataFrame, lengths: list[np.ndarray]) -> tuple[PerfectHash, np.ndarray]:
-    """The distinct linked pairs and, by their numbers, how many links in ``tokens`` each has."""
-    def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for _, linked in slices(batches, lengths):
-            yield pa.RecordBatch.from_arrays([*map(pa.array, np.unique(linked.pairs, return_counts=True))], ["pair", "n"])
+def count_links(partial: DataFrame) -> tuple[PerfectHash, np.ndarray]:
+    """The distinct linked pairs and, by their numbers, how many links each has; ``partial`` holds (pairs, n) of tasks."""
+    def spread(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            for pairs in batch["pairs"]:
+                yield pa.RecordBatch.from_arrays([pa.array(np.frombuffer(pairs.as_py(), np.int64))], ["pair"])
 
-    spark = tokens.sparkSession
-    partial = written(tokens.mapInArrow(count, "pair long, n long"), "token-links")
-    distinct = np.sort(np.array([r["pair"] for r in partial.select("pair").distinct().collect()], np.int64))
+    spark = partial.sparkSession
+    distinct = partial.mapInArrow(spread, "pair long").distinct()
+    distinct = np.sort(np.array([r["pair"] for r in distinct.collect()], np.int64))
     numbered = spark.sparkContext.broadcast(PerfectHash(distinct))
 
     def dense(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         number = numbered.value
         total = np.zeros(len(number.keys), np.int64)
         for batch in batches:
-            np.add.at(total, number(batch["pair"].to_numpy()), batch["n"].to_numpy())
+            for pairs, n in zip(batch["pairs"], batch["n"]):
+                # a task's pairs are distinct
+                total[number(np.frombuffer(pairs.as_py(), np.int64))] += np.frombuffer(n.as_py(), np.int64)
         yield pa.RecordBatch.from_arrays([pa.array([total.tobytes()], pa.binary())], ["counts"])
 
     left = spark.sparkContext.defaultParallelism
@@ -225,8 +252,9 @@ def link_tokens(docs: DataFrame, ranks_path: str, pieces_path: str) -> DataFrame
     with open(ranks_path, "rb") as ranks_of, open(pieces_path, "rb") as pieces_of:
         ranks, pieces = ranks_of.read(), pieces_of.read()
     lengths = token_lengths(ranks, pieces)
-    tokens = written(tokenise(docs.select(F.col("doc_id").cast("long"), "text"), ranks, pieces), "token-links")
-    numbered, counts = count_links(tokens, lengths)
+    docs = docs.select(F.col("doc_id").cast("long"), "text")
+    tokens = written(tokenise(docs, ranks, pieces, lengths), "token-links")
+    numbered, counts = count_links(tokens.where("pairs is not null").select("pairs", "n"))
     seconds = numbered.keys & (1 << PAIR_BITS) - 1
     highest = np.zeros(seconds.max(initial=0) + 1, np.int64)
     np.maximum.at(highest, seconds, counts)
@@ -244,7 +272,7 @@ def link_tokens(docs: DataFrame, ranks_path: str, pieces_path: str) -> DataFrame
                 [part["doc_id"], *(pa.array(c, pa.int64()) for c in columns), pa.array(linked.written(), pa.string())],
                 [x.split()[0] for x in LINKED.split(", ")])
 
-    return tokens.mapInArrow(link, LINKED)
+    return tokens.where("pairs is null").select("doc_id", "a", "b").mapInArrow(link, LINKED)
 
 
 def run_token_links(spark: SparkSession, folder: str) -> DataFrame:
