@@ -19,7 +19,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from shopsight.llm.tables import read_table
+from shopsight.llm.tables import few_texts, read_table
 
 #: Kinds in the order in which spans with the same start are listed.
 KINDS = ("assign", "access", "hex", "checked")
@@ -108,7 +108,7 @@ def find_secrets(docs: DataFrame, redact: bool = False) -> DataFrame:
 
     def scan(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         kind = pa.list_(pa.struct([("kind", pa.string()), ("start", pa.int32()), ("end", pa.int32())]))
-        for batch in batches:
+        for batch in few_texts(batches):
             texts, found = batch["text"].to_pylist(), []
             for i, text in enumerate(texts):
                 spans = secret_spans(text) if text else []

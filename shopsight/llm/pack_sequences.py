@@ -26,7 +26,7 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.taskcontext import TaskContext
 
-from shopsight.llm.tables import read_table, written
+from shopsight.llm.tables import few_texts, read_table, written
 
 CAPACITY = 1024
 END_OF_DOCUMENT = 2
@@ -35,43 +35,55 @@ SPLIT = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\
 SPECIAL = "<|endoftext|>"
 #: Branches tried beyond the best-fit packing: at least so many, and so many for each distinct length.
 BRANCHES, LENGTH_BRANCHES = 2_000, 4
-#: Fillings looked at for each branch.
-FILLINGS = 500
+#: Lengths tried in search of a branch's fillings, useless ones included.
+TRIES = 1_000
 
 Filling = tuple[int, ...]
 Step = tuple[int, Filling]  # how many sequences, and the lengths in each
 
 
-def fillings(counts: list[int], capacity: int, limit: int = FILLINGS) -> list[Filling]:
-    """Fillings around the largest length left, least waste first.
+def fillings(counts: list[int], capacity: int, tries: int = TRIES) -> Iterator[Filling]:
+    """Fillings around the largest length left: those without waste as they are found, then the others, least waste first.
 
-    A filling is undominated if no length left over could take the place of a
-    smaller one in it.  The search ends at ``limit`` fillings or at the first
-    without waste.
+    A filling is undominated if no length left over fits in beside it or in the
+    place of a smaller one.  Only such fillings are given.  The search ends after
+    ``tries`` lengths, but not before it has found a filling.  ``counts`` may
+    change in between if it is restored before the next filling is asked for.
     """
     largest = max(length for length, n in enumerate(counts) if n)
     lengths = [x for x in range(min(largest, capacity - largest), 0, -1) if counts[x]]
-    found: list[tuple[int, Filling]] = []
-
-    def extend(index: int, room: int, chosen: list[int]) -> bool:
-        """Whether to stop."""
-        full = True
-        for i in range(index, len(lengths)):
+    fits = [0] * (capacity + 1)
+    for i, x in reversed(list(enumerate(lengths))):
+        fits[x] = i + 1
+    for x in range(1, capacity + 1):
+        fits[x] = fits[x] or fits[x - 1]
+    wasteful: list[tuple[int, Filling]] = []
+    found = False
+
+    def extend(index: int, room: int, chosen: dict[int, int]) -> Iterator[Filling]:
+        nonlocal tries, found
+        last = True
+        for i in range(max(index, fits[room] - 1), len(lengths) if fits[room] else 0):
             x = lengths[i]
-            if x <= room and chosen.count(x) < counts[x]:
-                full = False
-                if extend(i, room - x, [*chosen, x]):
-                    return True
-        if full:
-            used = Counter(chosen)
-            dominated = any(counts[y] > used[y] for x in used if x != largest or used[x] > 1
-                            for y in range(x + 1, x + room + 1) if y < len(counts))
-            if not dominated or not found:
-                found.append((room, tuple(chosen)))
-        return room == 0 or len(found) >= limit
-
-    extend(0, capacity - largest, [largest])
-    return [filling for _, filling in sorted(found, key=lambda x: x[0])]
+            for n in range(min(counts[x] - (x == largest), room // x), 0, -1):
+                tries -= 1
+                if tries < 0 and found:
+                    return
+                last = False
+                yield from extend(i + 1, room - n * x, {**chosen, x: n + (x == largest)})
+        if last:
+            free = chosen if chosen.get(largest, 1) > 1 else chosen.keys() - {largest}
+            dominated = any(counts[y] > chosen.get(y, 0) for x in (0, *free) for y in range(x + 1, min(x + room, largest) + 1))
+            if not dominated:
+                found = True
+                filling = tuple(x for x, n in chosen.items() for _ in range(n))
+                if room:
+                    wasteful.append((room, filling))
+                else:
+                    yield filling
+
+    yield from extend(0, capacity - largest, {largest: 1})
+    yield from (filling for _, filling in sorted(wasteful, key=lambda x: x[0]))
 
 
 def _times(counts: list[int], filling: Filling) -> int:
@@ -114,27 +126,37 @@ def plan_packing(counts: list[int], capacity: int, branches: int | None = None)
     least = -(-total // capacity)
     best = best_fit(counts, capacity)
     left, steps, waste = list(counts), [], 0
-    options = [iter(fillings(left, capacity))] if any(left) else []
+
+    def choices() -> Iterator[Step]:
+        """Each filling for as many sequences as the counts allow, then for fewer, down to one."""
+        for filling in fillings(left, capacity):
+            times = _times(left, filling)
+            while times:
+                yield times, filling
+                times //= 2
+
+    options = [choices()] if any(left) else []
     while options and branches and sequences(best) > least:
         branches -= 1
         allowed = (sequences(best) - 1) * capacity - total - waste
-        filling = next(options[-1], None)
-        if filling is None:
+        choice = next(options[-1], None)
+        if choice is None:
             options.pop()
             if steps:
                 times, done = steps.pop()
                 _use(left, (times, done), 1)
                 waste -= times * (capacity - sum(done))
             continue
+        times, filling = choice
         rest = capacity - sum(filling)
-        times = min(_times(left, filling), allowed // rest if rest else 1 << 62)
+        times = min(times, allowed // rest if rest else times)
         if times <= 0:
             continue
         steps.append((times, filling))
         _use(left, steps[-1])
         waste += times * rest
         if any(left):
-            options.append(iter(fillings(left, capacity)))
+            options.append(choices())
         else:
             best = list(steps)
             options.append(iter(()))
@@ -155,7 +177,7 @@ def _tokenise(ranks: bytes, capacity: int, keep_ids: bool):
     def tokenise(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         task, places = TaskContext.get().partitionId(), [0] * (capacity + 1)
         encode = encoding(ranks).encode
-        for batch in batches:
+        for batch in few_texts(batches):
             rows, all_ids = [], []
             for doc_id, text in zip(batch["doc_id"].to_pylist(), batch["text"]):
                 ids = np.array([*encode(text.as_py() or "", allowed_special="all"), END_OF_DOCUMENT], np.uint32)

@@ -8,6 +8,7 @@ from __future__ import annotations
 import base64
 import hashlib
 import re
+import time
 import zlib
 from collections import defaultdict
 
@@ -39,7 +40,7 @@ def docs(spark):
 def components_by_hand(rows, n, percent):
     sets = []
     for _, text in rows:
-        found = re.findall(r"[^\x20\x09-\x0D]+", (text or "").lower())
+        found = re.findall(r"[^\x20\x09-\x0D]+", re.sub("[A-Z]+", lambda m: m[0].lower(), text or ""))
         sets.append({tuple(found[i:i + n]) for i in range(max(1, len(found) - n + 1))} if found else set())
     group = list(range(len(rows)))
     for i, a in enumerate(sets):
@@ -60,6 +61,16 @@ def test_near_duplicates_equal_all_pairs(docs, n):
     assert all(r.kept == (r.component_id is None or r.doc_id == r.component_id) for r in got)
 
 
+def test_every_link_is_found_among_many_documents(spark, odd_dir, monkeypatch):
+    """Near and exact copies of a thousand documents, in blocks of one size and of a few members."""
+    docs = spark.read.parquet(f"{odd_dir}/documents.parquet").select("doc_id", "text")
+    want = components_by_hand([(r.doc_id, r.text) for r in docs.collect()], 2, 80)
+    for members in (near_duplicates.BLOCK_MEMBERS, 3):
+        monkeypatch.setattr(near_duplicates, "BLOCK_MEMBERS", members)
+        got = near_duplicates.near_duplicates(docs, words=2).collect()
+        assert sorted((str(r.doc_id), r.n_shingles, r.component_id) for r in got) == want
+
+
 def test_links_beyond_the_hub_are_found():
     """Copies that link only with a rare neighbour are joined by the block comparison."""
     import pandas as pd
@@ -150,6 +161,53 @@ def test_plans_place_every_piece_and_beat_best_fit():
     assert pack_sequences.plan_packing([0] * 11, 10) == []
 
 
+def least_sequences(lengths, capacity):
+    """The fewest sequences, by trying every place for every piece."""
+    best = [len(lengths)]
+
+    def place(i, rooms):
+        if len(rooms) >= best[0]:
+            return
+        if i == len(lengths):
+            best[0] = len(rooms)
+            return
+        for room in {r for r in rooms if r >= lengths[i]}:
+            rest = list(rooms)
+            rest.remove(room)
+            place(i + 1, [*rest, room - lengths[i]])
+        place(i + 1, [*rooms, capacity - lengths[i]])
+
+    place(0, [])
+    return best[0]
+
+
+def test_small_packings_are_the_best_possible():
+    rng = np.random.default_rng(8)
+    for _ in range(300):
+        lengths = sorted(rng.integers(1, 21, rng.integers(1, 11)).tolist(), reverse=True)
+        plan = pack_sequences.plan_packing(np.bincount(lengths, minlength=21).tolist(), 20)
+        assert pack_sequences.sequences(plan) == least_sequences(lengths, 20)
+        assert sorted((x for n, filling in plan for x in filling * n), reverse=True) == lengths
+
+
+@pytest.mark.parametrize("step", [1, 3, 7, 31])
+def test_a_search_among_useless_fillings_ends(step):
+    """Many lengths of which hardly any fill a sequence: each look for fillings stops after its tries."""
+    counts = [0] * 1025
+    for length in range(2, 1025, step):
+        counts[length] = 1 + length % 3
+    tried = []
+
+    class Counts(list):
+        def __getitem__(self, length):
+            tried.append(length)
+            return super().__getitem__(length)
+
+    first = list(zip(range(200), pack_sequences.fillings(Counts(counts), 1024)))
+    assert first and len(tried) < 500_000
+    assert pack_sequences.sequences(pack_sequences.plan_packing([0] * 1025, 1024)) == 0
+
+
 def test_the_search_for_a_packing_reaches_the_last_of_many_lengths(monkeypatch):
     left, search = [], pack_sequences.fillings
     monkeypatch.setattr(pack_sequences, "fillings", lambda counts, size: left.append(sum(counts)) or search(counts, size))
@@ -187,6 +245,11 @@ def test_language_of_held_out_texts(spark, sf001):
     assert sum(labels[r.doc_id] == r.lang_pred for r in got) > 0.97 * len(got) > 0
 
 
+def test_signs_are_no_letters():
+    assert language.words_of("\u00b2 \u00bd \u2460 5 _") == []
+    assert language.words_of("10 m\u00b2 \u00c9t\u00e9") == ["m\u00b2", "\u00e9t\u00e9"]
+
+
 def test_language_sums_all_segmentations():
     model = language.Model(["x", "y"], ["a", "ab", "b"], np.array([[0.5, 0.1], [0.1, 0.2], [0.2, 0.3], [0.01, 0.02]]))
     assert model.probabilities(["ab", "bca"]) == pytest.approx(np.array([[0.5 * 0.2 + 0.1, 0.1 * 0.3 + 0.2], [0.001, 0.0006]]))
@@ -284,6 +347,18 @@ def test_an_icon_that_closes_itself_does_not_hide_text():
     assert [line for _, line in page.blocks] == ["One", "Two", "Three", "Four."]
 
 
+def test_deep_nesting_takes_time_in_proportion():
+    """Elements that never end, closing tags of none, and items outside of lists."""
+    seconds = []
+    for n in (4_000, 40_000):
+        html = "<div>" * n + "</section>" * n + "<li>x" * n + "</div>" * (n // 2)
+        start = time.process_time()
+        page = main_text.parse_page(html)
+        seconds.append(time.process_time() - start)
+        assert len(page.elements) == 2 * n + 1 and len(page.blocks) == n
+    assert seconds[1] < 40 * seconds[0] + 1
+
+
 def test_messages_give_exact_marginals(spark):
     """Sum-product equals adding up all ways to label a small tree."""
     from itertools import product
