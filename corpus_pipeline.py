@@ -29,12 +29,13 @@ def known_language(spark: SparkSession, docs: DataFrame, folder: str) -> DataFra
 def without_near_duplicates(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
     """Keeps one document of each group that shares four fifths of its five-word shingles.
 
-    Of a row that comes repeatedly, one stays.  Documents without doc_id cannot
-    be told apart by it and stay.
+    Rows are told apart by their place in ``docs``, so of repeated rows and of
+    copies without doc_id one stays as well.
     """
-    kept = written(near_duplicates(docs).where("kept and doc_id is not null").select("doc_id"), "near-duplicates")
-    named = docs.join(kept, "doc_id", "left_semi").dropDuplicates(["doc_id", "text"])
-    return named.select(docs.columns).union(docs.where("doc_id is null"))
+    placed = docs.withColumn("_place", F.monotonically_increasing_id())
+    found = near_duplicates(placed.select(F.col("_place").alias("doc_id"), "text"))
+    others = written(found.where("not kept").select(F.col("doc_id").alias("_place")), "near-duplicates")
+    return placed.join(others, "_place", "left_anti").select(docs.columns)
 
 
 def without_benchmarks(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
