@@ -147,24 +147,20 @@ def _farthest_point(points: DataFrame, columns: Sequence[str], centres: Sequence
     return tuple(float(x) for x in row)
 
 
-def _uniform(columns: Sequence[str], salt: int) -> Column:
-    """A deterministic number in (0, 1] per (point, trial, salt)."""
-    h = F.xxhash64(*[F.col(c) for c in columns], F.col("_t"), F.lit(salt))
-    return (F.pmod(h, F.lit(1 << 52)).cast("double") + 1.0) / float(1 << 52)
-
-
 def _distances(points: DataFrame, columns: Sequence[str], centres: Mapping[int, Sequence[Centre]]) -> DataFrame:
     """Every point once per trial ``_t``, with its distances ``_d`` to that trial's centres.
 
     The trials come from one constant, so the plan stays the same size however
     many there are, and the aggregation that follows works on the rows as they
-    are made: no copies of the points are stored or exchanged.
+    are made: no copies of the points are stored or exchanged.  These and the
+    expressions below are SQL text, as composing them from columns in every round
+    takes longer than the rounds themselves.
     """
     text = json.dumps([{"t": t, "centres": c} for t, c in centres.items()])
-    trials = F.from_json(F.lit(text), "array<struct<t: int, centres: array<array<double>>>>")
-    rows = points.select(*columns, "weight", F.inline(trials).alias("_t", "_centres"))
-    distance = lambda c: sum((F.col(f) - c[i]) * (F.col(f) - c[i]) for i, f in enumerate(columns))
-    return rows.select("_t", *columns, "weight", F.transform("_centres", distance).alias("_d"))
+    rows = points.selectExpr(*columns, "weight", f"""inline(from_json(
+        '{text}', 'array<struct<t: int, centres: array<array<double>>>>')) AS (_t, _centres)""")
+    distance = " + ".join(f"({c} - c[{i}]) * ({c} - c[{i}])" for i, c in enumerate(columns))
+    return rows.selectExpr("_t", *columns, "weight", f"transform(_centres, c -> {distance}) AS _d")
 
 
 def batched_kmeans(points: DataFrame, columns: Sequence[str], ks: Sequence[int], seed: int = 1) -> list[Fit]:
@@ -180,12 +176,14 @@ def batched_kmeans(points: DataFrame, columns: Sequence[str], ks: Sequence[int],
     Spark job.  ``points`` must hold at least ``max(ks)`` distinct points.
     """
     centres: dict[int, list[Centre]] = {t: [] for t in range(len(ks))}
-    nearest = F.array_min("_d")
+    names = ", ".join(columns)
+    score = "weight * coalesce(array_min(_d), 1D)"
     for place in range(max(ks)):
         growing = {t: c for t, c in centres.items() if place < ks[t]}
-        score = F.col("weight") * F.coalesce(nearest, F.lit(1.0))
-        picks = (_distances(points, columns, growing).where(score > 0).groupBy("_t")
-                 .agg(F.min_by(F.struct(*columns), -F.log(_uniform(columns, seed * 1000 + place)) / score).alias("_c")))
+        # a number in (0, 1] for each point and trial
+        chance = f"((pmod(xxhash64({names}, _t, {seed * 1000 + place}), {1 << 52}) + 1D) / {1 << 52}D)"
+        picks = (_distances(points, columns, growing).where(f"{score} > 0").groupBy("_t")
+                 .agg(F.expr(f"min_by(struct({names}), -ln({chance}) / ({score})) AS _c")))
         for row in picks.collect():
             centres[row["_t"]].append(tuple(float(x) for x in row["_c"]))
     moving = {t: sorted(c) for t, c in centres.items()}
@@ -194,9 +192,10 @@ def batched_kmeans(points: DataFrame, columns: Sequence[str], ks: Sequence[int],
     while moving:
         rounds += 1
         rows = (_distances(points, columns, moving)
-                .groupBy("_t", (F.array_position("_d", nearest) - 1).alias("_s"))
-                .agg(F.sum("weight").alias("_w"), F.sum(F.col("weight") * nearest).alias("_cost"),
-                     *[F.sum(F.col("weight") * F.col(c)).alias(f"_m{i}") for i, c in enumerate(columns)])
+                .selectExpr("_t", *columns, "weight", "array_min(_d) AS _near", "array_position(_d, array_min(_d)) - 1 AS _s")
+                .groupBy("_t", "_s").agg(*map(F.expr, [
+                    "sum(weight) AS _w", "sum(weight * _near) AS _cost",
+                    *(f"sum(weight * {c}) AS _m{i}" for i, c in enumerate(columns))]))
                 .collect())
         segments = defaultdict(list)
         for row in sorted(rows, key=lambda r: r["_s"]):
