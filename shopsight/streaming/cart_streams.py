@@ -218,11 +218,9 @@ def run_abandonment_trend_watermarked_stream(spark: SparkSession, source_dir: st
 def segment_reason_result(messages: DataFrame, dictionary: DataFrame, centres: Sequence[Centre]) -> DataFrame:
     """Reason counts per shopper segment of each live event.
 
-    The label dictionary is fitted once from the survey batch.  A dictionary
-    of bounded size is inlined as map literals, so scoring an event is a map
-    lookup plus a nearest-centre expression with no join against the stream;
-    a larger one becomes a stream-static join.  An event whose answers are
-    missing or unknown to the dictionary gets a NULL segment.
+    The label dictionary is fitted once from the survey batch and joined to the
+    stream.  An event whose answers are missing or unknown to the dictionary gets
+    a NULL segment.
     """
     events = (with_payload(messages).select("purchase_frequency", "browsing_frequency",
                                             "cart_completion", "abandonment_reason")
