@@ -130,7 +130,7 @@ def partition_hourly_volume(messages: DataFrame) -> DataFrame:
                          F.min("seq").alias("first_seq"), F.max("seq").alias("last_seq")))
 
 
-def _folded_reason_counts(df: DataFrame, keys: tuple[str, ...] = ()) -> DataFrame:
+def folded_reason_counts(df: DataFrame, keys: tuple[str, ...] = ()) -> DataFrame:
     """Counts per folded reason.
 
     Raw reasons are counted first, so the Python folding step runs once per
@@ -144,7 +144,7 @@ def _folded_reason_counts(df: DataFrame, keys: tuple[str, ...] = ()) -> DataFram
 def cart_abandonment_normalized(messages: DataFrame) -> DataFrame:
     """Messages per folded reason (NFKC, trimmed, collapsed spaces, case-folded)."""
     df = messages.select(abandonment_reason("body").alias("abandonment_reason"))
-    return _folded_reason_counts(df).select("reason_key", "count")
+    return folded_reason_counts(df).select("reason_key", "count")
 
 
 def abandonment_by_cart_completion(messages: DataFrame) -> DataFrame:
@@ -172,7 +172,7 @@ def reason_share_month_over_month(messages: DataFrame) -> DataFrame:
     df = messages.select(utc_month("enqueued_time").alias("month"),
                          abandonment_reason("body").alias("abandonment_reason"))
     none = F.lit(0).cast("long")
-    counts = _folded_reason_counts(df, ("month",)).select("reason_key", F.inline(F.array(
+    counts = folded_reason_counts(df, ("month",)).select("reason_key", F.inline(F.array(
         F.struct("month", "count", none.alias("before")),
         F.struct(F.add_months("month", 1).alias("month"), none.alias("count"),
                  F.when(F.col("month").isNotNull(), F.col("count")).alias("before")))))
