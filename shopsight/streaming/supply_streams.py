@@ -7,6 +7,7 @@ landed; it bounds the work between two commits and leaves the results as they ar
 
 from __future__ import annotations
 
+import json
 import os
 
 from pyspark.sql import DataFrame, SparkSession
@@ -66,6 +67,7 @@ def run_orders_stream_curate(spark: SparkSession, source_dir: str,
 # ---------------------------------------------------------------- inventory upserts
 
 STATE_BUCKETS = 64
+MANIFEST = "_manifest"
 
 
 def _fs(spark: SparkSession, path: str):
@@ -74,30 +76,35 @@ def _fs(spark: SparkSession, path: str):
     return hpath, hpath.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
 
 
-def _bucket_sources(spark: SparkSession, root: str, below: int | None = None) -> dict[int, str]:
-    """Bucket -> folder of its newest committed version (before ``below`` when given).
+def _bucket_versions(spark: SparkSession, root: str, below: int | None = None) -> dict[str, int]:
+    """Bucket -> batch that wrote it last, from the newest manifest (before batch ``below`` when given)."""
+    folder, fs = _fs(spark, root)
+    names = [status.getPath().getName() for status in fs.listStatus(folder)] if fs.exists(folder) else []
+    versions = (int(name[2:]) for name in names if name.startswith("v="))
+    for version in sorted((v for v in versions if below is None or v < below), reverse=True):
+        manifest, _ = _fs(spark, os.path.join(root, f"v={version}", MANIFEST))
+        if fs.exists(manifest):  # a batch that was cut off has none
+            stream = fs.open(manifest)
+            try:
+                return json.loads(bytes(stream.readAllBytes()))
+            finally:
+                stream.close()
+    return {}
 
-    A version ``v=<n>`` is committed once its ``_SUCCESS`` marker exists; it
-    holds only the buckets batch ``n`` touched.
-    """
-    jvm = spark.sparkContext._jvm
-    hroot, fs = _fs(spark, root)
-    if not fs.exists(hroot):
-        return {}
-    versions = []
-    for status in fs.listStatus(hroot):
-        name = status.getPath().getName()
-        if name.startswith("v=") and fs.exists(jvm.org.apache.hadoop.fs.Path(status.getPath(), "_SUCCESS")):
-            n = int(name[2:])
-            if below is None or n < below:
-                versions.append((n, status.getPath()))
-    sources: dict[int, str] = {}
-    for n, vpath in sorted(versions):
-        for status in fs.listStatus(vpath):
-            name = status.getPath().getName()
-            if status.isDirectory() and name.startswith("bucket="):
-                sources[int(name[len("bucket="):])] = status.getPath().toString()
-    return sources
+
+def _commit_versions(spark: SparkSession, root: str, batch_id: int, versions: dict[str, int]) -> None:
+    """Writes the manifest of a batch under another name first, so that readers never see a part of it."""
+    manifest, fs = _fs(spark, os.path.join(root, f"v={batch_id}", MANIFEST))
+    draft = manifest.suffix(".draft")
+    out = fs.create(draft, True)
+    out.writeBytes(json.dumps(versions))
+    out.close()
+    if not fs.rename(draft, manifest):
+        raise OSError(f"could not write {manifest}")
+
+
+def _bucket_paths(root: str, versions: dict[str, int]) -> list[str]:
+    return [os.path.join(root, f"v={version}", f"bucket={bucket}") for bucket, version in versions.items()]
 
 
 def _with_bucket(df: DataFrame, buckets: int) -> DataFrame:
@@ -106,7 +113,7 @@ def _with_bucket(df: DataFrame, buckets: int) -> DataFrame:
 
 def read_current_inventory(spark: SparkSession, state_root: str) -> DataFrame:
     """The current-state table kept by :func:`upsert_writer`."""
-    paths = sorted(_bucket_sources(spark, state_root).values())
+    paths = _bucket_paths(state_root, _bucket_versions(spark, state_root))
     schema = curate_inventory(spark.createDataFrame([], INVENTORY_RAW_SCHEMA),
                               with_snapshot_time=True).schema
     if not paths:
@@ -134,24 +141,28 @@ def upsert_writer(state_root: str, buckets: int = STATE_BUCKETS):
     so a batch costs in proportion to its own size and the state of its
     buckets (choose ``buckets`` so a bucket's state is small).  A replayed
     batch rewrites the same version from the same earlier versions, so a
-    restart neither loses nor double-applies a batch, and readers only see
-    versions whose ``_SUCCESS`` marker exists.
+    restart neither loses nor double-applies a batch.  Each batch ends with a
+    manifest that names every bucket's newest version; readers and the next batch
+    go by the newest manifest, however many old versions there are.
     """
     def write(batch_raw: DataFrame, batch_id: int) -> None:
         spark = batch_raw.sparkSession
         batch = _with_bucket(curate_inventory(batch_raw, with_snapshot_time=True)
                              .select(*CURRENT_COLUMNS), buckets).persist()
         try:
-            touched = {r[0] for r in batch.select("bucket").distinct().collect()}
+            # snapshots without a time never become current, so they leave no bucket behind
+            timed = batch.where("inventory_id is not null and snapshot_time is not null")
+            touched = {str(r[0]) for r in timed.select("bucket").distinct().collect()}
             if not touched:
                 return
-            sources = _bucket_sources(spark, state_root, below=batch_id)
-            paths = [p for b, p in sources.items() if b in touched]
+            versions = _bucket_versions(spark, state_root, below=batch_id)
+            paths = _bucket_paths(state_root, {b: v for b, v in versions.items() if b in touched})
             current = (spark.read.schema(batch.drop("bucket").schema).parquet(*paths)
                        if paths else None)
             merged = merge_snapshots(current, batch.drop("bucket"))
             (_with_bucket(merged, buckets).write.mode("overwrite").partitionBy("bucket")
              .parquet(os.path.join(state_root, f"v={batch_id}")))
+            _commit_versions(spark, state_root, batch_id, versions | dict.fromkeys(touched, batch_id))
         finally:
             batch.unpersist()
     return write
