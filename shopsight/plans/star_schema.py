@@ -31,7 +31,8 @@ def dimension_members(orders: DataFrame, stock: DataFrame) -> DataFrame:
 
     spellings = (names(orders, 1, 0).unionByName(names(stock, 0, 1)).groupBy("dimension", "name")
                  .agg(F.sum("order_rows").alias("order_rows"), F.sum("stock_rows").alias("stock_rows"))
-                 .withColumn("folded", fold_text("name")).where("folded is not null"))
+                 # as a generated column, or the filter would fold the names of all rows before they are counted
+                 .select("*", F.explode(F.array(fold_text("name"))).alias("folded")).where("folded is not null"))
     most_frequent = F.min(F.struct(-F.col("order_rows") - F.col("stock_rows"), "name")).getField("name")
     return (spellings.groupBy("dimension", "folded")
             .agg(most_frequent.alias("name"), F.count("*").alias("spellings"), F.sum("order_rows").alias("order_rows"),
